@@ -39,6 +39,7 @@ from mercator.plans import bundles, build, refresh, routing, workspace
 from mercator.sources import landings as L
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources, read_in_table_order
+from mercator.streaming.landings import LandingStreamSink, start_landing_stream
 
 # Filter used by the dashboard jobs when none is given: everything.
 DEFAULT_FILTER = TradeFilter()
@@ -409,3 +410,23 @@ def top_destinations_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     data = _data(spark, source_dir)
     return reports.period_comparison(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_landing_stream(spark: SparkSession, source_dir: str, job: str) -> LandingStreamSink:
+    root = workspace.job_root(spark, source_dir, job)
+    query = start_landing_stream(spark, source_dir, f"{root}/sink", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return LandingStreamSink(f"{root}/sink")
+
+
+def stream_ingest_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landing log and records into the fact sink; return the current fact."""
+    return _run_landing_stream(spark, source_dir, "stream_ingest_landings").current_fact(spark)
+
+
+def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream landings into per-landing partial sums; return the published monthly totals."""
+    return _run_landing_stream(spark, source_dir, "stream_monthly_totals").published_totals(spark)

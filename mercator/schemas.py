@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 
-def _struct(*fields: tuple) -> StructType:
+def nullable_struct(*fields: tuple) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
@@ -26,7 +26,7 @@ RESULT_MONEY = DecimalType(38, 2)
 
 # ---------------------------------------------------------------- inputs
 
-LANDED_FILES = _struct(
+LANDED_FILES = nullable_struct(
     ("landing_id", LongType()),
     ("file_path", StringType()),
     ("landed_at", TimestampType()),
@@ -34,7 +34,7 @@ LANDED_FILES = _struct(
     ("body", StringType()),
 )
 
-TRADE_LINES = _struct(
+TRADE_LINES = nullable_struct(
     ("landing_id", LongType()),
     ("line_no", IntegerType()),
     ("date", StringType()),
@@ -54,14 +54,14 @@ TRADE_LINES = _struct(
     ("trade_type", StringType()),
 )
 
-CHAPTER_NAMES = _struct(("hs", StringType()), ("en", StringType()), ("fr", StringType()))
-HEADING_NAMES = _struct(("hs_heading", StringType()), ("en", StringType()))
-COMMODITY_NAMES = _struct(("hs_code", StringType()), ("en", StringType()), ("uom", StringType()))
-UNIT_CODES = _struct(("id", StringType()), ("en", StringType()), ("fr", StringType()))
-PROVINCE_NAMES = _struct(("id", IntegerType()), ("en", StringType()), ("fr", StringType()))
-PARTNER_OVERRIDES = _struct(("destination", StringType()), ("display_name", StringType()))
-CHAPTER_SUMMARIES = _struct(("hs_chapter", StringType()), ("summary", StringType()))
-CATEGORY_RANGES = _struct(
+CHAPTER_NAMES = nullable_struct(("hs", StringType()), ("en", StringType()), ("fr", StringType()))
+HEADING_NAMES = nullable_struct(("hs_heading", StringType()), ("en", StringType()))
+COMMODITY_NAMES = nullable_struct(("hs_code", StringType()), ("en", StringType()), ("uom", StringType()))
+UNIT_CODES = nullable_struct(("id", StringType()), ("en", StringType()), ("fr", StringType()))
+PROVINCE_NAMES = nullable_struct(("id", IntegerType()), ("en", StringType()), ("fr", StringType()))
+PARTNER_OVERRIDES = nullable_struct(("destination", StringType()), ("display_name", StringType()))
+CHAPTER_SUMMARIES = nullable_struct(("hs_chapter", StringType()), ("summary", StringType()))
+CATEGORY_RANGES = nullable_struct(
     ("lo", IntegerType()),
     ("hi", IntegerType()),
     ("category", StringType()),
@@ -83,7 +83,7 @@ INPUT_SCHEMAS = {
 
 # ---------------------------------------------------------------- outputs
 
-FACT = _struct(
+FACT = nullable_struct(
     ("date", DateType()),
     ("year", IntegerType()),
     ("month", IntegerType()),
@@ -109,7 +109,7 @@ FACT_COLUMNS = [f.name for f in FACT.fields]
 # rows can be found and removed without a full rebuild.
 LINEAGE_COLUMNS = ["landing_id", "line_no"]
 
-CHAPTER_SUMMARY = _struct(
+CHAPTER_SUMMARY = nullable_struct(
     ("date", DateType()),
     ("year", ShortType()),
     ("trade_type", StringType()),
@@ -138,7 +138,7 @@ HEADING_SUMMARY = StructType(
 HEADING_SUMMARY_COLUMNS = [f.name for f in HEADING_SUMMARY.fields]
 HEADING_SUMMARY_KEY = CHAPTER_SUMMARY_KEY + ["hs_heading", "heading_name"]
 
-HS_LOOKUP = _struct(
+HS_LOOKUP = nullable_struct(
     ("hs_level", StringType()),
     ("hs_code", StringType()),
     ("hs_chapter", StringType()),
@@ -147,13 +147,13 @@ HS_LOOKUP = _struct(
     ("uom", StringType()),
 )
 
-QUARANTINE = _struct(
+QUARANTINE = nullable_struct(
     ("landing_id", LongType()),
     ("file_path", StringType()),
     ("reason", StringType()),
 )
 
-INGEST_AUDIT = _struct(
+INGEST_AUDIT = nullable_struct(
     ("files_ok", LongType()),
     ("files_failed", LongType()),
     ("records", LongType()),
@@ -195,7 +195,7 @@ PROFILE_DOCUMENT = StructType(
     ]
 )
 
-SLICES = _struct(
+SLICES = nullable_struct(
     ("flow", StringType()),
     ("year", IntegerType()),
     ("month", IntegerType()),
