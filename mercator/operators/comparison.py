@@ -6,7 +6,7 @@ provinces), except by :func:`trade_flows`, which honours it.
 
 Distinct counts are taken over a pre-aggregate at (province, partner,
 chapter) grain, so the exact ``count(DISTINCT)`` never sees raw rows; the
-leading partner and chapter are ``max_by`` aggregations (partial per task),
+leading partner and chapter are ``min_by`` aggregations (partial per task),
 not a sort of every group.
 """
 
@@ -69,9 +69,12 @@ def province_diversity_approx(t1: DataFrame, f: Optional[TradeFilter] = None) ->
     )
 
 
-def _ranking_key(value_col: str = "value"):
-    # Null sums rank below any number.
-    return F.struct(F.col(value_col).isNotNull(), F.col(value_col))
+def _ranking_key(*keys: str, value_col: str = "value"):
+    """Smallest for the winner: largest value first (null sums last), then keys ascending, nulls last."""
+    parts = [F.col(value_col).isNull(), -F.col(value_col)]
+    for k in keys:
+        parts += [F.col(k).isNull(), F.col(k)]
+    return F.struct(*parts)
 
 
 def leading_partner(t1: DataFrame, f: Optional[TradeFilter] = None) -> DataFrame:
@@ -80,7 +83,7 @@ def leading_partner(t1: DataFrame, f: Optional[TradeFilter] = None) -> DataFrame
         F.sum("value").alias("value")
     )
     best = pairs.groupBy("province").agg(
-        F.max_by(F.struct("destination", "destination_name"), _ranking_key()).alias("_best")
+        F.min_by(F.struct("destination", "destination_name"), _ranking_key("destination")).alias("_best")
     )
     return best.select("province", "_best.destination", "_best.destination_name")
 
@@ -94,7 +97,7 @@ def leading_chapter(t1: DataFrame, f: Optional[TradeFilter] = None) -> DataFrame
         .agg(F.sum("value").alias("value"))
     )
     best = pairs.groupBy("province").agg(
-        F.max_by(F.struct("hs_chapter", "chapter_name"), _ranking_key()).alias("_best")
+        F.min_by(F.struct("hs_chapter", "chapter_name"), _ranking_key("hs_chapter", "chapter_name")).alias("_best")
     )
     return best.select(
         "province", F.concat(F.col("_best.hs_chapter"), F.lit(" - "), F.col("_best.chapter_name")).alias("top_chapter")
