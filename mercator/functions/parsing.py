@@ -29,7 +29,7 @@ def parse_date_text(text: Column) -> Column:
     """``YYYY-MM-DD`` (optionally with a time) as a date; anything else is null."""
     return F.when(
         _matches(text, DATE_TEXT),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
+        F.substring(text, 1, 10).try_cast("date"),
     )
 
 

@@ -3,9 +3,14 @@
 ``source_dir`` holds the landed data (``landed_files``, ``trade_lines``) and
 the code dictionaries as Parquet tables. Each job reads them with fixed
 schemas, derives what it needs with Spark, and returns a lazy DataFrame.
-Jobs that publish tables (the fact, the summaries, the lookup, the profile,
-the quarantine) write them under the session's shared checkpoint folder
-(see :mod:`mercator.plans.workspace`) and return the table read back.
+
+* Jobs that publish tables (the fact, the summaries, the lookup, the profile,
+  the quarantine) write them under the session's shared checkpoint folder
+  (see :mod:`mercator.plans.workspace`) and return the table read back.
+* Dashboard jobs answer from the data set's serving store (see
+  :mod:`mercator.plans.serving`): built once per input state, then read by
+  every question, with each question routed to the coarsest stored table
+  that answers it exactly.
 
 Dashboard jobs use their default parameters (the empty filter, unless noted);
 the operators they call take any :class:`~mercator.operators.filters.TradeFilter`.
@@ -35,7 +40,7 @@ from mercator.operators import (
     summaries,
 )
 from mercator.operators.filters import TradeFilter, filtered_fact as apply_fact_filter
-from mercator.plans import bundles, build, refresh, routing, workspace
+from mercator.plans import bundles, build, refresh, routing, serving, workspace
 from mercator.sources import landings as L
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources, read_in_table_order
@@ -52,7 +57,8 @@ DEFAULT_REFRESH_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _data(spark: SparkSession, source_dir: str) -> routing.TradeData:
-    return routing.TradeData.load(spark, source_dir)
+    """Fact and summaries of ``source_dir``, served from its stored build."""
+    return serving.open_data(spark, source_dir)
 
 
 def _store(spark: SparkSession, source_dir: str, job: str) -> TradeStore:
@@ -167,6 +173,19 @@ def missing_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.missing_slices(expected, sources.landed_files)
 
 
+def slice_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of expected, done and missing monthly files."""
+    sources = TradeSources.load(spark, source_dir)
+    expected = coverage.expected_slices(sources.chapter_names, sources.province_names)
+    return coverage.slice_coverage(expected, sources.landed_files)
+
+
+def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected current landings with the reason, as written by the ingest."""
+    sources = TradeSources.load(spark, source_dir)
+    return L.quarantine(L.current_landings(sources.landed_files))
+
+
 # ---------------------------------------------------------------- dictionaries and labels
 
 

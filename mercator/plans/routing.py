@@ -63,15 +63,21 @@ class TradeData:
         return cls(sources, fact, t1, t2, materialized=False)
 
     @classmethod
-    def from_store(cls, sources: TradeSources, store: TradeStore) -> "TradeData":
-        """Tables read from a built store; a missing summary is derived from the stored fact."""
+    def from_store(cls, sources: TradeSources, store: TradeStore, complete: bool = False) -> "TradeData":
+        """Tables read from a built store.
+
+        Unless the store is known to be ``complete``, a missing summary is
+        derived from the stored fact, and a missing fact gives typed empty tables.
+        """
         fact = store.fact()
-        t1 = store.chapter_summary() if store.has("chapter_summary") else summaries.chapter_summary(
-            fact, sources.chapter_summaries, sources.category_ranges
-        )
-        t2 = store.heading_summary() if store.has("heading_summary") else summaries.heading_summary(
-            fact, sources.chapter_summaries, sources.category_ranges
-        )
+        if complete or store.has("chapter_summary"):
+            t1 = store.chapter_summary()
+        else:
+            t1 = summaries.chapter_summary(fact, sources.chapter_summaries, sources.category_ranges)
+        if complete or store.has("heading_summary"):
+            t2 = store.heading_summary()
+        else:
+            t2 = summaries.heading_summary(fact, sources.chapter_summaries, sources.category_ranges)
         return cls(sources, fact, t1, t2, materialized=True)
 
     @classmethod

@@ -106,9 +106,10 @@ class TradeStore:
     # ------------------------------------------------------------ readers
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        if not self.has(table):
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+        except AnalysisException:  # not written: a typed empty table
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
     def fact(self, with_lineage: bool = False) -> DataFrame:
         df = self._read("fact", FACT_WITH_LINEAGE)
