@@ -68,10 +68,17 @@ def market_rows(t1: DataFrame, f: Optional[TradeFilter] = None) -> DataFrame:
     return apply_filter(t1, f, ignore=SUMMARY_IGNORED_KEYS)
 
 
+def market_ranked(rows: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
+    return ranked_shares(rows, MARKET_KEYS, n, by)
+
+
+def market_from_ranked(ranked: DataFrame) -> DataFrame:
+    return ranked.orderBy("rank").select(*MARKET_KEYS, "value", "pct")
+
+
 def market_concentration(t1: DataFrame, f: Optional[TradeFilter] = None, n: int = CONCENTRATION_N) -> DataFrame:
     """Top ``n`` partners with their share of all partners' value (null partner included)."""
-    ranked = ranked_shares(market_rows(t1, f), MARKET_KEYS, n)
-    return ranked.orderBy("rank").select(*MARKET_KEYS, "value", "pct")
+    return market_from_ranked(market_ranked(market_rows(t1, f), n))
 
 
 def product_ranked(rows: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +87,10 @@ def product_ranked(rows: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame
 
 def product_concentration(t1: DataFrame, f: Optional[TradeFilter] = None, n: int = CONCENTRATION_N) -> DataFrame:
     """Top ``n`` chapters with their share of all chapters' value."""
-    ranked = product_ranked(market_rows(t1, f), n)
+    return product_from_ranked(product_ranked(market_rows(t1, f), n))
+
+
+def product_from_ranked(ranked: DataFrame) -> DataFrame:
     return ranked.orderBy("rank").select(
         "hs_chapter",
         F.col("chapter_name").alias("chapter"),
@@ -114,17 +124,23 @@ def risk_level(top1_pct="top1_pct"):
     )
 
 
+def ratios_from_ranked(market: DataFrame, product: DataFrame) -> DataFrame:
+    return ratios_of(market, "market").unionByName(ratios_of(product, "product"))
+
+
 def concentration_ratios(t1: DataFrame, f: Optional[TradeFilter] = None, n: int = CONCENTRATION_N) -> DataFrame:
     """Two rows ('market', 'product'): top-1, top-3 and top-5 shares."""
     rows = market_rows(t1, f)
-    market = ratios_of(ranked_shares(rows, MARKET_KEYS, n), "market")
-    product = ratios_of(product_ranked(rows, n), "product")
-    return market.unionByName(product)
+    return ratios_from_ranked(market_ranked(rows, n), product_ranked(rows, n))
+
+
+def risk_from_ratios(ratios: DataFrame) -> DataFrame:
+    return ratios.select("dimension", "top1_pct", risk_level().alias("risk_level"))
 
 
 def concentration_risk(t1: DataFrame, f: Optional[TradeFilter] = None, n: int = CONCENTRATION_N) -> DataFrame:
     """Risk band per dimension from the top-1 share."""
-    return concentration_ratios(t1, f, n).select("dimension", "top1_pct", risk_level().alias("risk_level"))
+    return risk_from_ratios(concentration_ratios(t1, f, n))
 
 
 def top_five_mix(market: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercator.operators import concentration, dependency, overview
 from mercator.operators.filters import TradeFilter
-from mercator.plans import build, routing
+from mercator.plans import build, routing, workspace
 from mercator.schemas import RESULT_MONEY
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources
@@ -87,18 +87,38 @@ def overview_bundle_table(data: routing.TradeData, f: Optional[TradeFilter] = No
 # ---------------------------------------------------------------- concentration page
 
 
+_CONCENTRATION_GRAIN = [
+    "province", "destination", "destination_name", "hs_chapter", "chapter_name",
+    "chapter_summary", "category", "category_color",
+]
+
+
 def concentration_report(data: routing.TradeData, f: Optional[TradeFilter] = None) -> Dict[str, DataFrame]:
-    """Partner and chapter concentration, ratios, risk, matrix, pivot and alerts."""
+    """Partner and chapter concentration, ratios, risk, matrix, pivot and alerts.
+
+    The chapter-summary rows passing ``f`` are first reduced to one
+    pre-aggregate at (province, partner, chapter) grain, bounded by the
+    numbers of provinces, partners and chapters rather than by the data, and
+    checkpointed to the shared folder; every section is computed from it
+    (sums are additive), so the summary is scanned once.
+    """
     f = f or TradeFilter()
-    t1 = data.t1
     s = data.sources
-    matrix = dependency.dependency_matrix(t1, f)
+    rows = workspace.cut_lineage(
+        concentration.market_rows(data.t1, f).groupBy(*_CONCENTRATION_GRAIN).agg(F.sum("value").alias("value"))
+    )
+    matrix = dependency.dependency_matrix(rows)
+    if f.province is not None:
+        matrix = matrix.where(F.lit(False))
     alerts = dependency.dependency_alerts(matrix, s.partner_overrides)
+    market = concentration.market_ranked(rows, concentration.CONCENTRATION_N)
+    product = concentration.product_ranked(rows, concentration.CONCENTRATION_N)
+    ratios = concentration.ratios_from_ranked(market, product)
     return {
-        "market": concentration.market_concentration(t1, f),
-        "product": concentration.product_concentration(t1, f),
-        "ratios": concentration.concentration_ratios(t1, f),
-        "risk": concentration.concentration_risk(t1, f),
+        "market": concentration.market_from_ranked(market),
+        "product": concentration.product_from_ranked(product),
+        "ratios": ratios,
+        "risk": concentration.risk_from_ratios(ratios),
         "matrix": matrix,
         "pivot": dependency.dependency_pivot(matrix, s.partner_overrides),
         "alerts": alerts,

@@ -43,3 +43,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and read it back.
+
+    Later plans over the result start from the checkpoint files: their
+    analysis stays small, every consumer reuses the same rows, and a lost
+    executor does not force recomputation of ``df``'s inputs.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)

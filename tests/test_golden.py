@@ -163,3 +163,19 @@ def test_empty_input_gives_zero_ratios(t1):
     }
     risk = concentration.concentration_risk(t1, nothing).collect()
     assert {r.risk_level for r in risk} == {"Diversified"}
+
+
+def test_dependency_pivot_long_and_wide(spark, t1):
+    overrides = spark.createDataFrame([(CIV, "Ivory Coast")], S.PARTNER_OVERRIDES)
+    matrix = dependency.dependency_matrix(t1, EXPORTS)
+    grid = {(r.province, r.col_pos): (r.destination, r.display_name, r.pct_of_province_total)
+            for r in dependency.dependency_pivot(matrix, overrides).collect()}
+    assert len(grid) == 12
+    assert grid[("Alberta", 1)] == (CHN, "China", 50.0)
+    assert grid[("Alberta", 2)] == (CIV, "Ivory Coast", 0.0)
+    assert grid[("Quebec", 3)] == (GNB, "Guinea-Bissau", 150.0)
+    assert grid[("Quebec", 4)] == (USA, "United States of America", 0.0)
+    wide = {r.province: r for r in dependency.dependency_pivot_wide(matrix, overrides, n=4).collect()}
+    assert (wide["Ontario"].p1, wide["Ontario"].p2, wide["Ontario"].p3, wide["Ontario"].p4) == (20.0, 10.0, 0.0, 70.0)
+    kept = dependency.keep_top_partners(matrix, n=2).collect()
+    assert {r.destination for r in kept} == {USA, CHN}
