@@ -13,13 +13,15 @@ files or edited dictionaries give a new fingerprint and so a fresh build; an
 unchanged data set is never rebuilt. Old builds are left in place.
 
 Within one Spark application the store found for a data set is remembered
-together with the input file listing; while the listing is unchanged, later
-questions skip the fingerprint job and go straight to the stored tables.
+together with the input file listing. For :data:`RECHECK_SECONDS` later
+questions go straight to the stored tables (listing nothing); after that the
+listing is compared again and, if it changed, the fingerprint decides.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +68,10 @@ def serving_store(spark: SparkSession, source_dir: str, sources: TradeSources) -
     return store
 
 
-# (application id, source folder) -> (input file listing, store root)
+# Seconds during which a data set's inputs are taken as unchanged.
+RECHECK_SECONDS = 600.0
+
+# (application id, source folder) -> (input file listing, store root, checked at)
 _OPENED: dict = {}
 
 
@@ -78,11 +83,19 @@ def open_data(spark: SparkSession, source_dir: str) -> TradeData:
     """Fact and summaries of ``source_dir`` read from its serving store."""
     sources = TradeSources.load(spark, source_dir)
     key = (spark.sparkContext.applicationId, source_dir)
-    listing = _listing(sources)
     known = _OPENED.get(key)
+    now = time.monotonic()
+    if known is not None and now - known[2] < RECHECK_SECONDS:
+        return TradeData.from_store(sources, TradeStore(spark, known[1]), complete=True)
+    listing = _listing(sources)
     if known is not None and known[0] == listing:
         store = TradeStore(spark, known[1])
     else:
         store = serving_store(spark, source_dir, sources)
-        _OPENED[key] = (listing, store.root)
+    _OPENED[key] = (listing, store.root, now)
     return TradeData.from_store(sources, store, complete=True)
+
+
+def forget(spark: SparkSession, source_dir: str) -> None:
+    """Drop the remembered store of ``source_dir`` (the next question re-checks the inputs)."""
+    _OPENED.pop((spark.sparkContext.applicationId, source_dir), None)

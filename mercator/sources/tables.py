@@ -7,8 +7,6 @@ pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mercator.schemas import INPUT_SCHEMAS
@@ -25,24 +23,28 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
-@dataclass(frozen=True)
 class TradeSources:
-    """Lazy handles on every input table of one data set."""
-
-    landed_files: DataFrame
-    trade_lines: DataFrame
-    chapter_names: DataFrame
-    heading_names: DataFrame
-    commodity_names: DataFrame
-    unit_codes: DataFrame
-    province_names: DataFrame
-    partner_overrides: DataFrame
-    chapter_summaries: DataFrame
-    category_ranges: DataFrame
+    """Lazy handles on every input table of one data set.
+
+    A table is opened (its files listed) on first use, so a question that
+    needs only the dictionaries never lists the large record table.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self._tables = {}
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str) -> "TradeSources":
-        return cls(**{name: read_table(spark, source_dir, name) for name in INPUT_SCHEMAS})
+        return cls(spark, source_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in INPUT_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.source_dir, name)
+        return self._tables[name]
 
 
 def read_in_table_order(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
