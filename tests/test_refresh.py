@@ -47,3 +47,46 @@ def test_refresh_with_nothing_new_is_a_no_op(spark, small_dir, scratch):
     refresh.build_as_of(sources, store, cutoff)
     assert refresh.refresh_after(sources, store, cutoff) == []
     _assert_store_equals_rebuild(spark, sources, store)
+
+
+def _line(landing_id, line_no, date, value):
+    return (landing_id, line_no, date, value, None, "Prov", "35", "AAA - Alpha", "AAA", None, "101",
+            "87032300", "87 - Vehicles", "8703 - Cars", "Small cars", "NMB", "Export")
+
+
+def test_refresh_clears_a_year_left_empty_and_handles_moved_and_null_years(spark, small_dir, scratch):
+    """Made-up landings: a file of 2023 is replaced by one whose records are dated
+    2022, and a new file has records without a date."""
+    from mercator import schemas as S
+
+    def t(text):
+        return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    landed = spark.createDataFrame(
+        [
+            (1, "raw/2023/87/01_35.json", t("2023-02-01T00:00:00"), 10, None),
+            (2, "raw/2024/87/01_35.json", t("2024-02-01T00:00:00"), 10, None),
+            (3, "raw/2023/87/01_35.json", t("2024-07-01T00:00:00"), 10, None),
+            (4, "raw/2025/87/01_35.json", t("2025-02-01T00:00:00"), 10, None),
+        ],
+        S.LANDED_FILES,
+    )
+    lines = spark.createDataFrame(
+        [_line(1, 0, "2023-01-01", "1"), _line(1, 1, "2023-01-01", "2"), _line(2, 0, "2024-01-01", "3"),
+         _line(3, 0, "2022-12-01", "4"), _line(4, 0, None, "5")],
+        S.TRADE_LINES,
+    )
+    real = TradeSources.load(spark, small_dir)
+
+    class Sources:
+        landed_files, trade_lines = landed, lines
+        chapter_summaries, category_ranges = real.chapter_summaries, real.category_ranges
+        chapter_names, heading_names, commodity_names = real.chapter_names, real.heading_names, real.commodity_names
+
+    cutoff = t("2024-06-01T00:00:00")
+    store = TradeStore(spark, os.path.join(scratch, "refresh-synthetic"))
+    refresh.build_as_of(Sources, store, cutoff)
+    assert sorted(r.year for r in store.fact().collect()) == [2023, 2023, 2024]
+    years = refresh.refresh_after(Sources, store, cutoff)
+    assert set(years) == {2022, 2023, None}
+    assert {(r.year, float(r.value)) for r in store.fact().collect()} == {(2024, 3.0), (2022, 4.0), (None, 5.0)}
+    _assert_store_equals_rebuild(spark, Sources, store)
