@@ -38,6 +38,7 @@ from mercator.operators import (
     profile,
     reports,
     summaries,
+    trends,
 )
 from mercator.operators.filters import TradeFilter, filtered_fact as apply_fact_filter
 from mercator.plans import bundles, build, refresh, routing, serving, workspace
@@ -449,3 +450,22 @@ def stream_ingest_landings(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream landings into per-landing partial sums; return the published monthly totals."""
     return _run_landing_stream(spark, source_dir, "stream_monthly_totals").published_totals(spark)
+
+
+# ---------------------------------------------------------------- drill-down and trends
+
+
+def top_headings_by_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty largest headings of every chapter, with their share of the chapter."""
+    return trends.top_headings_by_chapter(_data(spark, source_dir).measures(DEFAULT_FILTER, with_heading=True))
+
+
+def partner_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly value of each of the ten largest partners."""
+    data = _data(spark, source_dir)
+    return trends.partner_trend(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
+
+
+def partner_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year change of every named province and partner pair."""
+    return trends.partner_growth(_data(spark, source_dir).t1)

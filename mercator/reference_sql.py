@@ -72,6 +72,9 @@ JOB_SQL = {
     "top_destinations_by_year": "top_destinations_by_year",
     "dependency_matrix_by_year": "dependency_matrix_by_year",
     "period_comparison": "period_comparison",
+    "top_headings_by_chapter": "top_headings_by_chapter",
+    "partner_trend": "partner_trend",
+    "partner_growth": "partner_growth",
 }
 
 
