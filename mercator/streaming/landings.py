@@ -156,15 +156,20 @@ class LandingStreamSink:
                 ["epoch"],
             )
 
-            # Every landing seen so far, this batch's included (a record never
-            # arrives before its landing row).
-            known = self.landings(spark).where(F.col("reason").isNull()).select(
-                "landing_id", "prov_id", "trade_type"
-            )
             record_rows = batch.where(F.col("kind") == "record").select(
                 *[c for c in S.TRADE_LINES.fieldNames() if c != "trade_type"],
                 F.col("record_trade_type").alias("trade_type"),
             )
+            # Landings seen so far (this batch's included: a record never
+            # arrives before its landing row), narrowed to the landings this
+            # batch's records belong to, so the join side stays batch-sized.
+            batch_ids = record_rows.select(F.col("landing_id").alias("_batch_id")).distinct()
+            known = (
+                self.landings(spark)
+                .where(F.col("reason").isNull())
+                .join(batch_ids, F.col("landing_id") == F.col("_batch_id"), "left_semi")
+                .select("landing_id", "prov_id", "trade_type")
+            )
             typed = ingest.typed_records(record_rows, known)
             rows = typed.where(~ingest.is_national_overlap()).select(*FACT_COLUMNS, *LINEAGE_COLUMNS)
             rows = rows.persist()
