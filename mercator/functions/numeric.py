@@ -12,7 +12,10 @@ def round_half_away(x: Column, digits: int = 2) -> Column:
     whose handling of binary halves differs between engines.
     """
     scale = float(10**digits)
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    rounded = F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    # Beyond 1e15 a double has no fractional digits left to round, and the
+    # integral floor would overflow; such values are returned unchanged.
+    return F.when(F.abs(x) < F.lit(1e15), rounded).otherwise(x)
 
 
 def pct_of(part: Column, whole: Column) -> Column:

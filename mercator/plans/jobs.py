@@ -37,11 +37,10 @@ from mercator.operators import (
     overview,
     profile,
     reports,
-    summaries,
     trends,
 )
 from mercator.operators.filters import TradeFilter, filtered_fact as apply_fact_filter
-from mercator.plans import bundles, build, refresh, routing, serving, workspace
+from mercator.plans import bundles, refresh, routing, serving, workspace
 from mercator.sources import landings as L
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources, read_in_table_order
@@ -69,22 +68,20 @@ def _store(spark: SparkSession, source_dir: str, job: str) -> TradeStore:
 # ---------------------------------------------------------------- ingest and store
 
 
+def _built(spark: SparkSession, source_dir: str) -> TradeStore:
+    """The data set's complete store (fact, quarantine, audit, T2, T1, lookup,
+    profile) for the current input state, built now if it does not exist yet."""
+    return serving.store_for(spark, source_dir)
+
+
 def ingest_trade_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the fact (with quarantine, audit, lookup and profile); return it."""
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "ingest_trade_fact")
-    build.build_fact(sources, store)
-    build.build_side_outputs(sources, store)
-    return store.fact()
+    return _built(spark, source_dir).fact()
 
 
 def ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted and rejected landings and the fact's record count; writes the quarantine."""
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "ingest_audit")
-    store.write_table("quarantine", L.quarantine(L.current_landings(sources.landed_files)))
-    fact = ingest.ingest_trade_fact(sources.landed_files, sources.trade_lines)
-    return ingest.ingest_audit(sources.landed_files, fact)
+    """Accepted and rejected landings and the fact's record count (the quarantine is stored)."""
+    return _built(spark, source_dir).ingest_audit()
 
 
 def national_overlap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,49 +90,25 @@ def national_overlap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the fact by year, then read only the requested year partitions."""
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "yearly_detail")
-    store.write_fact(ingest.fact_with_lineage(sources.landed_files, sources.trade_lines))
-    return store.fact().where(F.col("year").isin(list(DEFAULT_DETAIL_YEARS)))
+    """Fact rows of the requested years, read from those year partitions only."""
+    return _built(spark, source_dir).fact().where(F.col("year").isin(list(DEFAULT_DETAIL_YEARS)))
 
 
 def build_chapter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "build_chapter_summary")
-    fact = ingest.ingest_trade_fact(sources.landed_files, sources.trade_lines)
-    store.write_summary(
-        "chapter_summary", summaries.chapter_summary(fact, sources.chapter_summaries, sources.category_ranges)
-    )
-    return store.chapter_summary()
+    return _built(spark, source_dir).chapter_summary()
 
 
 def build_heading_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "build_heading_summary")
-    fact = ingest.ingest_trade_fact(sources.landed_files, sources.trade_lines)
-    store.write_summary(
-        "heading_summary", summaries.heading_summary(fact, sources.chapter_summaries, sources.category_ranges)
-    )
-    return store.heading_summary()
+    return _built(spark, source_dir).heading_summary()
 
 
 def build_hs_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "build_hs_lookup")
-    store.write_table(
-        "hs_lookup", profile.hs_lookup(sources.chapter_names, sources.heading_names, sources.commodity_names)
-    )
-    return store.hs_lookup()
+    return _built(spark, source_dir).hs_lookup()
 
 
 def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the profile next to the fact and return it (without the path list)."""
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "dataset_profile")
-    store.write_fact(ingest.fact_with_lineage(sources.landed_files, sources.trade_lines))
-    store.write_profile(profile.dataset_profile(store.fact()))
-    return store.profile().select(*S.PROFILE.fieldNames())
+    """The profile stored next to the fact (without its list of table paths)."""
+    return _built(spark, source_dir).profile().select(*S.PROFILE.fieldNames())
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,11 +121,8 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tier_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the store, then compare the stored fact, T1 and T2 per year and flow."""
-    sources = TradeSources.load(spark, source_dir)
-    store = _store(spark, source_dir, "tier_consistency_check")
-    build.build_fact(sources, store)
-    build.build_summaries(sources, store)
+    """Compare the stored fact, T1 and T2 per year and flow."""
+    store = _built(spark, source_dir)
     return audit.tier_consistency_check(store.fact(), store.chapter_summary(), store.heading_summary())
 
 

@@ -18,9 +18,7 @@ from dataclasses import dataclass
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mercator import schemas as S
 from mercator.operators import ingest, summaries
 from mercator.operators.filters import TradeFilter, apply_filter
 from mercator.operators.overview import measures_from_fact
@@ -98,21 +96,3 @@ class TradeData:
         if route == HEADING_ROUTE:
             return apply_filter(self.t2, f)
         return measures_from_fact(apply_filter(self.fact, f), with_heading)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    """A typed empty table."""
-    return spark.createDataFrame([], schema)
-
-
-def empty_chapter_summary(spark: SparkSession) -> DataFrame:
-    return empty_like(spark, S.CHAPTER_SUMMARY)
-
-
-def route_report(data: TradeData, questions: dict) -> DataFrame:
-    """Which table answers each named filter, as a small DataFrame."""
-    rows = [(name, data.route(f, with_heading)) for name, (f, with_heading) in questions.items()]
-    spark = data.fact.sparkSession
-    return spark.createDataFrame(rows, "question string, source string").select(
-        "question", F.col("source")
-    )

@@ -79,21 +79,30 @@ def _listing(sources: TradeSources) -> tuple:
     return tuple(sorted(f for name in INPUT_SCHEMAS for f in getattr(sources, name).inputFiles()))
 
 
-def open_data(spark: SparkSession, source_dir: str) -> TradeData:
-    """Fact and summaries of ``source_dir`` read from its serving store."""
-    sources = TradeSources.load(spark, source_dir)
+def _store_for(spark: SparkSession, source_dir: str, sources: TradeSources) -> TradeStore:
     key = (spark.sparkContext.applicationId, source_dir)
     known = _OPENED.get(key)
     now = time.monotonic()
     if known is not None and now - known[2] < RECHECK_SECONDS:
-        return TradeData.from_store(sources, TradeStore(spark, known[1]), complete=True)
+        return TradeStore(spark, known[1])
     listing = _listing(sources)
     if known is not None and known[0] == listing:
         store = TradeStore(spark, known[1])
     else:
         store = serving_store(spark, source_dir, sources)
     _OPENED[key] = (listing, store.root, now)
-    return TradeData.from_store(sources, store, complete=True)
+    return store
+
+
+def store_for(spark: SparkSession, source_dir: str) -> TradeStore:
+    """The complete store of ``source_dir``'s current inputs (built if needed)."""
+    return _store_for(spark, source_dir, TradeSources.load(spark, source_dir))
+
+
+def open_data(spark: SparkSession, source_dir: str) -> TradeData:
+    """Fact and summaries of ``source_dir`` read from its serving store."""
+    sources = TradeSources.load(spark, source_dir)
+    return TradeData.from_store(sources, _store_for(spark, source_dir, sources), complete=True)
 
 
 def forget(spark: SparkSession, source_dir: str) -> None:

@@ -19,6 +19,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict:
+    """Settings for a large cluster with ``total_cores`` executor cores.
+
+    Shuffles start with three partitions per core and adaptive execution
+    coalesces them towards 256 MiB each; file scans split at 256 MiB; a skewed
+    partition (five times the median and over 512 MiB) is split in joins.
+    Broadcasts stay at the default threshold: only dictionaries and checked
+    small tables are broadcast.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * int(total_cores))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }
+
+
 def get_session(app_name: str = "mercator", master: Optional[str] = None, conf: Optional[dict] = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

@@ -67,8 +67,6 @@ PARTIAL_STATE = S.nullable_struct(
     ("epoch", S.LongType()),
 )
 
-QUARANTINE_STATE = S.StructType(S.QUARANTINE.fields + [S.StructField("epoch", S.LongType(), True)])
-
 MONTHLY_TOTALS = S.nullable_struct(
     ("date", S.DateType()),
     ("trade_type", S.StringType()),
@@ -138,55 +136,56 @@ class LandingStreamSink:
         )
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        """Process one micro-batch.
+
+        The two kinds of rows are selected by ``kind``; Spark pushes that
+        filter into each side of the unioned source, so each branch reads only
+        its own input files and the batch is never cached as a whole.
+        """
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            epoch = F.lit(int(epoch_id)).cast("bigint")
-
-            landing_rows = batch.where(F.col("kind") == "landing").select(*S.LANDED_FILES.fieldNames())
-            new_landings = L.landing_attributes(
-                landing_rows.where(F.col("file_path").endswith(".json"))
-            ).drop("holds_json")
-            self._write(new_landings.withColumn("epoch", epoch), "landings", ["epoch"])
-            self._write(
-                new_landings.where(F.col("reason").isNotNull())
-                .select("landing_id", "file_path", "reason")
-                .withColumn("epoch", epoch),
-                "quarantine",
-                ["epoch"],
-            )
+        epoch = F.lit(int(epoch_id)).cast("bigint")
 
-            record_rows = batch.where(F.col("kind") == "record").select(
-                *[c for c in S.TRADE_LINES.fieldNames() if c != "trade_type"],
-                F.col("record_trade_type").alias("trade_type"),
-            )
-            # Landings seen so far (this batch's included: a record never
-            # arrives before its landing row), narrowed to the landings this
-            # batch's records belong to, so the join side stays batch-sized.
-            batch_ids = record_rows.select(F.col("landing_id").alias("_batch_id")).distinct()
-            known = (
-                self.landings(spark)
-                .where(F.col("reason").isNull())
-                .join(batch_ids, F.col("landing_id") == F.col("_batch_id"), "left_semi")
-                .select("landing_id", "prov_id", "trade_type")
-            )
-            typed = ingest.typed_records(record_rows, known)
-            rows = typed.where(~ingest.is_national_overlap()).select(*FACT_COLUMNS, *LINEAGE_COLUMNS)
-            rows = rows.persist()
-            try:
-                self._write(rows.withColumn("epoch", epoch), "records", ["year", "epoch"])
-                partials = rows.groupBy(
-                    "landing_id", F.trunc("date", "month").cast("date").alias("date"), "trade_type"
-                ).agg(
-                    F.sum("value").cast(RESULT_MONEY).alias("value"),
-                    F.count(F.lit(1)).alias("record_count"),
-                )
-                self._write(partials.withColumn("epoch", epoch), "partials", ["epoch"])
-            finally:
-                rows.unpersist()
-            self.publish_totals(spark)
-        finally:
-            batch.unpersist()
+        landing_rows = batch.where(F.col("kind") == "landing").select(*S.LANDED_FILES.fieldNames())
+        new_landings = L.landing_attributes(landing_rows.where(F.col("file_path").endswith(".json"))).drop(
+            "holds_json"
+        )
+        self._write(new_landings.withColumn("epoch", epoch), "landings", ["epoch"])
+        self._write(
+            self._read(spark, "landings", LANDING_STATE)
+            .where((F.col("epoch") == epoch) & F.col("reason").isNotNull())
+            .select("landing_id", "file_path", "reason", "epoch"),
+            "quarantine",
+            ["epoch"],
+        )
+
+        record_rows = batch.where(F.col("kind") == "record").select(
+            *[c for c in S.TRADE_LINES.fieldNames() if c != "trade_type"],
+            F.col("record_trade_type").alias("trade_type"),
+        )
+        # Landings seen so far (this batch's included: a record never arrives
+        # before its landing row), narrowed to the landings this batch's
+        # records belong to, so the join side stays batch-sized.
+        batch_ids = record_rows.select(F.col("landing_id").alias("_batch_id")).distinct()
+        known = (
+            self.landings(spark)
+            .where(F.col("reason").isNull())
+            .join(batch_ids, F.col("landing_id") == F.col("_batch_id"), "left_semi")
+            .select("landing_id", "prov_id", "trade_type")
+        )
+        typed = ingest.typed_records(record_rows, known)
+        rows = typed.where(~ingest.is_national_overlap()).select(*FACT_COLUMNS, *LINEAGE_COLUMNS)
+        self._write(rows.withColumn("epoch", epoch), "records", ["year", "epoch"])
+
+        # Partial sums from the rows just written (read back, not recomputed).
+        written = self._read(spark, "records", RECORD_STATE).where(F.col("epoch") == epoch)
+        partials = written.groupBy(
+            "landing_id", F.trunc("date", "month").cast("date").alias("date"), "trade_type"
+        ).agg(
+            F.sum("value").cast(RESULT_MONEY).alias("value"),
+            F.count(F.lit(1)).alias("record_count"),
+        )
+        self._write(partials.withColumn("epoch", epoch), "partials", ["epoch"])
+        self.publish_totals(spark)
 
     # ------------------------------------------------------------ results
 
