@@ -11,15 +11,13 @@ from __future__ import annotations
 
 from typing import Dict, Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercator.operators import concentration, dependency, overview
 from mercator.operators.filters import TradeFilter
-from mercator.plans import build, routing, workspace
+from mercator.plans import routing, workspace
 from mercator.schemas import RESULT_MONEY
-from mercator.sources.store import TradeStore
-from mercator.sources.tables import TradeSources
 
 # ---------------------------------------------------------------- overview page
 
@@ -170,18 +168,14 @@ def concentration_report_table(data: routing.TradeData, f: Optional[TradeFilter]
 # ---------------------------------------------------------------- routing report
 
 
-def summary_source_report(spark: SparkSession, source_dir: str, store: TradeStore) -> DataFrame:
-    """Build the store, then answer overview KPIs for several filters by routing.
+def summary_source_report(data: routing.TradeData) -> DataFrame:
+    """Overview KPIs for several filters, each answered by routing, with the table used.
 
     Each question is answered from the coarsest stored table that can answer
     it exactly; the result names that table next to the answer. The chapter
     and heading used in the drill-down questions are the largest ones in the
     stored chapter and heading summaries.
     """
-    sources = TradeSources.load(spark, source_dir)
-    build.build_fact(sources, store)
-    build.build_summaries(sources, store)
-    data = routing.TradeData.from_store(sources, store)
     top_chapter = data.t1.groupBy("hs_chapter").agg(F.sum("value").alias("v")).orderBy(
         F.col("v").desc_nulls_last(), "hs_chapter"
     ).first()

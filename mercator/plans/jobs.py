@@ -127,7 +127,8 @@ def tier_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def summary_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bundles.summary_source_report(spark, source_dir, _store(spark, source_dir, "summary_source"))
+    """Which stored table answers each of several questions, and the answers."""
+    return bundles.summary_source_report(_data(spark, source_dir))
 
 
 # ---------------------------------------------------------------- coverage

@@ -75,6 +75,11 @@ JOB_SQL = {
     "top_headings_by_chapter": "top_headings_by_chapter",
     "partner_trend": "partner_trend",
     "partner_growth": "partner_growth",
+    "dependency_pivot": "dependency_pivot",
+    "tier_consistency_check": "tier_consistency_check",
+    "landing_quarantine": "landing_quarantine",
+    "top_headings": "top_headings",
+    "heading_hierarchy": "heading_hierarchy",
 }
 
 
