@@ -14,7 +14,6 @@ dashboard operators take their input from it, so both give the same answers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +41,19 @@ def choose_route(f: Optional[TradeFilter], with_heading: bool = False, has_t1: b
     return FACT_ROUTE
 
 
-@dataclass
 class TradeData:
-    """The fact and its summaries plus the dictionaries the operators need."""
+    """The fact and its summaries plus the dictionaries the operators need.
 
-    sources: TradeSources
-    fact: DataFrame
-    t1: DataFrame
-    t2: DataFrame
-    materialized: bool = False
+    Tables are opened on first use, so a question that reads only the
+    chapter summary lists and reads nothing else.
+    """
+
+    def __init__(self, sources: TradeSources, fact=None, t1=None, t2=None, materialized: bool = False,
+                 store: Optional[TradeStore] = None, complete: bool = False):
+        self.sources = sources
+        self.materialized = materialized
+        self._fact, self._t1, self._t2 = fact, t1, t2
+        self._store, self._complete = store, complete
 
     @classmethod
     def derive(cls, sources: TradeSources) -> "TradeData":
@@ -67,16 +70,33 @@ class TradeData:
         Unless the store is known to be ``complete``, a missing summary is
         derived from the stored fact, and a missing fact gives typed empty tables.
         """
-        fact = store.fact()
-        if complete or store.has("chapter_summary"):
-            t1 = store.chapter_summary()
-        else:
-            t1 = summaries.chapter_summary(fact, sources.chapter_summaries, sources.category_ranges)
-        if complete or store.has("heading_summary"):
-            t2 = store.heading_summary()
-        else:
-            t2 = summaries.heading_summary(fact, sources.chapter_summaries, sources.category_ranges)
-        return cls(sources, fact, t1, t2, materialized=True)
+        return cls(sources, materialized=True, store=store, complete=complete)
+
+    @property
+    def fact(self) -> DataFrame:
+        if self._fact is None:
+            self._fact = self._store.fact()
+        return self._fact
+
+    @property
+    def t1(self) -> DataFrame:
+        if self._t1 is None:
+            if self._complete or self._store.has("chapter_summary"):
+                self._t1 = self._store.chapter_summary()
+            else:
+                s = self.sources
+                self._t1 = summaries.chapter_summary(self.fact, s.chapter_summaries, s.category_ranges)
+        return self._t1
+
+    @property
+    def t2(self) -> DataFrame:
+        if self._t2 is None:
+            if self._complete or self._store.has("heading_summary"):
+                self._t2 = self._store.heading_summary()
+            else:
+                s = self.sources
+                self._t2 = summaries.heading_summary(self.fact, s.chapter_summaries, s.category_ranges)
+        return self._t2
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str) -> "TradeData":
