@@ -1,4 +1,4 @@
-"""Reference SQL stating what several queries return, for checking them.
+"""SQL stating what several queries return, for checking them (expected results).
 
 The ``.sql`` files in ``mercator/operators/sql`` are written for DuckDB over
 the input tables registered as views under their own names. Three of them
@@ -18,7 +18,7 @@ SQL_DIR = Path(__file__).parent / "operators" / "sql"
 # Shared views, in dependency order.
 SHARED_VIEWS = ("trade_fact", "chapter_summary", "heading_summary")
 
-# Job name -> reference SQL file (without ``.sql``) stating its result.
+# Job name -> expected-result SQL file (without ``.sql``) stating its result.
 JOB_SQL = {
     "ingest_trade_fact": "trade_fact",
     "filtered_fact": "trade_fact",
@@ -84,7 +84,7 @@ JOB_SQL = {
 
 
 def sql(name: str) -> str:
-    """Text of one reference SQL file."""
+    """Text of one expected-result SQL file."""
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
