@@ -85,6 +85,7 @@ def ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def national_overlap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """United States records of national files that the ingest drops, per year and flow."""
     sources = TradeSources.load(spark, source_dir)
     return ingest.national_overlap_audit(sources.landed_files, sources.trade_lines)
 
@@ -95,14 +96,17 @@ def yearly_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_chapter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored monthly chapter summary (T1)."""
     return _built(spark, source_dir).chapter_summary()
 
 
 def build_heading_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored monthly heading summary (T2)."""
     return _built(spark, source_dir).heading_summary()
 
 
 def build_hs_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored product lookup (chapters, headings, commodities with parents)."""
     return _built(spark, source_dir).hs_lookup()
 
 
@@ -135,11 +139,13 @@ def summary_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def expected_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every monthly file a complete data set holds (flow, year, month, chapter, province)."""
     sources = TradeSources.load(spark, source_dir)
     return coverage.expected_slices(sources.chapter_names, sources.province_names)
 
 
 def missing_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected monthly files with no current landing holding valid JSON (to fetch again)."""
     sources = TradeSources.load(spark, source_dir)
     expected = coverage.expected_slices(sources.chapter_names, sources.province_names)
     return coverage.missing_slices(expected, sources.landed_files)
@@ -162,47 +168,57 @@ def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unit_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The unit-of-measure dictionary, one row per code (a later repeated row wins)."""
     return profile.unit_dimension(read_in_table_order(spark, source_dir, "unit_codes"))
 
 
 def split_coded_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct partner and chapter labels split into code and name."""
     return labels.split_coded_labels(_data(spark, source_dir).fact)
 
 
 def label_partners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display name of every partner label (override, else the name after the code)."""
     data = _data(spark, source_dir)
     return labels.label_partners(data.fact, data.sources.partner_overrides)
 
 
 def label_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short name of every chapter code."""
     data = _data(spark, source_dir)
     return labels.label_chapters(data.fact, data.sources.chapter_summaries)
 
 
 def categorize_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product category and colour of every chapter code."""
     data = _data(spark, source_dir)
     return labels.categorize_chapters(data.fact, data.sources.category_ranges)
 
 
 def enrich_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with missing descriptions and units filled from the dictionaries."""
     data = _data(spark, source_dir)
     s = data.sources
     return ingest.enrich_records(data.fact, s.chapter_names, s.heading_names, s.commodity_names)
 
 
 def filtered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows passing the dashboard filter (the empty filter keeps all)."""
     return apply_fact_filter(_data(spark, source_dir).fact, DEFAULT_FILTER)
 
 
 def record_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of fact rows."""
     return options.record_count(_data(spark, source_dir).fact)
 
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last month and year, for the period pickers."""
     return options.date_bounds(_data(spark, source_dir).t1)
 
 
 def national_vs_provincial_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National-file totals against provincial totals, United States excluded."""
     return audit.national_vs_provincial_totals(_data(spark, source_dir).fact)
 
 
@@ -210,27 +226,33 @@ def national_vs_provincial_totals(spark: SparkSession, source_dir: str) -> DataF
 
 
 def chapter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chapter codes and names for the chapter picker."""
     return options.chapter_options(_data(spark, source_dir).t1)
 
 
 def trade_type_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flows present, for the flow picker."""
     return options.trade_type_options(_data(spark, source_dir).t1)
 
 
 def province_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provinces with trade, for the province picker."""
     return options.province_options(_data(spark, source_dir).t1)
 
 
 def partner_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partners by display name, each mapped to one raw label, for the partner picker."""
     data = _data(spark, source_dir)
     return options.partner_options(data.t1, data.sources.partner_overrides)
 
 
 def heading_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headings offered for drill-down."""
     return options.heading_options(_data(spark, source_dir).t2)
 
 
 def commodity_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 1,000 commodity codes with descriptions, for the commodity picker."""
     return options.commodity_options(_data(spark, source_dir).fact)
 
 
@@ -238,34 +260,41 @@ def commodity_options(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total value, record count and mean monthly value."""
     return overview.overview_kpis(_data(spark, source_dir).measures(DEFAULT_FILTER))
 
 
 def monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value per month, oldest first."""
     return overview.monthly_series(_data(spark, source_dir).measures(DEFAULT_FILTER))
 
 
 def top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest partners by value."""
     data = _data(spark, source_dir)
     return overview.top_destinations(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
 
 
 def top_provinces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provinces ranked by value."""
     return overview.top_provinces(_data(spark, source_dir).measures(DEFAULT_FILTER))
 
 
 def top_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty largest chapters with short name and category."""
     data = _data(spark, source_dir)
     s = data.sources
     return overview.top_chapters(data.measures(DEFAULT_FILTER), s.chapter_summaries, s.category_ranges)
 
 
 def top_headings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The largest headings of the selected chapter (none without a chapter)."""
     data = _data(spark, source_dir)
     return overview.top_headings(data.measures(DEFAULT_FILTER, with_heading=True), DEFAULT_FILTER)
 
 
 def contextual_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The total broken down along what the filter leaves open."""
     data = _data(spark, source_dir)
     return overview.contextual_breakdown(
         data.measures(DEFAULT_FILTER), DEFAULT_FILTER, data.sources.partner_overrides
@@ -273,14 +302,17 @@ def contextual_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def share_of_shown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listed top chapter's share of the listed chapters."""
     return overview.share_of_shown(top_chapters(spark, source_dir))
 
 
 def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category -> chapter subtotals over the top chapters."""
     return hierarchy.category_hierarchy(top_chapters(spark, source_dir))
 
 
 def heading_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category -> chapter -> heading subtotals for the selected chapter."""
     data = _data(spark, source_dir)
     return hierarchy.heading_hierarchy(
         top_headings(spark, source_dir), top_chapters(spark, source_dir), DEFAULT_FILTER, data.sources.category_ranges
@@ -288,6 +320,7 @@ def heading_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overview_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPIs, trend and the four rankings for one filter, as one long table."""
     return bundles.overview_bundle_table(_data(spark, source_dir), DEFAULT_FILTER)
 
 
@@ -295,38 +328,47 @@ def overview_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def market_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest partners and their share of all partners' value."""
     return concentration.market_concentration(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def product_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest chapters and their share of all chapters' value."""
     return concentration.product_concentration(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def concentration_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-1, top-3 and top-5 shares for partners and chapters."""
     return concentration.concentration_ratios(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def concentration_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk band of the top-1 share for partners and chapters."""
     return concentration.concentration_risk(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def top_five_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five largest partners' shares and their shares among the five."""
     return concentration.top_five_mix(market_concentration(spark, source_dir))
 
 
 def concentration_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concentration ratios and risk for every year and flow."""
     return concentration.concentration_by_year(_data(spark, source_dir).t1)
 
 
 def concentration_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner concentration ratios and risk for every province and flow."""
     return concentration.concentration_by_province(_data(spark, source_dir).t1)
 
 
 def report_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner concentration as formatted money and share text."""
     return reports.report_table(market_concentration(spark, source_dir))
 
 
 def scale_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The partner ranking in one display unit chosen from the grand total."""
     data = _data(spark, source_dir)
     measures = data.measures(DEFAULT_FILTER)
     ranking = overview.top_destinations(measures, data.sources.partner_overrides)
@@ -335,6 +377,7 @@ def scale_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def concentration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The concentration-risk page (shares, ratios, risk, matrix, pivot, alerts) as one long table."""
     return bundles.concentration_report_table(_data(spark, source_dir), DEFAULT_FILTER)
 
 
@@ -342,10 +385,12 @@ def concentration_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dependency_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each partner's share of each province's value."""
     return dependency.dependency_matrix(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def dependency_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Province x partner share grid for the ten largest partners (long form)."""
     data = _data(spark, source_dir)
     return dependency.dependency_pivot(
         dependency.dependency_matrix(data.t1, DEFAULT_FILTER), data.sources.partner_overrides
@@ -353,6 +398,7 @@ def dependency_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dependency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Province-partner pairs where the partner holds at least half of the province's value."""
     data = _data(spark, source_dir)
     return dependency.dependency_alerts(
         dependency.dependency_matrix(data.t1, DEFAULT_FILTER), data.sources.partner_overrides
@@ -360,6 +406,7 @@ def dependency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dependency_matrix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dependency matrix for every year and flow."""
     return dependency.dependency_matrix_by_year(_data(spark, source_dir).t1)
 
 
@@ -367,26 +414,32 @@ def dependency_matrix_by_year(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def province_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per province: total value and distinct partner and chapter counts."""
     return comparison.province_diversity(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def province_diversity_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Province diversity with approximate distinct counts (HyperLogLog++)."""
     return comparison.province_diversity_approx(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def leading_partner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each province's largest partner."""
     return comparison.leading_partner(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def leading_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each province's largest chapter, labelled code and name."""
     return comparison.leading_chapter(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def province_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Province comparison: totals, counts, leading partner and chapter."""
     return comparison.province_scorecard(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
 def trade_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 200 largest province -> partner -> chapter paths."""
     return comparison.trade_flows(_data(spark, source_dir).t1, DEFAULT_FILTER)
 
 
@@ -394,11 +447,13 @@ def trade_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_destinations_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest partners of every year and flow."""
     data = _data(spark, source_dir)
     return reports.top_destinations_by_year(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
 
 
 def period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The partner ranking for 2023 and 2024, exports and imports."""
     data = _data(spark, source_dir)
     return reports.period_comparison(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
 
