@@ -130,6 +130,21 @@ class TradeStore:
     def ingest_audit(self) -> DataFrame:
         return self._read("ingest_audit", S.INGEST_AUDIT)
 
+    def register_views(self, prefix: str = "") -> list:
+        """Expose the stored tables to ``spark.sql`` as temporary views; returns their names."""
+        tables = {
+            "trade_records": self.fact(),
+            "chapter_summary": self.chapter_summary(),
+            "heading_summary": self.heading_summary(),
+            "hs_lookup": self.hs_lookup(),
+            "quarantine": self.quarantine(),
+        }
+        names = []
+        for name, df in tables.items():
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def profile(self) -> DataFrame:
         """The stored profile; an absent profile gives no rows."""
         if not self.has("profile"):

@@ -77,3 +77,15 @@ def test_profile_round_trip_and_brute_force(spark, data, scratch):
     assert computed.hs_chapters == sorted({r.hs_chapter for r in rows if r.hs_chapter is not None})
     assert computed.total_value_cad == pytest.approx(float(sum(r.value for r in rows if r.value is not None)))
     assert isinstance(computed.created_at, dt.datetime)
+
+
+def test_store_tables_answer_spark_sql(spark, small_dir):
+    store = serving.store_for(spark, small_dir)
+    names = store.register_views(prefix="t_")
+    assert "t_chapter_summary" in names
+    by_sql = spark.sql(
+        "SELECT destination, CAST(sum(value) AS DECIMAL(38,2)) AS value FROM t_chapter_summary "
+        "GROUP BY destination ORDER BY value DESC NULLS LAST, destination LIMIT 3"
+    ).collect()
+    by_api = concentration.market_concentration(store.chapter_summary()).limit(3).collect()
+    assert [(r.destination, r.value) for r in by_sql] == [(r.destination, r.value) for r in by_api]
