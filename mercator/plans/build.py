@@ -15,6 +15,7 @@ executor never forces recomputation back to the raw records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mercator.operators import ingest, summaries
 from mercator.operators.profile import dataset_profile, hs_lookup
@@ -23,10 +24,16 @@ from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources
 
 
+def landing_years(fact_with_lineage: DataFrame) -> DataFrame:
+    """Per landing, the years of its fact rows and how many rows each holds."""
+    return fact_with_lineage.groupBy("landing_id", "year").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def build_fact(sources: TradeSources, store: TradeStore, landed_files: DataFrame = None) -> None:
-    """Write the fact, the quarantine and the ingest audit."""
+    """Write the fact, the landing-year index, the quarantine and the ingest audit."""
     landed = sources.landed_files if landed_files is None else landed_files
     store.write_fact(ingest.fact_with_lineage(landed, sources.trade_lines))
+    store.write_table("landing_years", landing_years(store.fact(with_lineage=True)))
     store.write_table("quarantine", L.quarantine(L.current_landings(landed)))
     store.write_table("ingest_audit", ingest.ingest_audit(landed, store.fact()))
 

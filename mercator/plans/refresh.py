@@ -35,7 +35,7 @@ from mercator.plans import build
 from mercator.schemas import FACT_COLUMNS, LINEAGE_COLUMNS
 from mercator.sources import landings as L
 from mercator.sources.sizing import broadcast_if_small
-from mercator.sources.store import TradeStore
+from mercator.sources.store import FACT_WITH_LINEAGE, TradeStore
 from mercator.sources.tables import TradeSources
 
 
@@ -80,30 +80,34 @@ def _in_years(years: List[int], include_null: bool):
 
 def refresh_after(sources: TradeSources, store: TradeStore, cutoff: dt.datetime,
                   staging_root: Optional[str] = None) -> List[Optional[int]]:
-    """Apply every landing after ``cutoff``; returns the rewritten years."""
+    """Apply every landing after ``cutoff``; returns the rewritten years.
+
+    The records are scanned once: the added landings' rows are typed and
+    staged first. The years of removed rows come from the store's
+    landing-year index (or, for a store without one, from the fact's lineage
+    columns), so neither the fact nor the records are scanned for them.
+    """
     removed, added = changed_landings(sources.landed_files, cutoff)
-    removed_ids = removed.select("landing_id")
-    touched = removed_ids.unionByName(added.select("landing_id"))
+    touched = broadcast_if_small(removed.select("landing_id").unionByName(added.select("landing_id")))
+    staging = TradeStore(store.spark, staging_root or f"{store.root}/_staging/refresh")
 
-    # Records of removed and added landings (typed), to find the years they touch.
-    removed_records = ingest.typed_records(
-        sources.trade_lines,
-        removed.select("landing_id", F.lit(None).cast("int").alias("prov_id"), F.lit("").alias("trade_type")),
-    )
     added_rows = ingest.typed_records(sources.trade_lines, added).where(~ingest.is_national_overlap()).select(
         *FACT_COLUMNS, *LINEAGE_COLUMNS
     )
-    years, null_year = _affected_years(removed_records.select("year").unionByName(added_rows.select("year")))
+    staging.write_table("added", added_rows)
+    added_staged = staging.read("added", FACT_WITH_LINEAGE)
+
+    index = store.landing_years() if store.has("landing_years") else build.landing_years(
+        store.fact(with_lineage=True)
+    )
+    removed_years = index.join(broadcast_if_small(removed), "landing_id", "left_semi").select("year")
+    years, null_year = _affected_years(removed_years.unionByName(added_staged.select("year")))
     if not years and not null_year:
         return []
     scope = _in_years(years, null_year)
 
-    kept = store.fact(with_lineage=True).where(scope).join(
-        broadcast_if_small(touched), "landing_id", "left_anti"
-    )
-    rebuilt = kept.select(*FACT_COLUMNS, *LINEAGE_COLUMNS).unionByName(added_rows.where(scope))
-
-    staging = TradeStore(store.spark, staging_root or f"{store.root}/_staging/refresh")
+    kept = store.fact(with_lineage=True).where(scope).join(touched, "landing_id", "left_anti")
+    rebuilt = kept.select(*FACT_COLUMNS, *LINEAGE_COLUMNS).unionByName(added_staged)
     staging.write_fact(rebuilt)
     _swap_in(store, staging, "fact", years, null_year)
 
@@ -114,6 +118,12 @@ def refresh_after(sources: TradeSources, store: TradeStore, cutoff: dt.datetime,
     t1 = summaries.chapter_summary_from_headings(store.heading_summary().where(scope))
     staging.write_summary("chapter_summary", t1)
     _swap_in(store, staging, "chapter_summary", years, null_year)
+
+    # The index is replaced last: until then a rerun still finds the removed
+    # landings in it and rewrites every year they touched.
+    new_index = index.join(touched, "landing_id", "left_anti").unionByName(build.landing_years(added_staged))
+    staging.write_table("landing_years", new_index)
+    store.write_table("landing_years", staging.landing_years())
     return years + ([None] if null_year else [])
 
 

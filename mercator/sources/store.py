@@ -11,6 +11,9 @@ Layout under one root folder (any Hadoop-compatible path):
 ``quarantine/``       rejected landings with the reason
 ``ingest_audit/``     accepted / rejected file counts and record count
 ``profile/``          the dataset profile as a JSON document
+``landing_years/``    per landing, the years its fact rows fall in (small;
+                      lets a refresh find the years a replaced file touched
+                      without scanning the fact or the records)
 ====================  =====================================================
 
 Writes replace a table as a whole (``overwrite``) or, for refreshes, only the
@@ -36,6 +39,14 @@ FACT_WITH_LINEAGE = StructType(
        StructField("line_no", S.TRADE_LINES["line_no"].dataType, True)]
 )
 
+LANDING_YEARS = StructType(
+    [
+        StructField("landing_id", S.LANDED_FILES["landing_id"].dataType, True),
+        StructField("year", S.FACT["year"].dataType, True),
+        StructField("rows", S.INGEST_AUDIT["records"].dataType, True),
+    ]
+)
+
 # Columns the writer clusters rows by inside each year partition, so that
 # Parquet min/max statistics let filtered scans skip row groups.
 FACT_CLUSTERING = ["trade_type", "province", "hs_chapter"]
@@ -105,30 +116,31 @@ class TradeStore:
 
     # ------------------------------------------------------------ readers
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """Table ``table`` read with ``schema``; a table never written gives a typed empty table."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
         except AnalysisException:  # not written: a typed empty table
             return self.spark.createDataFrame([], schema)
 
     def fact(self, with_lineage: bool = False) -> DataFrame:
-        df = self._read("fact", FACT_WITH_LINEAGE)
+        df = self.read("fact", FACT_WITH_LINEAGE)
         return df if with_lineage else df.select(*S.FACT_COLUMNS)
 
     def chapter_summary(self) -> DataFrame:
-        return self._read("chapter_summary", S.CHAPTER_SUMMARY)
+        return self.read("chapter_summary", S.CHAPTER_SUMMARY)
 
     def heading_summary(self) -> DataFrame:
-        return self._read("heading_summary", S.HEADING_SUMMARY)
+        return self.read("heading_summary", S.HEADING_SUMMARY)
 
     def hs_lookup(self) -> DataFrame:
-        return self._read("hs_lookup", S.HS_LOOKUP)
+        return self.read("hs_lookup", S.HS_LOOKUP)
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", S.QUARANTINE)
+        return self.read("quarantine", S.QUARANTINE)
 
     def ingest_audit(self) -> DataFrame:
-        return self._read("ingest_audit", S.INGEST_AUDIT)
+        return self.read("ingest_audit", S.INGEST_AUDIT)
 
     def register_views(self, prefix: str = "") -> list:
         """Expose the stored tables to ``spark.sql`` as temporary views; returns their names."""
@@ -145,6 +157,9 @@ class TradeStore:
             names.append(prefix + name)
         return names
 
+    def landing_years(self) -> DataFrame:
+        return self.read("landing_years", LANDING_YEARS)
+
     def profile(self) -> DataFrame:
         """The stored profile; an absent profile gives no rows."""
         if not self.has("profile"):
