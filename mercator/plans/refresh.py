@@ -25,6 +25,7 @@ T1 are recomputed for the same years from the refreshed fact.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from typing import List, Optional, Tuple
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,10 @@ from mercator.sources.store import FACT_WITH_LINEAGE, TradeStore
 from mercator.sources.tables import TradeSources
 
 
+# Folder name Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def landed_by(landed_files: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return landed_files.where(F.col("landed_at") <= F.lit(cutoff))
 
@@ -73,6 +78,13 @@ def _affected_years(records: DataFrame) -> Tuple[List[int], bool]:
     return years, any(r["year"] is None for r in rows)
 
 
+def _partition_years(table: DataFrame) -> Tuple[List[int], bool]:
+    """Years present in a year-partitioned table, read from its file listing (no job)."""
+    values = {m.group(1) for f in table.inputFiles() for m in [re.search(r"/year=([^/]+)/", f)] if m}
+    years = sorted(int(v) for v in values if v != NULL_PARTITION)
+    return years, NULL_PARTITION in values
+
+
 def _in_years(years: List[int], include_null: bool):
     test = F.col("year").isin(years) if years else F.lit(False)
     return test | F.col("year").isNull() if include_null else test
@@ -149,7 +161,7 @@ def _swap_in(store: TradeStore, staging: TradeStore, table: str, years: List[int
     years plus the staged rows, via a second staging copy.
     """
     staged = _table(staging, table)
-    present, present_null = _affected_years(staged)
+    present, present_null = _partition_years(staged)
     if set(years) <= set(present) and (present_null or not null_year):
         _write(store, table, staged, dynamic=True)
         return
