@@ -11,8 +11,10 @@ turns a tree into the two tables the ingest reads:
 * ``trade_lines``: one row per record, every field as text, numbered by its
   position in the file.
 
-Files are read whole (``wholetext``), many small files packed per task; the
-record arrays are decoded with ``from_json`` and ``posexplode``. A missing
+Files are listed and read whole by the binary-file source, many small files
+packed per task; the record arrays are decoded with ``from_json`` and
+``posexplode``. Zero-byte files are skipped by Spark's file sources and so
+show up as missing slices. A missing
 root is skipped. Both flows land in one pair of tables (the flow comes from
 the path during ingest).
 """
@@ -52,19 +54,25 @@ RAW_RECORD = StructType([StructField(name, StringType(), True) for name, _ in RA
 
 
 def _read_files(spark: SparkSession, roots: Iterable[str]) -> DataFrame:
+    """Every ``*.json`` file under ``roots`` with its text, path, time and size.
+
+    The binary-file source lists the files and reads each whole. Spark's
+    file sources skip zero-byte files, so such a file never lands: the
+    coverage jobs report its slice as missing.
+    """
     frames = []
     for root in roots:
         try:
             frames.append(
-                spark.read.option("wholetext", True)
+                spark.read.format("binaryFile")
                 .option("recursiveFileLookup", True)
                 .option("pathGlobFilter", "*.json")
-                .text(root)
+                .load(root)
                 .select(
-                    "value",
-                    F.col("_metadata.file_path").alias("uri"),
-                    F.col("_metadata.file_modification_time").alias("modified"),
-                    F.col("_metadata.file_size").alias("size"),
+                    F.col("content").cast("string").alias("value"),
+                    F.col("path").alias("uri"),
+                    F.col("modificationTime").alias("modified"),
+                    F.col("length").alias("size"),
                 )
             )
         except AnalysisException:  # a missing root is skipped

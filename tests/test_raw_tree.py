@@ -41,10 +41,13 @@ def test_landing_tree_to_fact(spark, scratch):
     _write(root, "raw/2024/87/04_x.json", json.dumps([_record("9")]))
     _write(root, "raw/2024/87/05_35.json.part", json.dumps([_record("9")]))
     _write(root, "raw/2024/87/06_35.json", "[]")
+    # Spark's file sources skip zero-byte files; such a file counts as missing.
+    _write(root, "raw/2024/87/07_35.json", "")
 
     landed, lines = read_landing_tree(spark, root)
     paths = {r.file_path for r in landed.collect()}
-    assert "raw/2024/87/05_35.json.part" not in paths and len(paths) == 6
+    assert "raw/2024/87/05_35.json.part" not in paths and "raw/2024/87/07_35.json" not in paths
+    assert len(paths) == 6
 
     fact = ingest.ingest_trade_fact(landed, lines).collect()
     assert sorted(float(r.value) for r in fact) == [5.0, 8.0, 100.0, 250.5]
