@@ -21,6 +21,7 @@ listing is compared again and, if it changed, the fingerprint decides.
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 from functools import reduce
 
@@ -74,12 +75,21 @@ RECHECK_SECONDS = 600.0
 # (application id, source folder) -> (input file listing, store root, checked at)
 _OPENED: dict = {}
 
+# Serializes store lookups and builds, so that questions asked from several
+# threads of one application never build the same store twice at once.
+_LOCK = threading.Lock()
+
 
 def _listing(sources: TradeSources) -> tuple:
     return tuple(sorted(f for name in INPUT_SCHEMAS for f in getattr(sources, name).inputFiles()))
 
 
 def _store_for(spark: SparkSession, source_dir: str, sources: TradeSources) -> TradeStore:
+    with _LOCK:
+        return _locked_store_for(spark, source_dir, sources)
+
+
+def _locked_store_for(spark: SparkSession, source_dir: str, sources: TradeSources) -> TradeStore:
     key = (spark.sparkContext.applicationId, source_dir)
     known = _OPENED.get(key)
     now = time.monotonic()
