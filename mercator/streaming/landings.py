@@ -17,7 +17,10 @@ Supersession is resolved when reading: the current landing of a path is the
 latest landing seen, so a replacement makes the earlier landing's rows drop
 out of :func:`current_fact` and :func:`monthly_totals` without rewriting
 them. Lateness never drops anything: a landing for an old month simply adds
-rows to that month.
+rows to that month. For that reason there is no watermark (a watermark would
+discard landings that arrive months after their trade month), and the state
+lives in tables partitioned by batch rather than in a state store keyed by
+month.
 
 Exactly once: a micro-batch writes only partitions named by its own epoch,
 with dynamic partition overwrite, so if Spark replays an epoch after a failure
