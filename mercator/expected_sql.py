@@ -80,6 +80,7 @@ JOB_SQL = {
     "landing_quarantine": "landing_quarantine",
     "top_headings": "top_headings",
     "heading_hierarchy": "heading_hierarchy",
+    "unit_quantities": "unit_quantities",
 }
 
 

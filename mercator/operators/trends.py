@@ -82,3 +82,25 @@ def partner_growth(t1: DataFrame, national_label: str = NATIONAL_PROVINCE) -> Da
         "province", "destination", "year", "value", "previous_year", "previous_value",
         round_half_away(change).alias("change_pct"),
     )
+
+
+def unit_quantities(fact: DataFrame, units: DataFrame) -> DataFrame:
+    """Quantity, value and record totals per commodity code and unit, with the unit's names.
+
+    ``units`` is the unit dimension (one row per code), so the left join adds
+    names without changing the number of groups; quantities are only summed
+    within one unit, never across units.
+    """
+    groups = (
+        fact.where(F.col("hs_code").isNotNull())
+        .groupBy("hs_code", "uom")
+        .agg(
+            F.sum("quantity").alias("quantity"),
+            F.sum("value").cast(RESULT_MONEY).alias("value"),
+            F.count(F.lit(1)).alias("records"),
+        )
+    )
+    names = units.select(F.col("id").alias("_unit_id"), F.col("en").alias("unit_en"), F.col("fr").alias("unit_fr"))
+    return groups.join(names, F.col("uom") == F.col("_unit_id"), "left").select(
+        "hs_code", "uom", "unit_en", "unit_fr", "quantity", "value", "records"
+    )

@@ -495,3 +495,9 @@ def partner_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def partner_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year change of every named province and partner pair."""
     return trends.partner_growth(_data(spark, source_dir).t1)
+
+
+def unit_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity, value and record totals per commodity code and unit, with the unit's names."""
+    units = profile.unit_dimension(read_in_table_order(spark, source_dir, "unit_codes"))
+    return trends.unit_quantities(_data(spark, source_dir).fact, units)
