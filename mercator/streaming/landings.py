@@ -30,6 +30,8 @@ the checkpointed source offsets, a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -188,7 +190,7 @@ class LandingStreamSink:
             F.count(F.lit(1)).alias("record_count"),
         )
         self._write(partials.withColumn("epoch", epoch), "partials", ["epoch"])
-        self.publish_totals(spark)
+        self.publish_totals(spark, epoch_id)
 
     # ------------------------------------------------------------ results
 
@@ -216,9 +218,48 @@ class LandingStreamSink:
             )
         )
 
-    def publish_totals(self, spark: SparkSession) -> None:
-        """Rewrite the published monthly totals table from the partial sums."""
-        self.monthly_totals(spark).write.mode("overwrite").parquet(self.path("monthly_totals"))
+    def publish_totals(self, spark: SparkSession, epoch_id: Optional[int] = None) -> None:
+        """Update the published monthly totals (partitioned by month).
+
+        Only the months a batch touches are recomputed: months of its new
+        partial sums and months of the landings its landings replace. They
+        are rewritten with a dynamic partition overwrite; when a touched
+        month has no rows left, or nothing is published yet, the table is
+        rewritten whole.
+        """
+        totals = self.monthly_totals(spark)
+        if epoch_id is None or not self._published(spark):
+            self._write_totals(totals, dynamic=False)
+            return
+        landings = self.landings(spark)
+        partials = self._read(spark, "partials", PARTIAL_STATE)
+        this_epoch = F.col("epoch") == F.lit(int(epoch_id))
+        paths = landings.where(this_epoch).select(F.col("file_path").alias("_p"))
+        same_path = landings.join(paths, F.col("file_path") == F.col("_p"), "left_semi").select("landing_id")
+        touched = same_path.unionByName(partials.where(this_epoch).select("landing_id"))
+        months = {r["date"] for r in partials.join(touched, "landing_id", "left_semi").select("date").distinct().collect()}
+        if not months:
+            return
+        known = sorted(m for m in months if m is not None)
+        scope = F.col("date").isin(known) if known else F.lit(False)
+        if None in months:
+            scope = scope | F.col("date").isNull()
+        fresh = totals.where(scope)
+        present = {r["date"] for r in fresh.select("date").distinct().collect()}
+        self._write_totals(fresh if present == months else totals, dynamic=present == months)
+
+    def _published(self, spark: SparkSession) -> bool:
+        try:
+            spark.read.parquet(self.path("monthly_totals")).schema
+            return True
+        except AnalysisException:
+            return False
+
+    def _write_totals(self, totals: DataFrame, dynamic: bool) -> None:
+        writer = totals.write.mode("overwrite").partitionBy("date")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path("monthly_totals"))
 
     def published_totals(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "monthly_totals", MONTHLY_TOTALS)

@@ -51,3 +51,35 @@ def test_stream_matches_batch_and_restarts_cleanly(spark, small_dir, scratch):
     # A restart on the same checkpoint finds nothing new and changes nothing.
     start_landing_stream(spark, inbox, sink_root, checkpoint).awaitTermination()
     assert sink.current_fact(spark).count() == batch_fact.count()
+
+
+def test_replacement_file_moves_a_month_out_of_the_totals(spark, scratch):
+    """Made-up landings: a file is replaced by a version whose records fall in
+    another month, so the first month must leave the published totals."""
+    import datetime as dt
+
+    from mercator import schemas as S
+
+    def line(landing_id, date, value):
+        return (landing_id, 0, date, value, None, "Prov", "35", "AAA - Alpha", "AAA", None, "101",
+                "87032300", "87 - Vehicles", "8703 - Cars", "Small cars", "NMB", "Export")
+
+    work = os.path.join(scratch, "stream-replacement")
+    inbox = os.path.join(work, "in")
+    sink = LandingStreamSink(os.path.join(work, "sink"))
+    arrivals = [
+        ((1, "raw/2023/87/01_35.json", dt.datetime(2023, 2, 1, tzinfo=dt.timezone.utc), 10, None), line(1, "2023-01-01", "5")),
+        ((2, "raw/2023/87/01_35.json", dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc), 10, None), line(2, "2023-02-01", "7")),
+    ]
+    for landing, record in arrivals:
+        spark.createDataFrame([landing], S.LANDED_FILES).coalesce(1).write.mode("append").parquet(
+            os.path.join(inbox, "landed_files.parquet")
+        )
+        spark.createDataFrame([record], S.TRADE_LINES).coalesce(1).write.mode("append").parquet(
+            os.path.join(inbox, "trade_lines.parquet")
+        )
+        start_landing_stream(spark, inbox, sink.root, os.path.join(work, "checkpoint")).awaitTermination()
+
+    totals = [(r.date, r.trade_type, float(r.value), r.record_count) for r in sink.published_totals(spark).collect()]
+    assert totals == [(dt.date(2023, 2, 1), "Export", 7.0, 1)]
+    assert [float(r.value) for r in sink.current_fact(spark).collect()] == [7.0]
