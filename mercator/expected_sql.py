@@ -81,6 +81,7 @@ JOB_SQL = {
     "top_headings": "top_headings",
     "heading_hierarchy": "heading_hierarchy",
     "unit_quantities": "unit_quantities",
+    "heading_tree_by_chapter": "heading_tree_by_chapter",
 }
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mercator.constants import NATIONAL_PROVINCE, TOP_DESTINATIONS_N, TOP_HEADINGS_N
 from mercator.functions.numeric import pct_of, round_half_away
 from mercator.operators.filters import provincial_rows
-from mercator.operators.labels import with_partner_display
+from mercator.operators.labels import with_category, with_partner_display
 from mercator.operators.ranking import rank_within, top_n
 from mercator.schemas import RESULT_MONEY
 
@@ -104,3 +104,24 @@ def unit_quantities(fact: DataFrame, units: DataFrame) -> DataFrame:
     return groups.join(names, F.col("uom") == F.col("_unit_id"), "left").select(
         "hs_code", "uom", "unit_en", "unit_fr", "quantity", "value", "records"
     )
+
+
+def heading_tree_by_chapter(top_headings: DataFrame, category_ranges: DataFrame) -> DataFrame:
+    """Chapter -> heading subtotals for every chapter at once.
+
+    ``top_headings`` is the result of :func:`top_headings_by_chapter`. Rows:
+    level 'heading' (one per listed heading) and level 'chapter' (the sum of
+    its listed headings); each carries the chapter's category, and ``pct`` is
+    the share of the chapter's listed value (unrounded; null when that is
+    zero or null).
+    """
+    headings = top_headings.select("hs_chapter", F.col("code").alias("hs_heading"), "value")
+    chapters = headings.groupBy("hs_chapter").agg(F.sum("value").cast(RESULT_MONEY).alias("value")).select(
+        "hs_chapter", F.lit(None).cast("string").alias("hs_heading"), "value"
+    )
+    tree = headings.withColumn("level", F.lit("heading")).unionByName(chapters.withColumn("level", F.lit("chapter")))
+    chapter_value = F.max(F.when(F.col("level") == "chapter", F.col("value"))).over(Window.partitionBy("hs_chapter"))
+    share = F.try_divide(F.col("value").cast("double") * F.lit(100.0), chapter_value.cast("double"))
+    return with_category(tree.withColumn("pct", share), category_ranges).select(
+        "level", "category", "hs_chapter", "hs_heading", "value", "pct"
+    )

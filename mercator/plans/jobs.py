@@ -486,6 +486,13 @@ def top_headings_by_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.top_headings_by_chapter(_data(spark, source_dir).measures(DEFAULT_FILTER, with_heading=True))
 
 
+def heading_tree_by_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chapter -> heading subtotals of the twenty largest headings, for every chapter."""
+    data = _data(spark, source_dir)
+    top = trends.top_headings_by_chapter(data.measures(DEFAULT_FILTER, with_heading=True))
+    return trends.heading_tree_by_chapter(top, data.sources.category_ranges)
+
+
 def partner_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly value of each of the ten largest partners."""
     data = _data(spark, source_dir)
