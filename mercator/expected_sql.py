@@ -82,6 +82,8 @@ JOB_SQL = {
     "heading_hierarchy": "heading_hierarchy",
     "unit_quantities": "unit_quantities",
     "heading_tree_by_chapter": "heading_tree_by_chapter",
+    "trade_balance": "trade_balance",
+    "us_state_breakdown": "us_state_breakdown",
 }
 
 

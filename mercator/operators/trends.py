@@ -125,3 +125,35 @@ def heading_tree_by_chapter(top_headings: DataFrame, category_ranges: DataFrame)
     return with_category(tree.withColumn("pct", share), category_ranges).select(
         "level", "category", "hs_chapter", "hs_heading", "value", "pct"
     )
+
+
+def trade_balance(t1: DataFrame) -> DataFrame:
+    """Exports, imports and their difference per month, province and partner.
+
+    One aggregation with conditional sums over both flows; a side with no
+    value is null and counts as zero in the balance.
+    """
+    is_export = F.col("trade_type") == F.lit("Export")
+    is_import = F.col("trade_type") == F.lit("Import")
+    sides = t1.groupBy("date", "province", "destination").agg(
+        F.sum(F.when(is_export, F.col("value"))).cast(RESULT_MONEY).alias("export_value"),
+        F.sum(F.when(is_import, F.col("value"))).cast(RESULT_MONEY).alias("import_value"),
+    )
+    balance = F.coalesce(F.col("export_value"), F.lit(0)) - F.coalesce(F.col("import_value"), F.lit(0))
+    return sides.select(
+        "date", "province", "destination", "export_value", "import_value", balance.cast(RESULT_MONEY).alias("balance")
+    )
+
+
+def us_state_breakdown(fact: DataFrame, us_prefix: str = "USA - ") -> DataFrame:
+    """Value of United States rows per flow and destination state, with the state's share of the flow."""
+    groups = (
+        fact.where(F.col("destination").startswith(us_prefix))
+        .groupBy("trade_type", "destination_state")
+        .agg(F.sum("value").cast(RESULT_MONEY).alias("value"), F.count(F.lit(1)).alias("records"))
+    )
+    flow_total = F.sum("value").over(Window.partitionBy("trade_type"))
+    return groups.select(
+        "trade_type", "destination_state", "value", "records",
+        round_half_away(pct_of(F.col("value"), flow_total)).alias("pct_of_flow"),
+    )

@@ -508,3 +508,13 @@ def unit_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantity, value and record totals per commodity code and unit, with the unit's names."""
     units = profile.unit_dimension(read_in_table_order(spark, source_dir, "unit_codes"))
     return trends.unit_quantities(_data(spark, source_dir).fact, units)
+
+
+def trade_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exports, imports and the balance per month, province and partner."""
+    return trends.trade_balance(_data(spark, source_dir).t1)
+
+
+def us_state_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of United States rows per flow and destination state, with the share of the flow."""
+    return trends.us_state_breakdown(_data(spark, source_dir).fact)
