@@ -72,6 +72,8 @@ PARTIAL_STATE = S.nullable_struct(
     ("epoch", S.LongType()),
 )
 
+QUARANTINE_STATE = S.StructType(S.QUARANTINE.fields + [S.StructField("epoch", S.LongType(), True)])
+
 MONTHLY_TOTALS = S.nullable_struct(
     ("date", S.DateType()),
     ("trade_type", S.StringType()),
@@ -261,6 +263,46 @@ class LandingStreamSink:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path("monthly_totals"))
 
+    def compact(self, spark: SparkSession) -> None:
+        """Fold every micro-batch partition into one, dropping rows no longer current.
+
+        Run it while the stream is stopped. Landing rows are all kept (later
+        batches need them to decide what is current); records, partial sums
+        and quarantine entries of superseded landings are dropped. Each table
+        is staged first (all from the state before compaction), then replaces
+        the sink table; the published totals are unchanged by construction.
+        """
+        current = self.current_accepted(spark)
+        rejected = self.quarantine(spark).select("landing_id")
+        compacted = -1
+        tables = {
+            "landings": (self.landings(spark), LANDING_STATE, ["epoch"]),
+            "records": (
+                self._read(spark, "records", RECORD_STATE).join(current, "landing_id", "left_semi"),
+                RECORD_STATE,
+                ["year", "epoch"],
+            ),
+            "partials": (
+                self._read(spark, "partials", PARTIAL_STATE).join(current, "landing_id", "left_semi"),
+                PARTIAL_STATE,
+                ["epoch"],
+            ),
+            "quarantine": (
+                self._read(spark, "quarantine", QUARANTINE_STATE).join(rejected, "landing_id", "left_semi"),
+                QUARANTINE_STATE,
+                ["epoch"],
+            ),
+        }
+        # Stage every table before replacing any: all of them are computed
+        # from the state as it was before compaction.
+        for table, (rows, schema, partitions) in tables.items():
+            rows.withColumn("epoch", F.lit(compacted).cast("bigint")).write.mode("overwrite").partitionBy(
+                *partitions
+            ).parquet(f"{self.root}/_compact/{table}")
+        for table, (rows, schema, partitions) in tables.items():
+            staged = spark.read.schema(schema).parquet(f"{self.root}/_compact/{table}").select(*schema.fieldNames())
+            staged.write.mode("overwrite").partitionBy(*partitions).parquet(self.path(table))
+
     def published_totals(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "monthly_totals", MONTHLY_TOTALS)
 

@@ -83,3 +83,25 @@ def test_replacement_file_moves_a_month_out_of_the_totals(spark, scratch):
     totals = [(r.date, r.trade_type, float(r.value), r.record_count) for r in sink.published_totals(spark).collect()]
     assert totals == [(dt.date(2023, 2, 1), "Export", 7.0, 1)]
     assert [float(r.value) for r in sink.current_fact(spark).collect()] == [7.0]
+
+
+def test_compaction_keeps_results_and_later_batches_still_apply(spark, small_dir, scratch):
+    sources = TradeSources.load(spark, small_dir)
+    work = os.path.join(scratch, "stream-compaction")
+    inbox = os.path.join(work, "in")
+    sink = LandingStreamSink(os.path.join(work, "sink"))
+    checkpoint = os.path.join(work, "checkpoint")
+    chunks = _arrivals(spark, sources, parts=2)
+    for i, chunk in enumerate(chunks):
+        chunk = chunk.persist()
+        chunk.coalesce(1).write.mode("append").parquet(os.path.join(inbox, "landed_files.parquet"))
+        records = sources.trade_lines.join(chunk.select("landing_id"), "landing_id", "left_semi")
+        records.coalesce(1).write.mode("append").parquet(os.path.join(inbox, "trade_lines.parquet"))
+        start_landing_stream(spark, inbox, sink.root, checkpoint).awaitTermination()
+        chunk.unpersist()
+        if i == 0:
+            before = sink.current_fact(spark).collect()
+            sink.compact(spark)
+            assert_same_rows(sink.current_fact(spark).collect(), before)
+    batch_fact = ingest.ingest_trade_fact(sources.landed_files, sources.trade_lines)
+    assert_same_rows(sink.current_fact(spark).collect(), batch_fact.collect())
