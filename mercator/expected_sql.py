@@ -84,6 +84,8 @@ JOB_SQL = {
     "heading_tree_by_chapter": "heading_tree_by_chapter",
     "trade_balance": "trade_balance",
     "us_state_breakdown": "us_state_breakdown",
+    "partner_seasonality": "partner_seasonality",
+    "chapter_mix_shift": "chapter_mix_shift",
 }
 
 

@@ -157,3 +157,53 @@ def us_state_breakdown(fact: DataFrame, us_prefix: str = "USA - ") -> DataFrame:
         "trade_type", "destination_state", "value", "records",
         round_half_away(pct_of(F.col("value"), flow_total)).alias("pct_of_flow"),
     )
+
+
+def partner_seasonality(t1: DataFrame) -> DataFrame:
+    """Each partner's average share of its yearly value by calendar month.
+
+    Per partner and year, each month's share of the year's value; then the
+    mean of those shares per partner and calendar month over the years with
+    a non-zero yearly value (unrounded shares, mean rounded to 2 decimals).
+    Windows are partitioned by partner and year (at most twelve rows each).
+    """
+    monthly = (
+        t1.where(F.col("date").isNotNull())
+        .groupBy("destination", F.col("year").cast("int").alias("year"), F.month("date").alias("month"))
+        .agg(F.sum("value").alias("value"))
+    )
+    year_value = F.sum("value").over(Window.partitionBy("destination", "year"))
+    shares = monthly.withColumn("_share", pct_of(F.col("value"), year_value)).where(F.col("_share").isNotNull())
+    return shares.groupBy("destination", "month").agg(
+        round_half_away(F.avg("_share")).alias("avg_share_pct"),
+        F.count(F.lit(1)).alias("years"),
+    )
+
+
+def chapter_mix_shift(t1: DataFrame, period_a=("2023-01-01", "2023-12-31"), period_b=("2024-01-01", "2024-12-31"),
+                      national_label: str = NATIONAL_PROVINCE) -> DataFrame:
+    """Change of each chapter's share of a province's value between two periods.
+
+    Both periods come from one aggregation with conditional sums; province
+    totals per period are windows partitioned by province. Shares are in
+    percent (rounded to 2 decimals); the change is in percentage points.
+    """
+    def within(period):
+        return (F.col("date") >= F.lit(period[0]).cast("date")) & (F.col("date") <= F.lit(period[1]).cast("date"))
+
+    rows = provincial_rows(t1, national_label).where(F.col("hs_chapter").isNotNull())
+    sums = rows.groupBy("province", "hs_chapter").agg(
+        F.sum(F.when(within(period_a), F.col("value"))).alias("value_a"),
+        F.sum(F.when(within(period_b), F.col("value"))).alias("value_b"),
+    ).where(F.col("value_a").isNotNull() | F.col("value_b").isNotNull())
+    by_province = Window.partitionBy("province")
+    share_a = pct_of(F.coalesce(F.col("value_a"), F.lit(0)), F.sum("value_a").over(by_province))
+    share_b = pct_of(F.coalesce(F.col("value_b"), F.lit(0)), F.sum("value_b").over(by_province))
+    return sums.select(
+        "province", "hs_chapter",
+        F.col("value_a").cast(RESULT_MONEY).alias("value_a"),
+        F.col("value_b").cast(RESULT_MONEY).alias("value_b"),
+        round_half_away(share_a).alias("share_a_pct"),
+        round_half_away(share_b).alias("share_b_pct"),
+        round_half_away(share_b - share_a).alias("change_pp"),
+    )

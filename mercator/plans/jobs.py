@@ -518,3 +518,13 @@ def trade_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 def us_state_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value of United States rows per flow and destination state, with the share of the flow."""
     return trends.us_state_breakdown(_data(spark, source_dir).fact)
+
+
+def partner_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each partner's average share of its yearly value by calendar month."""
+    return trends.partner_seasonality(_data(spark, source_dir).t1)
+
+
+def chapter_mix_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each chapter's share of a province's value from 2023 to 2024."""
+    return trends.chapter_mix_shift(_data(spark, source_dir).t1)
