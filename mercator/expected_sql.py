@@ -86,6 +86,7 @@ JOB_SQL = {
     "us_state_breakdown": "us_state_breakdown",
     "partner_seasonality": "partner_seasonality",
     "chapter_mix_shift": "chapter_mix_shift",
+    "late_landing_report": "late_landing_report",
 }
 
 

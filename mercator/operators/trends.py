@@ -23,6 +23,7 @@ from mercator.operators.filters import provincial_rows
 from mercator.operators.labels import with_category, with_partner_display
 from mercator.operators.ranking import rank_within, top_n
 from mercator.schemas import RESULT_MONEY
+from mercator.sources.sizing import broadcast_if_small
 
 
 def top_headings_by_chapter(measures: DataFrame, n: int = TOP_HEADINGS_N) -> DataFrame:
@@ -207,3 +208,31 @@ def chapter_mix_shift(t1: DataFrame, period_a=("2023-01-01", "2023-12-31"), peri
         round_half_away(share_b).alias("share_b_pct"),
         round_half_away(share_b - share_a).alias("change_pp"),
     )
+
+
+# Landings made more than this many months after their trade month are late.
+LATE_AFTER_MONTHS = 3
+
+
+def late_landing_report(fact_with_lineage: DataFrame, landed_files: DataFrame,
+                        late_after_months: int = LATE_AFTER_MONTHS) -> DataFrame:
+    """Per trade month and flow: how much of the value arrived late, and the longest delay.
+
+    A record's delay is the number of calendar months from its trade month
+    to the month its landing was made. The landing times come from the
+    landing log (one row per file), broadcast after a size check.
+    """
+    landings = broadcast_if_small(landed_files.select("landing_id", "landed_at"))
+    rows = fact_with_lineage.where(F.col("date").isNotNull()).join(landings, "landing_id", "inner")
+    delay = (F.year("landed_at") * 12 + F.month("landed_at")) - (F.year("date") * 12 + F.month("date"))
+    late = delay > F.lit(late_after_months)
+    grouped = rows.groupBy(F.trunc("date", "month").cast("date").alias("date"), "trade_type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("value").cast(RESULT_MONEY).alias("value"),
+        F.count_if(late).alias("late_records"),
+        F.sum(F.when(late, F.col("value"))).cast(RESULT_MONEY).alias("late_value"),
+        F.max(delay).cast("int").alias("max_delay_months"),
+    )
+    return grouped.withColumn(
+        "late_share_pct", round_half_away(pct_of(F.coalesce(F.col("late_value"), F.lit(0)), F.col("value")))
+    )

@@ -528,3 +528,10 @@ def partner_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
 def chapter_mix_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of each chapter's share of a province's value from 2023 to 2024."""
     return trends.chapter_mix_shift(_data(spark, source_dir).t1)
+
+
+def late_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trade month and flow: value landed more than three months late, and the longest delay."""
+    sources = TradeSources.load(spark, source_dir)
+    fact = _built(spark, source_dir).fact(with_lineage=True)
+    return trends.late_landing_report(fact, sources.landed_files)
