@@ -1,15 +1,22 @@
-"""Drill-down and trend tables computed for every group in one job.
+"""Drill-down, trend and revision tables computed for every group in one job.
 
-* :func:`top_headings_by_chapter`: the largest headings of every chapter
-  with their share of the chapter, so a drill-down needs no chapter filter;
-* :func:`partner_trend`: the monthly series of each of the top partners of a
-  filter, for a multi-line trend chart;
+* :func:`top_headings_by_chapter` and :func:`heading_tree_by_chapter`: the
+  largest headings of every chapter with their share of the chapter, so a
+  drill-down needs no chapter filter;
+* :func:`partner_trend`: the monthly series of each of the top partners;
 * :func:`partner_growth`: year-over-year change of every province-partner
-  pair (``lag`` over the years of the pair).
-
-Windows are partitioned by chapter or by (province, partner), so no window
-partition holds more rows than there are headings in a chapter or years in
-the data.
+  pair (``lag`` over the years of the pair);
+* :func:`partner_seasonality`: each partner's average monthly share of its year;
+* :func:`chapter_mix_shift`: change of chapter shares within each province
+  between two periods;
+* :func:`trade_balance`: exports against imports per month, province, partner;
+* :func:`us_state_breakdown`: United States value by destination state;
+* :func:`unit_quantities`: quantities per commodity and unit, with unit names;
+* :func:`late_landing_report`: how much of each month's value landed late.
+
+Windows are partitioned by chapter, by (province, partner), by (partner,
+year) or by province, so no window partition holds more rows than there are
+headings in a chapter, years, months or chapters.
 """
 
 from __future__ import annotations
