@@ -87,6 +87,7 @@ JOB_SQL = {
     "partner_seasonality": "partner_seasonality",
     "chapter_mix_shift": "chapter_mix_shift",
     "late_landing_report": "late_landing_report",
+    "partner_rank_changes": "partner_rank_changes",
 }
 
 

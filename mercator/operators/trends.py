@@ -12,7 +12,8 @@
 * :func:`trade_balance`: exports against imports per month, province, partner;
 * :func:`us_state_breakdown`: United States value by destination state;
 * :func:`unit_quantities`: quantities per commodity and unit, with unit names;
-* :func:`late_landing_report`: how much of each month's value landed late.
+* :func:`late_landing_report`: how much of each month's value landed late;
+* :func:`partner_rank_changes`: each partner's yearly rank and its change.
 
 Windows are partitioned by chapter, by (province, partner), by (partner,
 year) or by province, so no window partition holds more rows than there are
@@ -243,3 +244,26 @@ def late_landing_report(fact_with_lineage: DataFrame, landed_files: DataFrame,
     return grouped.withColumn(
         "late_share_pct", round_half_away(pct_of(F.coalesce(F.col("late_value"), F.lit(0)), F.col("value")))
     )
+
+
+def partner_rank_changes(t1: DataFrame) -> DataFrame:
+    """Each partner's rank by value per flow and year, and its change from the partner's previous year.
+
+    Ranks are taken within (flow, year) (value descending, nulls last, then
+    label); the previous rank is that of the partner's previous year with
+    rows; ``rank_change`` is previous rank minus rank (positive: moved up).
+    """
+    yearly = (
+        t1.where(F.col("year").isNotNull() & F.col("trade_type").isNotNull())
+        .groupBy("trade_type", F.col("year").cast("int").alias("year"), "destination")
+        .agg(F.sum("value").cast(RESULT_MONEY).alias("value"))
+    )
+    ranked = yearly.withColumn("rank", rank_within(["trade_type", "year"], ["destination"]).cast("int"))
+    history = Window.partitionBy("trade_type", "destination").orderBy("year")
+    with_previous = ranked.withColumn("previous_year", F.lag("year").over(history)).withColumn(
+        "previous_rank", F.lag("rank").over(history)
+    )
+    return with_previous.select(
+        "trade_type", "year", "destination", "value", "rank", "previous_year", "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).alias("rank_change"),
+    )

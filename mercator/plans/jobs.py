@@ -535,3 +535,8 @@ def late_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = TradeSources.load(spark, source_dir)
     fact = _built(spark, source_dir).fact(with_lineage=True)
     return trends.late_landing_report(fact, sources.landed_files)
+
+
+def partner_rank_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each partner's rank per flow and year and the change from its previous year."""
+    return trends.partner_rank_changes(_data(spark, source_dir).t1)
