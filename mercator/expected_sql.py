@@ -88,6 +88,7 @@ JOB_SQL = {
     "chapter_mix_shift": "chapter_mix_shift",
     "late_landing_report": "late_landing_report",
     "partner_rank_changes": "partner_rank_changes",
+    "concentration_trend_by_province": "concentration_trend_by_province",
 }
 
 

@@ -187,3 +187,10 @@ def concentration_by_province(t1: DataFrame, n: int = CONCENTRATION_N) -> DataFr
     """Market ratios and risk for every (province, flow), the national label included."""
     out = concentration_by(t1, ["province", "trade_type"], dimensions=("market",), n=n)
     return out.select("province", "trade_type", "top1_pct", "top3_pct", "top5_pct", "risk_level")
+
+
+def concentration_trend_by_province(t1: DataFrame, n: int = CONCENTRATION_N) -> DataFrame:
+    """Market ratios and risk for every (province, flow, month), the national label included."""
+    rows = t1.where(F.col("date").isNotNull())
+    out = concentration_by(rows, ["province", "trade_type", "date"], dimensions=("market",), n=n)
+    return out.select("province", "trade_type", "date", "top1_pct", "top3_pct", "top5_pct", "risk_level")

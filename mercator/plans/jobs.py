@@ -540,3 +540,8 @@ def late_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def partner_rank_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each partner's rank per flow and year and the change from its previous year."""
     return trends.partner_rank_changes(_data(spark, source_dir).t1)
+
+
+def concentration_trend_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market concentration ratios and risk for every province, flow and month."""
+    return concentration.concentration_trend_by_province(_data(spark, source_dir).t1)
