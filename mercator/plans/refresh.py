@@ -19,7 +19,8 @@ added rows are first taken out and then put back, running the refresh twice,
 or again after a stop at any point, leaves the same state. The rebuilt
 partitions are staged under the store and then swapped in with a dynamic
 partition overwrite (a table cannot be overwritten while being read); T2 and
-T1 are recomputed for the same years from the refreshed fact.
+T1 are recomputed for the same years from the refreshed fact, and the
+quarantine, ingest audit and profile are rewritten for the new state.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercator.operators import ingest, summaries
+from mercator.operators.profile import dataset_profile
 from mercator.plans import build
 from mercator.schemas import FACT_COLUMNS, LINEAGE_COLUMNS
 from mercator.sources import landings as L
@@ -131,6 +133,12 @@ def refresh_after(sources: TradeSources, store: TradeStore, cutoff: dt.datetime,
     staging.write_summary("chapter_summary", t1)
     _swap_in(store, staging, "chapter_summary", years, null_year)
 
+    # Side outputs follow the new state: quarantine and audit from the whole
+    # landing log, the profile from the refreshed fact.
+    store.write_table("quarantine", L.quarantine(L.current_landings(sources.landed_files)))
+    store.write_table("ingest_audit", ingest.ingest_audit(sources.landed_files, store.fact()))
+    store.write_profile(dataset_profile(store.fact()))
+
     # The index is replaced last: until then a rerun still finds the removed
     # landings in it and rewrites every year they touched.
     new_index = index.join(touched, "landing_id", "left_anti").unionByName(build.landing_years(added_staged))

@@ -20,6 +20,9 @@ CUTOFFS = [
 def _assert_store_equals_rebuild(spark, sources, store):
     fact = ingest.ingest_trade_fact(sources.landed_files, sources.trade_lines)
     assert_same_rows(store.fact().collect(), fact.collect())
+    if store.has("ingest_audit"):
+        assert_same_rows(store.ingest_audit().collect(), ingest.ingest_audit(sources.landed_files, fact).collect())
+        assert store.profile().first().total_records == fact.count()
     t2 = summaries.heading_summary(fact, sources.chapter_summaries, sources.category_ranges)
     t1 = summaries.chapter_summary(fact, sources.chapter_summaries, sources.category_ranges)
     assert_same_rows(store.heading_summary().collect(), t2.collect())
