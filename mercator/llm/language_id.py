@@ -24,7 +24,7 @@ GRAM_SIZES = (5, 4, 3, 2, 1)
 #: At most about so many labelled documents are learned from, chosen by a hash of their text.
 MAX_TRAINING_DOCS = 5_000
 #: The most frequent words and n-grams of each length that the model keeps for each language.
-MAX_ENTRIES = 30_000
+MAX_ENTRIES = 10_000
 #: Weight of each step from whole words down to shorter n-grams.
 BACKOFF = 0.5
 
@@ -142,7 +142,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     kept = totals.withColumn("place", F.row_number().over(most_frequent)).where(F.col("place") <= MAX_ENTRIES)
     counts: dict[int, dict[str, dict[str, int]]] = {}
     languages = set()
-    for lang, size, entry, n in kept.select("lang", "size", "entry", "n").toLocalIterator():
+    for lang, size, entry, n in zip(*kept.select("lang", "size", "entry", "n").toArrow().to_pydict().values()):
         languages.add(lang)
         counts.setdefault(size, {}).setdefault(entry, {})[lang] = n
     return LanguageModel(counts, sorted(languages))
