@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercator.llm.frames import column, with_outputs
+from mercator.llm.frames import column, text_function, with_outputs
 
 #: How texts are split into pre-tokens: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -174,7 +174,7 @@ class Tokenizer:
             for texts in batches:
                 yield pd.Series([shared.value.encode(t) if t else b"" for t in texts], dtype=object)
 
-        return F.pandas_udf(encode_batches, "binary")(text)
+        return text_function(encode_batches, "binary")(text)
 
     def decode(self, ids: Column) -> Column:
         """UTF-8 bytes of ids made by :meth:`encode`; null ids count as none."""
@@ -184,7 +184,7 @@ class Tokenizer:
             for rows in batches:
                 yield pd.Series([shared.value.decode(ids) if ids else b"" for ids in rows], dtype=object)
 
-        return F.pandas_udf(decode_batches, "binary")(ids)
+        return text_function(decode_batches, "binary")(ids)
 
 
 def encode_documents(docs: DataFrame, path: str | None = None, text_col: str = "text") -> DataFrame:

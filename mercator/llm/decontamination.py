@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercator.llm.frames import column, cut_lineage, read_table, with_fields, with_outputs
+from mercator.llm.frames import column, cut_lineage, read_table, text_function, with_fields, with_outputs
 
 WINDOW = 10
 #: Benchmark text searched in one pass over the documents; a larger benchmark takes several passes.
@@ -157,7 +157,7 @@ def find_matches(
         suffixes = spark.sparkContext.broadcast(BenchmarkSuffixes(items, window))
         if i:
             result = cut_lineage(result)
-        searched = F.pandas_udf(_search(suffixes), f"block_words long, block_matches {MATCHES}")(column(text_col))
+        searched = text_function(_search(suffixes), f"block_words long, block_matches {MATCHES}")(column(text_col))
         result = with_fields(result, searched, ["block_words", "block_matches"])
         merged = F.concat("matches", "block_matches")
         result = with_outputs(result, {"matches": merged, "n_words": F.col("block_words")}).drop(

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercator.llm.frames import column, read_table, with_fields
+from mercator.llm.frames import column, read_table, text_function, with_fields
 
 UNDETERMINED = "und"
 #: Lengths of the character n-grams, longest first.
@@ -44,16 +44,16 @@ class LanguageModel:
     """Log frequencies per language of words (size 0) and of n-grams (by size)."""
 
     #: Scores of words remembered between texts; the memory is emptied when full.
-    REMEMBERED = 200_000
+    REMEMBERED = 400_000
 
     def __init__(self, counts: dict[int, dict[str, dict[str, int]]], languages: list[str]):
         """``counts``: by size, then entry, the count in each language."""
         self.languages = languages
-        self.tables: dict[int, dict[str, np.ndarray]] = {}
+        self.tables: dict[int, dict[str, tuple[float, ...]]] = {}
         for size, entries in counts.items():
             table = np.array([[c.get(lang, 0) for lang in languages] for c in entries.values()], float)
             smoothed = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
-            self.tables[size] = dict(zip(entries, smoothed))
+            self.tables[size] = dict(zip(entries, map(tuple, smoothed.tolist())))
         self._forget()
 
     def __getstate__(self) -> tuple:
@@ -67,7 +67,7 @@ class LanguageModel:
         self._row_of: dict[str, int] = {}
         self._rows = np.zeros((self.REMEMBERED, len(self.languages)))
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> Sequence[float]:
         """Evidence of one word for each language."""
         known = self.tables.get(0, {}).get(word)
         if known is not None:
@@ -78,8 +78,8 @@ class LanguageModel:
             table = self.tables.get(size, {})
             found = [table[g] for g in _grams(word, size) if g in table]
             if found:
-                return weight * np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return [weight * sum(scores) / len(found) for scores in zip(*found)]
+        return [0.0] * len(self.languages)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 without letters or without a trained language."""
@@ -99,9 +99,9 @@ class LanguageModel:
         if len(row_of) + len(new) > self.REMEMBERED:
             self._forget()
             row_of, new = self._row_of, set(words)
-        for word in new:
-            self._rows[len(row_of)] = self.word_score(word)
-            row_of[word] = len(row_of)
+        if new:
+            self._rows[len(row_of) : len(row_of) + len(new)] = [self.word_score(word) for word in new]
+            row_of.update(zip(new, range(len(row_of), len(row_of) + len(new))))
         return self._rows[np.fromiter(map(row_of.__getitem__, words), np.int64, len(words))].sum(axis=0)
 
 
@@ -156,7 +156,7 @@ def prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Colum
         for texts in batches:
             yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+    return text_function(predict, "lang_pred string, score double")(text)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

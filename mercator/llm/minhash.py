@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercator.llm.frames import column, cut_lineage
+from mercator.llm.frames import column, cut_lineage, text_function
 from mercator.llm.hashing import run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -55,7 +55,7 @@ def fingerprint(text: Column) -> Column:
     def signatures(texts: pd.Series) -> pd.Series:
         return pd.Series([signature(t) for t in texts], dtype=object)
 
-    return F.pandas_udf(signatures, "binary")(text)
+    return text_function(signatures, "binary")(text)
 
 
 def similar_documents(
@@ -83,7 +83,7 @@ def similar_documents(
         chosen.select(
             F.col("doc_id").alias("id"),
             fingerprint(F.col("text")).alias("signature"),
-            F.pandas_udf(hashed, "array<long>")("text").alias("shingles"),
+            text_function(hashed, "array<long>")("text").alias("shingles"),
         ).where(F.size("shingles") > 0)
     )
     width = 2 * BAND_ROWS

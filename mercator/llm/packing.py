@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercator.llm.bpe import RANK_FILE, SPLIT_PATTERN, read_ranks
-from mercator.llm.frames import column, read_table
+from mercator.llm.frames import column, read_table, small_batches, text_function
 
 ROW_TOKENS = 2048
 #: Tokens packed together, unless a single document is longer.
@@ -131,6 +131,7 @@ def pack(
                     done, block, size = done + len(frame), [], 0
         yield packed()
 
+    small_batches(docs.sparkSession)
     rows = docs.select(column(id_col).cast("long").alias("id"), column(ids_col).alias("ids"))
     return rows.where(F.octet_length("ids") > 0).mapInPandas(pack_partition, PACKED)
 
@@ -146,4 +147,4 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
             yield pd.Series([np.array([*encoding.encode_ordinary(t or ""), end], "<u4").tobytes() for t in texts], dtype=object)
 
     docs = read_table(spark, folder, "documents")
-    return pack(docs.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("token_ids")), padding=len(ranks.value))
+    return pack(docs.select("doc_id", text_function(encode, "binary")("text").alias("token_ids")), padding=len(ranks.value))

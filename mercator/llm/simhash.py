@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercator.llm.components import connected_components
-from mercator.llm.frames import column, cut_lineage, read_table, with_outputs
+from mercator.llm.frames import column, cut_lineage, read_table, text_function, with_outputs
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -56,7 +56,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype=np.int64)
 
-    return F.pandas_udf(fingerprints, "long")(text)
+    return text_function(fingerprints, "long")(text)
 
 
 class BkTree:

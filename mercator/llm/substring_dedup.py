@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercator.llm.frames import column, read_table, with_fields
+from mercator.llm.frames import column, read_table, small_batches, text_function, with_fields
 from mercator.llm.hashing import run_hashes, word_hashes
 
 WINDOW = 13
@@ -225,6 +225,7 @@ def remove_repeated_passages(
     Existing columns of the three names are replaced; an empty table stays empty.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text")).dropna()
     sketches = texts.mapInPandas(_sketch_blocks(window), "part int, cells binary")
     merged = sketches.repartition("part").sortWithinPartitions("part")
@@ -239,10 +240,9 @@ def remove_repeated_passages(
     packed = docs.select(
         F.struct(*[column(c) for c in docs.columns]).alias("row"),
         column(id_col).cast("long").alias("id"),
-        column(text_col).alias("text"),
     )
-    joined = packed.join(places, "id", "left")
-    cleaned = F.pandas_udf(_remove(window), "clean_text string, n_words long, n_removed long")("text", "starts")
+    joined = packed.join(places, "id", "left").withColumn("text", F.col("row").getField(text_col))
+    cleaned = text_function(_remove(window), "clean_text string, n_words long, n_removed long")("text", "starts")
     fields = ["clean_text", "n_words", "n_removed"]
     cleaned = with_fields(joined.select("row", "text", "starts"), cleaned, fields)
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in fields]
