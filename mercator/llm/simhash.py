@@ -154,6 +154,7 @@ def similar_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
             yield links(rest, np.zeros(min(1, len(rest)), int))
 
     def links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        rows = rows.assign(fingerprint=rows["fingerprint"].astype(np.uint64))  # bits are counted on unsigned numbers
         columns = [rows[c].tolist() for c in ("fingerprint", "node", "in_tree", "searching")]
         found = []
         for lo, hi in zip(starts, [*starts[1:], len(rows)]):
