@@ -3,7 +3,7 @@
 Run with ``spark-submit`` (or ``python -m mercator`` for a local session)::
 
     python -m mercator build   --source /data/trade --store /shared/trade-store
-    python -m mercator refresh --source /data/trade --store /shared/trade-store --cutoff 2025-06-30T00:00:00
+    python -m mercator refresh --source /data/trade --store /shared/trade-store
     python -m mercator run     --source /data/trade --job province_scorecard --out /shared/reports/scorecard
     python -m mercator jobs
 """
@@ -11,7 +11,6 @@ Run with ``spark-submit`` (or ``python -m mercator`` for a local session)::
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import inspect
 import sys
 
@@ -30,11 +29,6 @@ def _job_names() -> list:
     )
 
 
-def _cutoff(text: str) -> dt.datetime:
-    value = dt.datetime.fromisoformat(text)
-    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-
-
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="mercator", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,8 +36,6 @@ def main(argv=None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder with the landed data and dictionaries")
         p.add_argument("--store", required=True, help="shared folder for the fact and summary tables")
-        if name == "refresh":
-            p.add_argument("--cutoff", required=True, help="apply landings made after this instant (ISO 8601)")
     run = sub.add_parser("run")
     run.add_argument("--source", required=True)
     run.add_argument("--job", required=True, choices=_job_names())
@@ -61,7 +53,7 @@ def main(argv=None) -> int:
     if args.command == "build":
         build.build_store(TradeSources.load(spark, args.source), TradeStore(spark, args.store))
     elif args.command == "refresh":
-        refresh.refresh_after(TradeSources.load(spark, args.source), TradeStore(spark, args.store), _cutoff(args.cutoff))
+        refresh.refresh(TradeSources.load(spark, args.source), TradeStore(spark, args.store))
     else:
         result = getattr(jobs, args.job)(spark, args.source)
         if args.out:

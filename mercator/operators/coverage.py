@@ -65,9 +65,18 @@ def done_paths(landed_files: DataFrame) -> DataFrame:
 
 
 def missing_slices(expected: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Expected slices without a current, valid landing (anti-join on the path)."""
+    """Expected slices without a current, valid landing.
+
+    The query that runs this also reports ``expected_slices`` and
+    ``done_slices`` as its observed metrics ``slice_coverage``.
+    """
     done = done_paths(landed_files)
-    return expected.join(done, F.col("file_path") == F.col("_done_path"), "left_anti")
+    marked = expected.join(done, F.col("file_path") == F.col("_done_path"), "left").observe(
+        "slice_coverage",
+        F.count(F.lit(1)).alias("expected_slices"),
+        F.count("_done_path").alias("done_slices"),
+    )
+    return marked.where(F.col("_done_path").isNull()).select(*expected.columns)
 
 
 def slice_coverage(expected: DataFrame, landed_files: DataFrame) -> DataFrame:

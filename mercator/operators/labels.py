@@ -11,7 +11,7 @@ over group rows rather than records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercator.constants import OTHER_CATEGORY, OTHER_CATEGORY_COLOR
@@ -22,11 +22,6 @@ from mercator.functions.labels import (
 )
 from mercator.functions.parsing import parse_int_text
 
-# Chapter numbers covered when category ranges are expanded into an
-# equi-join table. Chapter codes are two digits; numbers outside this span
-# fall in no range.
-CHAPTER_NUMBER_SPAN = (0, 9999)
-
 
 # ---------------------------------------------------------------- dictionaries
 
@@ -50,28 +45,13 @@ def clean_category_name(name):
     return F.regexp_replace(F.regexp_replace(name, r"[^\x00-\x7F]", ""), r"^\s+|\s+$", "")
 
 
-def category_table(category_ranges: DataFrame) -> DataFrame:
-    """Chapter number -> (category, colour), one row per number.
-
-    The inclusive ``[lo, hi]`` ranges are expanded into one row per chapter
-    number so that categorizing is an equi-join (a broadcast hash join)
-    instead of a range join.
-    """
-    first, last = CHAPTER_NUMBER_SPAN
-    lo = F.greatest(F.col("lo"), F.lit(first))
-    hi = F.least(F.col("hi"), F.lit(last))
-    expanded = category_ranges.where(
-        F.col("lo").isNotNull() & F.col("hi").isNotNull() & (lo <= hi)
-    ).select(
-        F.explode(F.sequence(lo, hi)).alias("_cat_n"),
-        F.col("lo").alias("_cat_lo"),
-        clean_category_name(F.col("category")).alias("_cat_name"),
-        F.col("category_color").alias("_cat_color"),
+def category_list(category_ranges: DataFrame) -> Column:
+    """All inclusive ``[lo, hi]`` ranges with name and colour, as one array (the dictionary is small)."""
+    entry = F.struct(
+        "lo", "hi", clean_category_name(F.col("category")).alias("name"), F.col("category_color").alias("color")
     )
-    # Overlapping ranges: the range with the smallest lower bound wins.
-    return expanded.groupBy("_cat_n").agg(
-        F.min_by(F.struct("_cat_name", "_cat_color"), F.col("_cat_lo")).alias("_cat")
-    ).select("_cat_n", F.col("_cat._cat_name").alias("_cat_name"), F.col("_cat._cat_color").alias("_cat_color"))
+    known = category_ranges.where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
+    return known.agg(F.collect_list(entry)).scalar()
 
 
 # ---------------------------------------------------------------- column enrichers
@@ -105,13 +85,17 @@ def with_category(
     color_col: str = "category_color",
 ) -> DataFrame:
     """Add the category and colour of the chapter number, else Other / #CCCCCC."""
-    categories = category_table(category_ranges)
-    keyed = df.withColumn("_cat_key", parse_int_text(F.col(code_col)))
-    joined = keyed.join(categories, F.col("_cat_key") == F.col("_cat_n"), "left")
+    number = F.col("_cat_key")
+    keyed = df.withColumn("_cat_key", parse_int_text(F.col(code_col))).withColumn(
+        "_cat_ranges", category_list(category_ranges)
+    )
+    # Of overlapping ranges the one with the smallest lower bound wins.
+    matching = F.filter("_cat_ranges", lambda r: (r.lo <= number) & (number <= r.hi))
+    found = keyed.withColumn("_cat", F.array_min(matching))
     return (
-        joined.withColumn(category_col, F.coalesce(F.col("_cat_name"), F.lit(OTHER_CATEGORY)))
-        .withColumn(color_col, F.coalesce(F.col("_cat_color"), F.lit(OTHER_CATEGORY_COLOR)))
-        .drop("_cat_key", "_cat_n", "_cat_name", "_cat_color")
+        found.withColumn(category_col, F.coalesce(F.col("_cat.name"), F.lit(OTHER_CATEGORY)))
+        .withColumn(color_col, F.coalesce(F.col("_cat.color"), F.lit(OTHER_CATEGORY_COLOR)))
+        .drop("_cat_key", "_cat_ranges", "_cat")
     )
 
 

@@ -172,8 +172,9 @@ def partner_seasonality(t1: DataFrame) -> DataFrame:
     """Each partner's average share of its yearly value by calendar month.
 
     Per partner and year, each month's share of the year's value; then the
-    mean of those shares per partner and calendar month over the years with
-    a non-zero yearly value (unrounded shares, mean rounded to 2 decimals).
+    mean of those shares per partner and calendar month over the partner's
+    years with a non-zero yearly value (unrounded shares, mean rounded to 2
+    decimals). A month without trade counts as a share of zero in its year.
     Windows are partitioned by partner and year (at most twelve rows each).
     """
     monthly = (
@@ -183,9 +184,12 @@ def partner_seasonality(t1: DataFrame) -> DataFrame:
     )
     year_value = F.sum("value").over(Window.partitionBy("destination", "year"))
     shares = monthly.withColumn("_share", pct_of(F.col("value"), year_value)).where(F.col("_share").isNotNull())
-    return shares.groupBy("destination", "month").agg(
-        round_half_away(F.avg("_share")).alias("avg_share_pct"),
-        F.count(F.lit(1)).alias("years"),
+    years = F.size(F.collect_set("year").over(Window.partitionBy("destination"))).cast("bigint")
+    return shares.withColumn("_years", years).groupBy("destination", "month", "_years").agg(
+        F.sum("_share").alias("_total")
+    ).select(
+        "destination", "month", round_half_away(F.col("_total") / F.col("_years")).alias("avg_share_pct"),
+        F.col("_years").alias("years"),
     )
 
 

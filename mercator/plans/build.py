@@ -33,6 +33,7 @@ def build_fact(sources: TradeSources, store: TradeStore, landed_files: DataFrame
     """Write the fact, the landing-year index, the quarantine and the ingest audit."""
     landed = sources.landed_files if landed_files is None else landed_files
     store.write_fact(ingest.fact_with_lineage(landed, sources.trade_lines))
+    store.write_table("applied", L.accepted_landings(L.current_landings(landed)).select("landing_id"))
     store.write_table("landing_years", landing_years(store.fact(with_lineage=True)))
     store.write_table("quarantine", L.quarantine(L.current_landings(landed)))
     store.write_table("ingest_audit", ingest.ingest_audit(landed, store.fact()))
@@ -51,9 +52,11 @@ def build_side_outputs(sources: TradeSources, store: TradeStore) -> None:
     store.write_profile(dataset_profile(store.fact()))
 
 
-def build_store(sources: TradeSources, store: TradeStore, landed_files: DataFrame = None) -> TradeStore:
-    """Full rebuild of every table in ``store`` (idempotent: tables are replaced)."""
+def build_store(sources: TradeSources, store: TradeStore, landed_files: DataFrame = None,
+                inputs: str = "") -> TradeStore:
+    """Full rebuild of every table in ``store``, published together at the end."""
     build_fact(sources, store, landed_files)
     build_summaries(sources, store)
     build_side_outputs(sources, store)
+    store.commit(inputs)
     return store

@@ -173,17 +173,17 @@ def summary_source_report(data: routing.TradeData) -> DataFrame:
 
     Each question is answered from the coarsest stored table that can answer
     it exactly; the result names that table next to the answer. The chapter
-    and heading used in the drill-down questions are the largest ones in the
-    stored chapter and heading summaries.
+    used in the drill-down questions is the largest one, the heading the
+    largest in that chapter, and the commodity the largest in that heading.
     """
-    top_chapter = data.t1.groupBy("hs_chapter").agg(F.sum("value").alias("v")).orderBy(
-        F.col("v").desc_nulls_last(), "hs_chapter"
-    ).first()
-    top_heading = data.t2.groupBy("hs_heading").agg(F.sum("value").alias("v")).orderBy(
-        F.col("v").desc_nulls_last(), "hs_heading"
-    ).first()
-    chapter = top_chapter["hs_chapter"] if top_chapter else None
-    heading = top_heading["hs_heading"] if top_heading else None
+    def largest(rows: DataFrame, code: str):
+        totals = rows.where(F.col(code).isNotNull()).groupBy(code).agg(F.sum("value").alias("v"))
+        row = totals.orderBy(F.col("v").desc_nulls_last(), code).first()
+        return row[code] if row else None
+
+    chapter = largest(data.t1, "hs_chapter")
+    heading = largest(data.t2.where(F.col("hs_chapter") == F.lit(chapter)), "hs_heading")
+    commodity = largest(data.fact.where(F.col("hs_heading") == F.lit(heading)), "hs_code")
     bounds = data.t1.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     questions = {
         "everything": TradeFilter(),
@@ -195,7 +195,7 @@ def summary_source_report(data: routing.TradeData) -> DataFrame:
         ),
         "chapter": TradeFilter(hs_chapter=chapter),
         "heading": TradeFilter(hs_chapter=chapter, hs_heading=heading),
-        "commodity": TradeFilter(hs_commodity=heading and heading + "0000"),
+        "commodity": TradeFilter(hs_commodity=commodity),
     }
     parts = []
     for name, f in questions.items():

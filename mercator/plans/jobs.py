@@ -120,7 +120,7 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = TradeSources.load(spark, source_dir)
     store = _store(spark, source_dir, "incremental_refresh")
     refresh.build_as_of(sources, store, DEFAULT_REFRESH_CUTOFF)
-    refresh.refresh_after(sources, store, DEFAULT_REFRESH_CUTOFF)
+    refresh.refresh(sources, store)
     return store.fact()
 
 

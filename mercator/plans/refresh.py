@@ -1,33 +1,26 @@
-"""Incremental refresh: apply landings after a cutoff to a built store.
+"""Incremental refresh: bring a built store up to date with the landing log.
 
 The result equals a full rebuild over all landings. Only the year partitions
-touched by the change are rewritten:
+touched by the change are rewritten. What changed follows from the store's own
+list of applied landings:
 
-* *changed paths*: ``.json`` paths whose current landing differs from the one
-  current at the cutoff (new paths and replaced files);
-* *removed landings*: the landings current at the cutoff on changed paths;
+* *removed landings*: applied ones that are no longer current or accepted;
   their rows leave the fact;
-* *added landings*: the accepted current landings on changed paths; their
+* *added landings*: current, accepted ones that aren't applied yet; their
   records enter the fact;
 * *affected years*: every year (null included) holding a record of a removed
   or added landing. Years come from the records themselves, so a record
   whose month lies outside its directory's year, or has no date, is handled.
 
-Each affected year partition is rebuilt as ``stored rows of that year minus
-rows of removed or added landings, plus the added landings' rows``. Because
-added rows are first taken out and then put back, running the refresh twice,
-or again after a stop at any point, leaves the same state. The rebuilt
-partitions are staged under the store and then swapped in with a dynamic
-partition overwrite (a table cannot be overwritten while being read); T2 and
-T1 are recomputed for the same years from the refreshed fact, and the
-quarantine, ingest audit and profile are rewritten for the new state.
+The new year partitions, the summaries of those years and the side tables are
+written beside the old ones and published by one commit. A refresh that stops
+earlier has changed nothing, and a refresh without news changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-from typing import List, Optional, Tuple
+from typing import List, Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +31,10 @@ from mercator.plans import build
 from mercator.schemas import FACT_COLUMNS, LINEAGE_COLUMNS
 from mercator.sources import landings as L
 from mercator.sources.sizing import broadcast_if_small
-from mercator.sources.store import FACT_WITH_LINEAGE, TradeStore
+from mercator.sources.store import FACT_WITH_LINEAGE, TradeStore, distinct_years, in_years
 from mercator.sources.tables import TradeSources
 
 
-# Folder name Spark gives the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def landed_by(landed_files: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return landed_files.where(F.col("landed_at") <= F.lit(cutoff))
 
@@ -55,125 +44,42 @@ def build_as_of(sources: TradeSources, store: TradeStore, cutoff: dt.datetime) -
     return build.build_store(sources, store, landed_by(sources.landed_files, cutoff))
 
 
-def changed_landings(landed_files: DataFrame, cutoff: dt.datetime) -> Tuple[DataFrame, DataFrame]:
-    """(removed landing ids, added accepted landings) for paths that changed after ``cutoff``."""
-    before = L.current_landings(landed_by(landed_files, cutoff)).select(
-        F.col("file_path").alias("_b_path"),
-        F.col("landing_id").alias("_b_id"),
-        F.col("reason").alias("_b_reason"),
-    )
-    now = L.current_landings(landed_files)
-    changed = now.join(before, F.col("file_path") == F.col("_b_path"), "left").where(
-        F.col("_b_id").isNull() | (F.col("_b_id") != F.col("landing_id"))
-    )
-    removed = changed.where(F.col("_b_id").isNotNull() & F.col("_b_reason").isNull()).select(
-        F.col("_b_id").alias("landing_id")
-    )
-    added = L.accepted_landings(changed)
-    return removed, added
-
-
-def _affected_years(records: DataFrame) -> Tuple[List[int], bool]:
-    """Distinct years of the given records: (non-null years, whether null occurs)."""
-    rows = records.select("year").distinct().collect()
-    years = sorted(r["year"] for r in rows if r["year"] is not None)
-    return years, any(r["year"] is None for r in rows)
-
-
-def _partition_years(table: DataFrame) -> Tuple[List[int], bool]:
-    """Years present in a year-partitioned table, read from its file listing (no job)."""
-    values = {m.group(1) for f in table.inputFiles() for m in [re.search(r"/year=([^/]+)/", f)] if m}
-    years = sorted(int(v) for v in values if v != NULL_PARTITION)
-    return years, NULL_PARTITION in values
-
-
-def _in_years(years: List[int], include_null: bool):
-    test = F.col("year").isin(years) if years else F.lit(False)
-    return test | F.col("year").isNull() if include_null else test
-
-
-def refresh_after(sources: TradeSources, store: TradeStore, cutoff: dt.datetime,
-                  staging_root: Optional[str] = None) -> List[Optional[int]]:
-    """Apply every landing after ``cutoff``; returns the rewritten years.
+def refresh(sources: TradeSources, store: TradeStore, inputs: str = "") -> List[Optional[int]]:
+    """Apply every change of the landing log since the last build or refresh; returns the rewritten years.
 
-    The records are scanned once: the added landings' rows are typed and
-    staged first. The years of removed rows come from the store's
-    landing-year index (or, for a store without one, from the fact's lineage
-    columns), so neither the fact nor the records are scanned for them.
+    The records are scanned once, for the added landings. The years of removed
+    rows come from the store's landing-year index.
     """
-    removed, added = changed_landings(sources.landed_files, cutoff)
-    touched = broadcast_if_small(removed.select("landing_id").unionByName(added.select("landing_id")))
-    staging = TradeStore(store.spark, staging_root or f"{store.root}/_staging/refresh")
-
-    added_rows = ingest.typed_records(sources.trade_lines, added).where(~ingest.is_national_overlap()).select(
-        *FACT_COLUMNS, *LINEAGE_COLUMNS
-    )
-    staging.write_table("added", added_rows)
-    added_staged = staging.read("added", FACT_WITH_LINEAGE)
-
-    index = store.landing_years() if store.has("landing_years") else build.landing_years(
-        store.fact(with_lineage=True)
-    )
-    removed_years = index.join(broadcast_if_small(removed), "landing_id", "left_semi").select("year")
-    years, null_year = _affected_years(removed_years.unionByName(added_staged.select("year")))
-    if not years and not null_year:
-        return []
-    scope = _in_years(years, null_year)
-
-    kept = store.fact(with_lineage=True).where(scope).join(touched, "landing_id", "left_anti")
-    rebuilt = kept.select(*FACT_COLUMNS, *LINEAGE_COLUMNS).unionByName(added_staged)
-    staging.write_fact(rebuilt)
-    _swap_in(store, staging, "fact", years, null_year)
-
-    fact_years = store.fact().where(scope)
-    t2 = summaries.heading_summary(fact_years, sources.chapter_summaries, sources.category_ranges)
-    staging.write_summary("heading_summary", t2)
-    _swap_in(store, staging, "heading_summary", years, null_year)
-    t1 = summaries.chapter_summary_from_headings(store.heading_summary().where(scope))
-    staging.write_summary("chapter_summary", t1)
-    _swap_in(store, staging, "chapter_summary", years, null_year)
-
-    # Side outputs follow the new state: quarantine and audit from the whole
-    # landing log, the profile from the refreshed fact.
-    store.write_table("quarantine", L.quarantine(L.current_landings(sources.landed_files)))
+    landings = L.current_landings(sources.landed_files)
+    accepted = L.accepted_landings(landings)
+    applied = store.applied()
+    added = accepted.join(applied, "landing_id", "left_anti")
+    removed = applied.join(accepted.select("landing_id"), "landing_id", "left_anti")
+
+    fresh = ingest.typed_records(sources.trade_lines, added).where(~ingest.is_national_overlap())
+    staged = TradeStore(store.spark, f"{store.root}/staged")
+    staged.write_table("added", fresh.select(*FACT_COLUMNS, *LINEAGE_COLUMNS))
+    fresh = staged.read("added", FACT_WITH_LINEAGE)
+    index = store.landing_years()
+    left = index.join(broadcast_if_small(removed), "landing_id", "left_semi").select("year")
+    years, null_year = distinct_years(left.unionByName(fresh.select("year")))
+
+    if years or null_year:
+        scope = in_years(years, null_year)
+        kept = store.fact(with_lineage=True).where(scope).join(broadcast_if_small(removed), "landing_id", "left_anti")
+        kept = kept.select(*FACT_WITH_LINEAGE.fieldNames())
+        store.replace_years("fact", kept.unionByName(fresh), years, null_year)
+        t2 = summaries.heading_summary(store.fact().where(scope), sources.chapter_summaries, sources.category_ranges)
+        store.replace_years("heading_summary", t2, years, null_year)
+        t1 = summaries.chapter_summary_from_headings(store.heading_summary().where(scope))
+        store.replace_years("chapter_summary", t1, years, null_year)
+        index = index.join(removed, "landing_id", "left_anti").unionByName(build.landing_years(fresh))
+        store.write_table("landing_years", index)
+
+    # Rejected landings change these tables even where no fact row changes.
+    store.write_table("applied", accepted.select("landing_id"))
+    store.write_table("quarantine", L.quarantine(landings))
     store.write_table("ingest_audit", ingest.ingest_audit(sources.landed_files, store.fact()))
     store.write_profile(dataset_profile(store.fact()))
-
-    # The index is replaced last: until then a rerun still finds the removed
-    # landings in it and rewrites every year they touched.
-    new_index = index.join(touched, "landing_id", "left_anti").unionByName(build.landing_years(added_staged))
-    staging.write_table("landing_years", new_index)
-    store.write_table("landing_years", staging.landing_years())
+    store.commit(inputs)
     return years + ([None] if null_year else [])
-
-
-def _table(store: TradeStore, table: str) -> DataFrame:
-    if table == "fact":
-        return store.fact(with_lineage=True)
-    return store.heading_summary() if table == "heading_summary" else store.chapter_summary()
-
-
-def _write(store: TradeStore, table: str, df: DataFrame, dynamic: bool) -> None:
-    if table == "fact":
-        store.write_fact(df, years=[] if dynamic else None)
-    else:
-        store.write_summary(table, df, dynamic=dynamic)
-
-
-def _swap_in(store: TradeStore, staging: TradeStore, table: str, years: List[int], null_year: bool) -> None:
-    """Replace the affected year partitions of ``table`` with the staged rows.
-
-    A dynamic partition overwrite replaces exactly the partitions present in
-    the staged rows. When an affected year has no staged rows left (all of its
-    rows were removed), the table is instead rewritten whole from its kept
-    years plus the staged rows, via a second staging copy.
-    """
-    staged = _table(staging, table)
-    present, present_null = _partition_years(staged)
-    if set(years) <= set(present) and (present_null or not null_year):
-        _write(store, table, staged, dynamic=True)
-        return
-    kept = _table(store, table).where(~_in_years(years, null_year) | F.col("year").isNull() & F.lit(not null_year))
-    whole = TradeStore(store.spark, f"{staging.root}/whole")
-    _write(whole, table, kept.unionByName(staged), dynamic=False)
-    _write(store, table, _table(whole, table), dynamic=False)

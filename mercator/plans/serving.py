@@ -1,29 +1,20 @@
-"""Serving dashboard questions from stored summaries, built once per input state.
+"""Serving dashboard questions from stored summaries that follow the inputs.
 
 Re-deriving the fact from the landed records for every question scans and
 parses the largest table each time. Instead, the first question about a data
-set builds a store (fact, T1, T2, lookup, profile) under the session's shared
-checkpoint folder, in a folder named by a fingerprint of the inputs; later
-questions find the complete store and read the (much smaller) summaries.
-
-The fingerprint is one small Spark job: row counts and content hashes of the
-landing log and of every dictionary, plus the row count (answered from
-Parquet footers) and file list of the record table. New landings, replaced
-files or edited dictionaries give a new fingerprint and so a fresh build; an
-unchanged data set is never rebuilt. Old builds are left in place.
-
-Within one Spark application the store found for a data set is remembered
-together with the input file listing. For :data:`RECHECK_SECONDS` later
-questions go straight to the stored tables (listing nothing); after that the
-listing is compared again and, if it changed, the fingerprint decides.
+set builds one store (fact, T1, T2, lookup, profile) under the session's shared
+checkpoint folder; later questions read the (much smaller) summaries.
+
+Every question first compares the inputs with those the store was built from:
+path, modification time and size of every input file, gathered and summed up
+in one small Spark job. If any file was added, replaced or removed, the store
+is rebuilt and switched over in one commit; readers of the old tables are not
+disturbed.
 """
 
 from __future__ import annotations
 
-import hashlib
 import threading
-import time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,77 +22,40 @@ from pyspark.sql import functions as F
 from mercator.plans import build, workspace
 from mercator.plans.routing import TradeData
 from mercator.schemas import INPUT_SCHEMAS
+from mercator.sources.commits import ConcurrentCommit
 from mercator.sources.store import TradeStore
-from mercator.sources.tables import TradeSources
-
-# Tables whose full content enters the fingerprint (all but the record table,
-# which grows largest and enters by row count and file list).
-HASHED_TABLES = [name for name in INPUT_SCHEMAS if name != "trade_lines"]
-
-
-def _table_digest(name: str, df: DataFrame) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.agg(
-        F.lit(name).alias("table"),
-        F.count(F.lit(1)).cast("string").alias("rows"),
-        F.coalesce(F.sum(row_hash.cast("decimal(38,0)")), F.lit(0)).cast("string").alias("digest"),
-    )
-
-
-def fingerprint(sources: TradeSources) -> str:
-    """Digest of the input tables' state (one Spark job plus a footer count)."""
-    digests = reduce(
-        DataFrame.unionByName, [_table_digest(name, getattr(sources, name)) for name in HASHED_TABLES]
-    )
-    parts = sorted(f"{r.table}:{r.rows}:{r.digest}" for r in digests.collect())
-    parts.append(f"trade_lines:{sources.trade_lines.count()}")
-    parts += sorted(sources.trade_lines.inputFiles())
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
-
-
-def serving_store(spark: SparkSession, source_dir: str, sources: TradeSources) -> TradeStore:
-    """The complete store for the current state of ``source_dir``, building it if needed."""
-    root = f"{workspace.dataset_root(spark, source_dir)}/serving/{fingerprint(sources)}"
-    store = TradeStore(spark, root)
-    # The profile is written last, so its presence marks a complete build.
-    if not store.has("profile"):
-        build.build_store(sources, store)
-    return store
-
-
-# Seconds during which a data set's inputs are taken as unchanged.
-RECHECK_SECONDS = 600.0
-
-# (application id, source folder) -> (input file listing, store root, checked at)
-_OPENED: dict = {}
+from mercator.sources.tables import TradeSources, table_path
 
 # Serializes store lookups and builds, so that questions asked from several
 # threads of one application never build the same store twice at once.
 _LOCK = threading.Lock()
 
 
-def _listing(sources: TradeSources) -> tuple:
-    return tuple(sorted(f for name in INPUT_SCHEMAS for f in getattr(sources, name).inputFiles()))
+def input_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(path, modificationTime, length) of every input file; no content is read."""
+    tables = [table_path(source_dir, name) for name in INPUT_SCHEMAS]
+    return spark.read.format("binaryFile").load(tables).select("path", "modificationTime", "length")
 
 
-def _store_for(spark: SparkSession, source_dir: str, sources: TradeSources) -> TradeStore:
-    with _LOCK:
-        return _locked_store_for(spark, source_dir, sources)
+def fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever an input file is added, replaced, changed or removed."""
+    file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    total = input_files(spark, source_dir).agg(F.count(F.lit(1)).alias("files"), F.sum(file).alias("digest")).first()
+    return f"{total.files}:{total.digest}"
 
 
-def _locked_store_for(spark: SparkSession, source_dir: str, sources: TradeSources) -> TradeStore:
-    key = (spark.sparkContext.applicationId, source_dir)
-    known = _OPENED.get(key)
-    now = time.monotonic()
-    if known is not None and now - known[2] < RECHECK_SECONDS:
-        return TradeStore(spark, known[1])
-    listing = _listing(sources)
-    if known is not None and known[0] == listing:
-        store = TradeStore(spark, known[1])
-    else:
-        store = serving_store(spark, source_dir, sources)
-    _OPENED[key] = (listing, store.root, now)
-    return store
+def _store_for(spark: SparkSession, source_dir: str, sources: TradeSources) -> TradeStore:
+    with _LOCK:
+        inputs = fingerprint(spark, source_dir)
+        store = TradeStore(spark, f"{workspace.dataset_root(spark, source_dir)}/serving")
+        if store.inputs != inputs:
+            try:
+                build.build_store(sources, store, inputs=inputs)
+            except ConcurrentCommit:  # another application was faster; its tables serve as well if the inputs are the same
+                store = TradeStore(spark, store.root)
+                if store.inputs != inputs:
+                    raise
+        return store
 
 
 def store_for(spark: SparkSession, source_dir: str) -> TradeStore:
@@ -113,8 +67,3 @@ def open_data(spark: SparkSession, source_dir: str) -> TradeData:
     """Fact and summaries of ``source_dir`` read from its serving store."""
     sources = TradeSources.load(spark, source_dir)
     return TradeData.from_store(sources, _store_for(spark, source_dir, sources), complete=True)
-
-
-def forget(spark: SparkSession, source_dir: str) -> None:
-    """Drop the remembered store of ``source_dir`` (the next question re-checks the inputs)."""
-    _OPENED.pop((spark.sparkContext.applicationId, source_dir), None)

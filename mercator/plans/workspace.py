@@ -4,15 +4,12 @@ Jobs that materialize tables write under the shared folder the cluster names
 in ``spark.checkpoint.dir`` (readable by every executor, unlike a machine's
 local temporary folder). The folder for a data set is derived from its source
 path, so rerunning a job rewrites the same tables instead of adding new ones,
-and from a digest of this library's code, so tables and streaming
-checkpoints written by another version of the code are never reused.
+and from the version of the stored format.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,22 +26,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@functools.lru_cache(maxsize=None)
-def code_digest() -> str:
-    """Digest of the library's Python and SQL sources."""
-    package = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(str(path.relative_to(package)).encode("utf-8"))
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+#: Raised when tables or streaming state of an earlier version can't be read any more or would be wrong.
+FORMAT_VERSION = 2
 
 
 def dataset_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder for tables derived from ``source_dir`` by this version of the code."""
+    """Folder for tables derived from ``source_dir`` in this version's format."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/mercator/{code_digest()}/{digest}"
+    return f"{shared_root(spark)}/mercator/v{FORMAT_VERSION}/{digest}"
 
 
 def job_root(spark: SparkSession, source_dir: str, job: str) -> str:

@@ -96,7 +96,8 @@ def read_landing_tree(
         F.col("modified").alias("landed_at"),
         F.col("size").alias("byte_size"),
         "value",
-        F.from_json("value", ArrayType(RAW_RECORD)).alias("records"),
+        # An object is an error message, not a list of one record.
+        F.when(F.ltrim("value").startswith("["), F.from_json("value", ArrayType(RAW_RECORD))).alias("records"),
     ).withColumn("landing_id", F.xxhash64("file_path", "landed_at"))
     has_records = F.coalesce(F.size("records"), F.lit(0)) > 0
     landed = decoded.select(

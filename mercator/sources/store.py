@@ -1,37 +1,38 @@
 """The persistent table store: fact, summaries, lookup, quarantine and profile.
 
-Layout under one root folder (any Hadoop-compatible path):
-
 ====================  =====================================================
-``fact/``             the trade fact, Parquet partitioned by ``year``, with
+``fact``              the trade fact, Parquet partitioned by ``year``, with
                       the lineage columns ``landing_id`` and ``line_no``
-``chapter_summary/``  T1, partitioned by ``year``
-``heading_summary/``  T2, partitioned by ``year``
-``hs_lookup/``        product lookup
-``quarantine/``       rejected landings with the reason
-``ingest_audit/``     accepted / rejected file counts and record count
-``profile/``          the dataset profile as a JSON document
-``landing_years/``    per landing, the years its fact rows fall in (small;
+``chapter_summary``   T1, partitioned by ``year``
+``heading_summary``   T2, partitioned by ``year``
+``hs_lookup``         product lookup
+``quarantine``        rejected landings with the reason
+``ingest_audit``      accepted / rejected file counts and record count
+``profile``           the dataset profile as a JSON document
+``applied``           ids of the landings whose records the fact holds
+``landing_years``     per landing, the years its fact rows fall in (small;
                       lets a refresh find the years a replaced file touched
                       without scanning the fact or the records)
 ====================  =====================================================
 
-Writes replace a table as a whole (``overwrite``) or, for refreshes, only the
-year partitions written (dynamic partition overwrite). Each write is one Spark
-job whose output is committed at job end, so a rerun after a failure simply
-rewrites the same table; nothing is appended.
+Every write goes to a new folder under ``data/``; nothing is overwritten. The
+store object that wrote a table reads it at once, everyone else after
+:meth:`TradeStore.commit`, which switches all tables together (see
+:mod:`mercator.sources.commits`). A table partitioned by year may consist of
+several folders, each counting for some of the years. Superseded folders stay.
 """
 
 from __future__ import annotations
 
-from typing import Iterable, Optional
+import uuid
+from typing import List, Tuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from mercator import schemas as S
+from mercator.sources import commits
 
 FACT_WITH_LINEAGE = StructType(
     S.FACT.fields
@@ -47,58 +48,98 @@ LANDING_YEARS = StructType(
     ]
 )
 
+APPLIED = StructType([StructField("landing_id", S.LANDED_FILES["landing_id"].dataType, True)])
+
+
+def in_years(years: List[int], with_null: bool):
+    """Condition on the column ``year``."""
+    test = F.col("year").isin(years) if years else F.lit(False)
+    return test | F.col("year").isNull() if with_null else test
+
+
 # Columns the writer clusters rows by inside each year partition, so that
 # Parquet min/max statistics let filtered scans skip row groups.
 FACT_CLUSTERING = ["trade_type", "province", "hs_chapter"]
 
 
+def distinct_years(rows: DataFrame) -> Tuple[List[int], bool]:
+    """Distinct years of the given rows: (non-null years, whether null occurs)."""
+    years = [r["year"] for r in rows.select("year").distinct().collect()]
+    return sorted(y for y in years if y is not None), None in years
+
+
 class TradeStore:
     """Named tables under one root folder."""
 
-    TABLES = (
-        "fact", "chapter_summary", "heading_summary", "hs_lookup", "quarantine", "ingest_audit", "profile",
-    )
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._number, self._state = commits.last_commit(spark, self.root)
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    # ------------------------------------------------------------ presence
+        """Newest folder of ``table``."""
+        parts = self._state.get(table)
+        return parts[-1]["folder"] if parts else f"{self.root}/{table}"
 
     def has(self, table: str) -> bool:
-        """True when ``table`` has been written (its folder holds a readable table)."""
-        try:
-            reader = self.spark.read.json if table == "profile" else self.spark.read.parquet
-            reader(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return table in self._state
+
+    @property
+    def inputs(self) -> str:
+        """What the tables were built from, as given to :meth:`commit`."""
+        return self._state.get("inputs", "")
 
     # ------------------------------------------------------------ writers
 
-    def write_fact(self, fact_with_lineage: DataFrame, years: Optional[Iterable] = None) -> None:
-        """Write the fact partitioned by year; with ``years``, replace only those partitions."""
-        out = fact_with_lineage.select(*[f.name for f in FACT_WITH_LINEAGE.fields]).sortWithinPartitions(
-            "year", *FACT_CLUSTERING
-        )
-        self._write_partitioned(out, "fact", dynamic=years is not None)
+    def commit(self, inputs: str = "") -> None:
+        """Publish the tables as this object has written them, all at once."""
+        state = {**self._state, "inputs": inputs}
+        commits.commit(self.spark, self.root, self._number + 1, state, uuid.uuid4().hex)
+        self._number, self._state = self._number + 1, state
 
-    def write_summary(self, table: str, summary: DataFrame, dynamic: bool = False) -> None:
-        """Write T1 or T2 partitioned by year."""
-        out = summary.sortWithinPartitions("year", "trade_type", "hs_chapter")
-        self._write_partitioned(out, table, dynamic=dynamic)
+    def _new_folder(self, table: str) -> str:
+        return f"{self.root}/data/{uuid.uuid4().hex}/{table}"
 
-    def _write_partitioned(self, df: DataFrame, table: str, dynamic: bool) -> None:
-        writer = df.write.mode("overwrite").option("compression", "snappy").partitionBy("year")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+    def write_fact(self, fact_with_lineage: DataFrame) -> None:
+        """Write the fact partitioned by year."""
+        self._state["fact"] = []
+        self._add_years("fact", fact_with_lineage)
+
+    def write_summary(self, table: str, summary: DataFrame) -> None:
+        """Write T1 or T2 partitioned by year."""
+        self._state[table] = []
+        self._add_years(table, summary)
+
+    def replace_years(self, table: str, rows: DataFrame, years: List[int], with_null: bool) -> None:
+        """Put ``rows`` in the place of the given years; a year without rows is left empty."""
+        kept = []
+        for part in self._state[table]:
+            part = {
+                **part,
+                "years": [y for y in part["years"] if y not in years],
+                "with_null": part["with_null"] and not with_null,
+            }
+            if part["years"] or part["with_null"]:
+                kept.append(part)
+        self._state[table] = kept
+        self._add_years(table, rows)
+
+    def _add_years(self, table: str, rows: DataFrame) -> None:
+        if table == "fact":
+            rows = rows.select(*FACT_WITH_LINEAGE.fieldNames())
+            rows = rows.sortWithinPartitions("year", *FACT_CLUSTERING)
+        else:
+            rows = rows.sortWithinPartitions("year", "trade_type", "hs_chapter")
+        folder = self._new_folder(table)
+        rows.write.option("compression", "snappy").partitionBy("year").parquet(folder)
+        years, with_null = distinct_years(self.spark.read.schema("year int").parquet(folder))
+        if years or with_null:
+            self._state[table].append({"folder": folder, "years": years, "with_null": with_null})
 
     def write_table(self, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").option("compression", "snappy").parquet(self.path(table))
+        folder = self._new_folder(table)
+        df.write.option("compression", "snappy").parquet(folder)
+        self._state[table] = [{"folder": folder}]
 
     def write_profile(self, profile: DataFrame) -> None:
         """Write the one-row profile as a JSON document, with the table paths."""
@@ -110,18 +151,22 @@ class TradeStore:
             F.lit(self.path("quarantine")).alias("quarantine"),
         )
         doc = profile.withColumn("files", files).coalesce(1)
-        doc.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(
-            self.path("profile")
-        )
+        folder = self._new_folder("profile")
+        doc.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
+        self._state["profile"] = [{"folder": folder}]
 
     # ------------------------------------------------------------ readers
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Table ``table`` read with ``schema``; a table never written gives a typed empty table."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
-        except AnalysisException:  # not written: a typed empty table
-            return self.spark.createDataFrame([], schema)
+        rows = self.spark.createDataFrame([], schema)
+        parts = self._state.get(table, [])
+        for i, part in enumerate(parts):
+            own = self.spark.read.schema(schema).parquet(part["folder"]).select(*schema.fieldNames())
+            if len(parts) > 1 or "years" in part:
+                own = own.where(in_years(part["years"], part["with_null"]))
+            rows = rows.unionByName(own) if i else own
+        return rows
 
     def fact(self, with_lineage: bool = False) -> DataFrame:
         df = self.read("fact", FACT_WITH_LINEAGE)
@@ -157,6 +202,9 @@ class TradeStore:
             names.append(prefix + name)
         return names
 
+    def applied(self) -> DataFrame:
+        return self.read("applied", APPLIED)
+
     def landing_years(self) -> DataFrame:
         return self.read("landing_years", LANDING_YEARS)
 

@@ -11,7 +11,10 @@ partitioned by the micro-batch id (``epoch``):
   landings that are not rejected, national US overlap dropped, partitioned by
   ``year`` and ``epoch``;
 * ``partials/``   per landing, month and flow: summed value and record count;
-* ``quarantine/`` rejected landings as they arrive.
+* ``quarantine/`` rejected landings as they arrive;
+* ``waiting/``    records read before their landing row. The batch that brings
+  the landing applies them, so the order in which files are picked up never
+  loses a record.
 
 Supersession is resolved when reading: the current landing of a path is the
 latest landing seen, so a replacement makes the earlier landing's rows drop
@@ -26,10 +29,12 @@ Exactly once: a micro-batch writes only partitions named by its own epoch,
 with dynamic partition overwrite, so if Spark replays an epoch after a failure
 the replay replaces that epoch's output instead of adding to it. Together with
 the checkpointed source offsets, a restart neither loses nor repeats rows.
+Compaction leaves out the latest epoch, the only one that can still be replayed.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +45,7 @@ from pyspark.sql.utils import AnalysisException
 from mercator import schemas as S
 from mercator.operators import ingest
 from mercator.schemas import FACT_COLUMNS, LINEAGE_COLUMNS, RESULT_MONEY
+from mercator.sources import commits
 from mercator.sources import landings as L
 from mercator.sources.sizing import broadcast_if_small
 from mercator.sources.tables import table_path
@@ -72,6 +78,8 @@ PARTIAL_STATE = S.nullable_struct(
     ("epoch", S.LongType()),
 )
 
+WAITING_STATE = S.StructType(S.TRADE_LINES.fields + [S.StructField("epoch", S.LongType(), True)])
+
 QUARANTINE_STATE = S.StructType(S.QUARANTINE.fields + [S.StructField("epoch", S.LongType(), True)])
 
 MONTHLY_TOTALS = S.nullable_struct(
@@ -112,18 +120,33 @@ class LandingStreamSink:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._compaction = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     # ------------------------------------------------------------ state readers
 
-    def _read(self, spark: SparkSession, table: str, schema) -> DataFrame:
+    def _compacted(self, spark: SparkSession) -> dict:
+        """Folder of the last compaction and the last epoch in it."""
+        if self._compaction is None:
+            self._compaction = commits.last_commit(spark, self.root)
+        return self._compaction[1]
+
+    def _written(self, spark: SparkSession, table: str, schema) -> DataFrame:
         try:
             return spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
         except AnalysisException:  # nothing written yet
             return spark.createDataFrame([], schema)
 
+    def _read(self, spark: SparkSession, table: str, schema) -> DataFrame:
+        """Compacted rows plus the epochs after them."""
+        rows, state = self._written(spark, table, schema), self._compacted(spark)
+        if not state:
+            return rows
+        old = spark.read.schema(schema).parquet(f"{state['folder']}/{table}").select(*schema.fieldNames())
+        return rows.where(F.col("epoch") > state["upto"]).unionByName(old)
+
     def landings(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "landings", LANDING_STATE)
 
@@ -169,9 +192,15 @@ class LandingStreamSink:
             *[c for c in S.TRADE_LINES.fieldNames() if c != "trade_type"],
             F.col("record_trade_type").alias("trade_type"),
         )
-        # Landings seen so far (this batch's included: a record never arrives
-        # before its landing row), narrowed to the landings this batch's
-        # records belong to, so the join side stays batch-sized.
+        # A record whose landing row has not been read yet waits for the batch that brings it.
+        seen = self.landings(spark)
+        unknown = record_rows.join(seen.select("landing_id"), "landing_id", "left_anti")
+        self._write(unknown.withColumn("epoch", epoch), "waiting", ["epoch"])
+        waiting = self._read(spark, "waiting", WAITING_STATE).where(F.col("epoch") < epoch).drop("epoch")
+        arrived = seen.where(F.col("epoch") == epoch).select("landing_id")
+        record_rows = record_rows.unionByName(waiting.join(arrived, "landing_id", "left_semi"))
+        # Landings seen so far, narrowed to those these records belong to, so
+        # the join side stays batch-sized.
         batch_ids = record_rows.select(F.col("landing_id").alias("_batch_id")).distinct()
         known = (
             self.landings(spark)
@@ -264,47 +293,41 @@ class LandingStreamSink:
         writer.parquet(self.path("monthly_totals"))
 
     def compact(self, spark: SparkSession) -> None:
-        """Fold every micro-batch partition into one, dropping rows no longer current.
+        """Fold all micro-batches but the latest into one set of files, dropping rows no longer current.
 
-        Run it while the stream is stopped. Landing rows are all kept (later
+        Run it while the stream is stopped. The latest batch stays as it is,
+        because Spark may run it again. Landing rows are all kept (later
         batches need them to decide what is current); records, partial sums
-        and quarantine entries of superseded landings are dropped. Each table
-        is staged first (all from the state before compaction), then replaces
-        the sink table; the published totals are unchanged by construction.
+        and quarantine entries of superseded landings are dropped. The new
+        files are written apart and switched to by one commit, so a stop
+        halfway changes nothing.
         """
-        current = self.current_accepted(spark)
-        rejected = self.quarantine(spark).select("landing_id")
-        compacted = -1
+        latest = self.landings(spark).agg(F.max("epoch")).first()[0]
+        if latest is None or latest < 1:
+            return
+        upto = int(latest) - 1
+        old = F.col("epoch") <= upto
+        landings = self.landings(spark).where(old)
+        newest = L.latest_per_path(landings.drop("epoch"))
+        current = newest.where(F.col("reason").isNull()).select("landing_id")
+        rejected = newest.where(F.col("reason").isNotNull()).select("landing_id")
         tables = {
-            "landings": (self.landings(spark), LANDING_STATE, ["epoch"]),
-            "records": (
-                self._read(spark, "records", RECORD_STATE).join(current, "landing_id", "left_semi"),
-                RECORD_STATE,
-                ["year", "epoch"],
-            ),
-            "partials": (
-                self._read(spark, "partials", PARTIAL_STATE).join(current, "landing_id", "left_semi"),
-                PARTIAL_STATE,
-                ["epoch"],
-            ),
-            "quarantine": (
-                self._read(spark, "quarantine", QUARANTINE_STATE).join(rejected, "landing_id", "left_semi"),
-                QUARANTINE_STATE,
-                ["epoch"],
-            ),
+            "landings": (landings, ["epoch"]),
+            "records": (self._read(spark, "records", RECORD_STATE).where(old).join(current, "landing_id", "left_semi"), ["year", "epoch"]),
+            "partials": (self._read(spark, "partials", PARTIAL_STATE).where(old).join(current, "landing_id", "left_semi"), ["epoch"]),
+            "quarantine": (self._read(spark, "quarantine", QUARANTINE_STATE).where(old).join(rejected, "landing_id", "left_semi"), ["epoch"]),
+            "waiting": (self._read(spark, "waiting", WAITING_STATE).where(old).join(landings.select("landing_id"), "landing_id", "left_anti"), ["epoch"]),
         }
-        # Stage every table before replacing any: all of them are computed
-        # from the state as it was before compaction.
-        for table, (rows, schema, partitions) in tables.items():
-            rows.withColumn("epoch", F.lit(compacted).cast("bigint")).write.mode("overwrite").partitionBy(
-                *partitions
-            ).parquet(f"{self.root}/_compact/{table}")
-        for table, (rows, schema, partitions) in tables.items():
-            staged = spark.read.schema(schema).parquet(f"{self.root}/_compact/{table}").select(*schema.fieldNames())
-            staged.write.mode("overwrite").partitionBy(*partitions).parquet(self.path(table))
+        folder = f"{self.root}/compacted/{uuid.uuid4().hex}"
+        for table, (rows, partitions) in tables.items():
+            rows.withColumn("epoch", F.lit(upto).cast("bigint")).write.partitionBy(*partitions).parquet(f"{folder}/{table}")
+        number = self._compaction[0] + 1
+        state = {"folder": folder, "upto": upto}
+        commits.commit(spark, self.root, number, state, uuid.uuid4().hex)
+        self._compaction = (number, state)
 
     def published_totals(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "monthly_totals", MONTHLY_TOTALS)
+        return self._written(spark, "monthly_totals", MONTHLY_TOTALS)
 
 
 def start_landing_stream(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from mercator.__main__ import main
@@ -28,7 +27,7 @@ def test_build_then_refresh(spark, small_dir, scratch):
     root = os.path.join(scratch, "cli-store")
     assert main(["build", "--source", small_dir, "--store", root]) == 0
     before = TradeStore(spark, root).fact().count()
-    assert main(["refresh", "--source", small_dir, "--store", root, "--cutoff", dt.datetime(2030, 1, 1).isoformat()]) == 0
+    assert main(["refresh", "--source", small_dir, "--store", root]) == 0
     assert TradeStore(spark, root).fact().count() == before
 
 

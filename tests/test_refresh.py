@@ -34,12 +34,10 @@ def test_refresh_equals_rebuild_and_reruns_change_nothing(spark, small_dir, scra
     for i, cutoff in enumerate(CUTOFFS):
         store = TradeStore(spark, os.path.join(scratch, f"refresh-{i}"))
         refresh.build_as_of(sources, store, cutoff)
-        before = store.fact().count()
-        rewritten = refresh.refresh_after(sources, store, cutoff)
+        rewritten = refresh.refresh(sources, store)
         assert rewritten, "landings after the cutoff touch at least one year"
         _assert_store_equals_rebuild(spark, sources, store)
-        assert store.fact().count() != before or rewritten
-        refresh.refresh_after(sources, store, cutoff)
+        refresh.refresh(sources, store)
         _assert_store_equals_rebuild(spark, sources, store)
 
 
@@ -48,7 +46,7 @@ def test_refresh_with_nothing_new_is_a_no_op(spark, small_dir, scratch):
     cutoff = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
     store = TradeStore(spark, os.path.join(scratch, "refresh-none"))
     refresh.build_as_of(sources, store, cutoff)
-    assert refresh.refresh_after(sources, store, cutoff) == []
+    assert refresh.refresh(sources, store) == []
     _assert_store_equals_rebuild(spark, sources, store)
 
 
@@ -89,7 +87,7 @@ def test_refresh_clears_a_year_left_empty_and_handles_moved_and_null_years(spark
     store = TradeStore(spark, os.path.join(scratch, "refresh-synthetic"))
     refresh.build_as_of(Sources, store, cutoff)
     assert sorted(r.year for r in store.fact().collect()) == [2023, 2023, 2024]
-    years = refresh.refresh_after(Sources, store, cutoff)
+    years = refresh.refresh(Sources, store)
     assert set(years) == {2022, 2023, None}
     assert {(r.year, float(r.value)) for r in store.fact().collect()} == {(2024, 3.0), (2022, 4.0), (None, 5.0)}
     _assert_store_equals_rebuild(spark, Sources, store)

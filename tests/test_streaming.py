@@ -8,6 +8,7 @@ landings of a path therefore arrive after the landing they supersede.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -56,8 +57,6 @@ def test_stream_matches_batch_and_restarts_cleanly(spark, small_dir, scratch):
 def test_replacement_file_moves_a_month_out_of_the_totals(spark, scratch):
     """Made-up landings: a file is replaced by a version whose records fall in
     another month, so the first month must leave the published totals."""
-    import datetime as dt
-
     from mercator import schemas as S
 
     def line(landing_id, date, value):
@@ -105,3 +104,44 @@ def test_compaction_keeps_results_and_later_batches_still_apply(spark, small_dir
             assert_same_rows(sink.current_fact(spark).collect(), before)
     batch_fact = ingest.ingest_trade_fact(sources.landed_files, sources.trade_lines)
     assert_same_rows(sink.current_fact(spark).collect(), batch_fact.collect())
+
+
+def _made_up_line(landing_id, date, value):
+    return (landing_id, 0, date, value, None, "Prov", "35", "AAA - Alpha", "AAA", None, "101",
+            "87032300", "87 - Vehicles", "8703 - Cars", "Small cars", "NMB", "Export")
+
+
+def _batch(spark, landings=(), lines=()):
+    """One micro-batch as the landing stream delivers it, from made-up rows."""
+    from pyspark.sql import functions as F
+
+    from mercator import schemas as S
+
+    left = spark.createDataFrame(list(landings), S.LANDED_FILES).withColumn("kind", F.lit("landing"))
+    right = spark.createDataFrame(list(lines), S.TRADE_LINES).withColumnRenamed("trade_type", "record_trade_type")
+    return left.unionByName(right.withColumn("kind", F.lit("record")), allowMissingColumns=True)
+
+
+def test_records_before_their_landing_wait_and_replays_after_compaction_change_nothing(spark, scratch):
+    def landing(i, month):
+        return (i, f"raw/2023/87/{month}_35.json", dt.datetime(2023, 2, i, tzinfo=dt.timezone.utc), 10, None)
+
+    sink = LandingStreamSink(os.path.join(scratch, "stream-order"))
+    sink(_batch(spark, [landing(1, "01")], [_made_up_line(1, "2023-01-01", "5"), _made_up_line(2, "2023-02-01", "7")]), 0)
+    assert [float(r.value) for r in sink.current_fact(spark).collect()] == [5.0]
+    last = _batch(spark, [landing(2, "02")], [_made_up_line(3, "2023-03-01", "9")])
+    sink(last, 1)
+
+    def state():
+        rows = sorted(float(r.value) for r in sink.current_fact(spark).collect())
+        return rows, sorted((r.date, float(r.value)) for r in sink.published_totals(spark).collect())
+
+    before = state()
+    assert before[0] == [5.0, 7.0]
+    sink.compact(spark)
+    assert state() == before
+    sink(last, 1)
+    assert state() == before
+    sink = LandingStreamSink(sink.root)
+    sink(_batch(spark, [landing(3, "03")]), 2)
+    assert state()[0] == [5.0, 7.0, 9.0]
