@@ -1,10 +1,9 @@
 """Page-level bundles: the overview page and the concentration-risk page.
 
 Each bundle is available as a dict of DataFrames (for programs) and as one
-long table (for publishing). In both, the filtered input is first reduced to
-one shared pre-aggregate; every section aggregates that pre-aggregate, so
-within one query Spark scans and shuffles the source once and reuses the
-exchange for every section.
+long table (for publishing). The concentration page stores one small pre-aggregate
+of the filtered input and derives every section from it; the sections of the
+overview page each aggregate the stored summary.
 """
 
 from __future__ import annotations
