@@ -89,6 +89,14 @@ JOB_SQL = {
     "late_landing_report": "late_landing_report",
     "partner_rank_changes": "partner_rank_changes",
     "concentration_trend_by_province": "concentration_trend_by_province",
+    "clean_trade_fact": "clean_trade_fact",
+    "dashboard_cube": "dashboard_cube",
+    "monthly_bulletin": "monthly_bulletin",
+    "chapter_price_index": "chapter_price_index",
+    "unit_value_outliers": "unit_value_outliers",
+    "partner_share_trend": "partner_share_trend",
+    "product_market_concentration": "product_market_concentration",
+    "comparative_advantage": "comparative_advantage",
 }
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercator.constants import NATIONAL_PROVINCE, TRADE_FLOWS_N
@@ -143,3 +143,27 @@ def trade_flows(
     return top_n(paths.where(F.col("value") > 0), n, ["province", "destination", "hs_chapter", "chapter_name"]).select(
         *FLOW_KEYS, "value"
     )
+
+
+def comparative_advantage(t1: DataFrame) -> DataFrame:
+    """Revealed comparative advantage of every province and chapter in exports, per year.
+
+    ``rca`` is the chapter's share of the province's exports by its share of
+    all provinces' exports: above 1, the province is specialised in it. A
+    ratio to a total of zero is null.
+    """
+    rows = provincial_rows(t1).where((F.col("trade_type") == "Export") & F.col("year").isNotNull() & F.col("hs_chapter").isNotNull())
+    sums = rows.groupBy(F.col("year").cast("int").alias("year"), "province", "hs_chapter").agg(
+        F.coalesce(F.sum("value"), F.lit(0)).cast(RESULT_MONEY).alias("value")
+    )
+
+    def total(*keys: str):
+        return F.sum("value").over(Window.partitionBy("year", *keys)).cast("double")
+
+    shares = sums.withColumns(
+        {
+            "province_share": F.try_divide(F.col("value").cast("double"), total("province")),
+            "overall_share": F.try_divide(total("hs_chapter"), total()),
+        }
+    )
+    return shares.withColumn("rca", F.try_divide("province_share", "overall_share"))

@@ -28,6 +28,7 @@ from mercator.constants import (
     HIGH_RISK_PCT,
     MODERATE_RISK,
     MODERATE_RISK_PCT,
+    NATIONAL_PROVINCE,
 )
 from mercator.functions.numeric import pct_of, round_half_away
 from mercator.operators.filters import TradeFilter, apply_filter
@@ -194,3 +195,36 @@ def concentration_trend_by_province(t1: DataFrame, n: int = CONCENTRATION_N) ->
     rows = t1.where(F.col("date").isNotNull())
     out = concentration_by(rows, ["province", "trade_type", "date"], dimensions=("market",), n=n)
     return out.select("province", "trade_type", "date", "top1_pct", "top3_pct", "top5_pct", "risk_level")
+
+
+def product_market_concentration(fact: DataFrame) -> DataFrame:
+    """How far each chapter, heading and commodity depends on few partners, with and without national rows.
+
+    Scope 'all' counts every row, 'provincial' only those of a named province.
+    The fact is first reduced to one row per flow, commodity and partner and
+    side (national or not); only those rows are repeated for levels and scopes.
+    """
+    coded = fact.where(F.col("hs_code").isNotNull())
+    named = F.coalesce(F.col("province") != F.lit(NATIONAL_PROVINCE), F.lit(False))
+    sums = coded.groupBy("trade_type", named.alias("named"), "hs_chapter", "hs_heading", "hs_code", "destination").agg(
+        F.sum("value").alias("value")
+    )
+    levels = {"total": F.lit(None).cast("string"), "chapter": F.col("hs_chapter"), "heading": F.col("hs_heading"),
+              "commodity": F.col("hs_code")}
+    level = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), c.alias("code")) for n, c in levels.items()]))
+    scopes = F.when(F.col("named"), F.array(F.lit("all"), F.lit("provincial"))).otherwise(F.array(F.lit("all")))
+    rows = sums.select("trade_type", "destination", "value", scopes.alias("scopes"), level.alias("l"))
+    rows = rows.select(F.explode("scopes").alias("scope"), "trade_type", "l.level", "l.code", "destination", "value")
+
+    by = ["scope", "trade_type", "level", "code"]
+    partners = rows.groupBy(*by, "destination").agg(F.sum("value").cast(RESULT_MONEY).alias("value"))
+    share = round_half_away(pct_of(F.col("value"), F.sum("value").over(Window.partitionBy(*by))))
+    ranked = partners.withColumns({"pct": share, "rank": rank_within(by, ["destination"])})
+
+    def top(k: int):
+        return round_half_away(F.coalesce(F.sum(F.when(F.col("rank") <= k, F.col("pct"))), F.lit(0.0)))
+
+    return ranked.groupBy(*by).agg(
+        F.sum("value").cast(RESULT_MONEY).alias("total_value"), F.count(F.lit(1)).alias("partners"),
+        top(1).alias("top1_pct"), top(3).alias("top3_pct"), top(5).alias("top5_pct"),
+    ).withColumn("risk_level", risk_level())

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from typing import Optional, Sequence, Tuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercator.constants import TOP_DESTINATIONS_N
+from mercator.constants import CODE_SEPARATOR, TOP_DESTINATIONS_N
+from mercator.functions.labels import coded_label_name
 from mercator.operators.filters import month_end, month_start
 from mercator.operators.labels import with_partner_display
 from mercator.operators.ranking import rank_within
@@ -143,3 +144,48 @@ def top_destinations_by_year(measures: DataFrame, partner_overrides: DataFrame,
     )
     return ranked_destinations(rows, ["year", "trade_type"], partner_overrides, n)
 
+
+
+# Longest names that the printed product table shows in full.
+HEADING_NAME_CHARS = 40
+COMMODITY_NAME_CHARS = 30
+
+
+def _code_and_name(code: str, name: Column, longest: int) -> Column:
+    short = F.when(F.length(name) > longest, F.concat(F.substring(name, 1, longest), F.lit("..."))).otherwise(name)
+    return F.concat(F.col(code), F.coalesce(F.concat(F.lit(CODE_SEPARATOR), short), F.lit("")))
+
+
+def exact_share_text(part: str, whole: str) -> Column:
+    """Share of one money column in another with one decimal, halves away from zero (``12.3%``).
+
+    Worked out on whole numbers, so no half is lost to binary fractions. Null if the whole is zero.
+    """
+    cents = "cast({} * 100 as decimal(38,0))"
+    a, b = cents.format(f"abs({part})"), cents.format(f"abs({whole})")
+    tenths = F.expr(f"case when {whole} <> 0 then (2000 * {a} + {b}) div (2 * {b}) end")
+    sign = F.when((F.signum(part) * F.signum(whole) < 0) & (tenths > 0), "-").otherwise("")
+    return F.concat(sign, F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"), F.lit("%"))
+
+
+def monthly_bulletin(fact: DataFrame) -> DataFrame:
+    """Every commodity's month and flow as printable text: month, names, money and share.
+
+    Of several names for one code the last by code point is printed; a code without a name stands alone.
+    """
+    rows = fact.where(F.col("date").isNotNull() & F.col("hs_code").isNotNull())
+    sums = rows.groupBy(F.trunc("date", "month").cast("date").alias("date"), "trade_type", "hs_code", "hs_heading").agg(
+        F.max(coded_label_name(F.col("heading"))).alias("heading"),
+        F.max("commodity").alias("commodity"),
+        F.sum("value").cast(RESULT_MONEY).alias("value"),
+    )
+    month_total = F.sum("value").over(Window.partitionBy("date", "trade_type")).cast(RESULT_MONEY)
+    return sums.withColumn("_total", month_total).select(
+        "date", "trade_type", "hs_code",
+        F.date_format("date", "MMM yyyy").alias("month_label"),
+        _code_and_name("hs_heading", F.col("heading"), HEADING_NAME_CHARS).alias("heading_label"),
+        _code_and_name("hs_code", F.col("commodity"), COMMODITY_NAME_CHARS).alias("commodity_label"),
+        "value",
+        F.concat(F.lit("$"), F.format_number("value", 2)).alias("value_text"),
+        exact_share_text("value", "_total").alias("share_text"),
+    )

@@ -26,17 +26,21 @@ from pyspark.sql import functions as F
 from mercator import schemas as S
 from mercator.operators import (
     audit,
+    cleaning,
     comparison,
     concentration,
     coverage,
+    cube,
     dependency,
     hierarchy,
     ingest,
     labels,
     options,
     overview,
+    prices,
     profile,
     reports,
+    revisions,
     trends,
 )
 from mercator.operators.filters import TradeFilter, filtered_fact as apply_fact_filter
@@ -545,3 +549,74 @@ def partner_rank_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def concentration_trend_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market concentration ratios and risk for every province, flow and month."""
     return concentration.concentration_trend_by_province(_data(spark, source_dir).t1)
+
+
+# ---------------------------------------------------------------- publication
+
+
+def _cleaned(spark: SparkSession, source_dir: str) -> TradeStore:
+    """Write the clean fact, its quarantine and the counts, and publish them together."""
+    fact = _data(spark, source_dir).fact
+    repaired = cleaning.repaired(fact)
+    store = _store(spark, source_dir, "clean_trade_fact")
+    store.write_summary("clean_fact", cleaning.clean_rows(repaired))
+    store.write_table("clean_quarantine", cleaning.set_aside(repaired))
+    clean = store.read("clean_fact", S.FACT)
+    quarantine = spark.read.parquet(store.path("clean_quarantine"))
+    store.write_table("cleaning_audit", cleaning.cleaning_audit(fact, clean, quarantine))
+    store.commit()
+    return store
+
+
+def clean_trade_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with repaired texts and codes, without unusable and repeated rows."""
+    return _cleaned(spark, source_dir).read("clean_fact", S.FACT)
+
+
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many fact rows the cleaning reads, returns, sets aside and drops as repeats."""
+    return _cleaned(spark, source_dir).read("cleaning_audit", S.CLEANING_AUDIT)
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures for every combination of filters, stored for lookup."""
+    store = _store(spark, source_dir, "dashboard_cube")
+    store.write_table("dashboard_cube", cube.dashboard_cube(_data(spark, source_dir).t1))
+    store.commit()
+    return store.read("dashboard_cube", S.DASHBOARD_CUBE)
+
+
+def release_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each trade month's total changed as late and replacement files landed."""
+    sources = TradeSources.load(spark, source_dir)
+    return revisions.release_revisions(sources.landed_files, sources.trade_lines)
+
+
+def monthly_bulletin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly product table as printable text."""
+    return reports.monthly_bulletin(_data(spark, source_dir).fact)
+
+
+def chapter_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index per commodity and per chapter."""
+    return prices.chapter_price_index(_data(spark, source_dir).fact)
+
+
+def unit_value_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records whose price per unit is implausible for their commodity."""
+    return prices.unit_value_outliers(_data(spark, source_dir).fact)
+
+
+def partner_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each partner's share of each province's value by month, with its overall rank."""
+    return dependency.partner_share_trend(_data(spark, source_dir).t1)
+
+
+def product_market_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market concentration and risk band of every chapter, heading and commodity."""
+    return concentration.product_market_concentration(_data(spark, source_dir).fact)
+
+
+def comparative_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each province specialises in: revealed comparative advantage in exports, per year."""
+    return comparison.comparative_advantage(_data(spark, source_dir).t1)

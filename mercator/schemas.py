@@ -138,6 +138,24 @@ HEADING_SUMMARY = StructType(
 HEADING_SUMMARY_COLUMNS = [f.name for f in HEADING_SUMMARY.fields]
 HEADING_SUMMARY_KEY = CHAPTER_SUMMARY_KEY + ["hs_heading", "heading_name"]
 
+DASHBOARD_CUBE = nullable_struct(
+    ("year", IntegerType()),
+    ("trade_type", StringType()),
+    ("province", StringType()),
+    ("destination", StringType()),
+    ("hs_chapter", StringType()),
+    ("total_value", RESULT_MONEY),
+    ("total_records", LongType()),
+    ("avg_monthly", DoubleType()),
+)
+
+CLEANING_AUDIT = nullable_struct(
+    ("rows_read", LongType()),
+    ("rows_returned", LongType()),
+    ("rows_quarantined", LongType()),
+    ("repeats_dropped", LongType()),
+)
+
 HS_LOOKUP = nullable_struct(
     ("hs_level", StringType()),
     ("hs_code", StringType()),

@@ -106,7 +106,7 @@ class TradeStore:
         self._add_years("fact", fact_with_lineage)
 
     def write_summary(self, table: str, summary: DataFrame) -> None:
-        """Write T1 or T2 partitioned by year."""
+        """Write T1, T2 or another table with their keys, partitioned by year."""
         self._state[table] = []
         self._add_years(table, summary)
 
