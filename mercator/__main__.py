@@ -5,6 +5,7 @@ Run with ``spark-submit`` (or ``python -m mercator`` for a local session)::
     python -m mercator build   --source /data/trade --store /shared/trade-store
     python -m mercator refresh --source /data/trade --store /shared/trade-store
     python -m mercator run     --source /data/trade --job province_scorecard --out /shared/reports/scorecard
+    python -m mercator run     --source /data/trade --job top_headings --filter hs_chapter=87 --filter trade_type=Export
     python -m mercator jobs
 """
 
@@ -14,6 +15,7 @@ import argparse
 import inspect
 import sys
 
+from mercator.operators.filters import TradeFilter
 from mercator.plans import build, jobs, refresh
 from mercator.session import get_session
 from mercator.sources.store import TradeStore
@@ -25,7 +27,7 @@ def _job_names() -> list:
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
     )
 
 
@@ -40,6 +42,7 @@ def main(argv=None) -> int:
     run.add_argument("--source", required=True)
     run.add_argument("--job", required=True, choices=_job_names())
     run.add_argument("--out", help="write the result here as Parquet (default: print up to 50 rows)")
+    run.add_argument("--filter", action="append", default=[], metavar="KEY=VALUE", help="keep matching records only; may be repeated")
     sub.add_parser("jobs")
     args = parser.parse_args(argv)
 
@@ -49,13 +52,22 @@ def main(argv=None) -> int:
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
 
+    options = {}
+    if args.command == "run" and args.filter:
+        if "f" not in inspect.signature(getattr(jobs, args.job)).parameters:
+            parser.error(f"{args.job} takes no filter")
+        try:
+            options["f"] = TradeFilter.from_texts(args.filter)
+        except ValueError as problem:
+            parser.error(str(problem))
+
     spark = get_session()
     if args.command == "build":
         build.build_store(TradeSources.load(spark, args.source), TradeStore(spark, args.store))
     elif args.command == "refresh":
         refresh.refresh(TradeSources.load(spark, args.source), TradeStore(spark, args.store))
     else:
-        result = getattr(jobs, args.job)(spark, args.source)
+        result = getattr(jobs, args.job)(spark, args.source, **options)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

@@ -1,6 +1,6 @@
 """The dashboard filter as one Spark predicate.
 
-A :class:`TradeFilter` has nine optional keys. A key that is ``None`` or the
+A :class:`TradeFilter` has ten optional keys. A key that is ``None`` or the
 text ``'All'`` is unset; the empty filter keeps every row. Values are bound as
 typed literals, so labels containing quotes, accents or trailing spaces match
 exactly. A null in a tested column fails that test.
@@ -26,6 +26,9 @@ DateLike = Union[dt.date, str, None]
 
 UNSET = "All"
 
+# Keys that are switches; the others hold a value or nothing.
+_SWITCHES = ("exclude_usa", "exclude_national")
+
 # Filter key -> column it tests.
 _EQUALITY_COLUMNS = {
     "trade_type": "trade_type",
@@ -76,6 +79,7 @@ class TradeFilter:
     hs_heading: Optional[str] = None
     hs_commodity: Optional[str] = None
     exclude_usa: bool = False
+    exclude_national: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "start_date", _as_date(self.start_date))
@@ -83,7 +87,8 @@ class TradeFilter:
         for key in _EQUALITY_COLUMNS:
             if not _is_set(getattr(self, key)):
                 object.__setattr__(self, key, None)
-        object.__setattr__(self, "exclude_usa", bool(self.exclude_usa))
+        for key in _SWITCHES:
+            object.__setattr__(self, key, bool(getattr(self, key)))
 
     @classmethod
     def for_months(cls, first_month: Optional[str], last_month: Optional[str], **keys) -> "TradeFilter":
@@ -94,6 +99,22 @@ class TradeFilter:
             **keys,
         )
 
+    @classmethod
+    def from_texts(cls, settings: Iterable[str]) -> "TradeFilter":
+        """Filter from texts such as ``hs_chapter=87`` and ``exclude_usa=true``."""
+        keys = {}
+        for setting in settings:
+            key, separator, value = setting.partition("=")
+            if not separator or key not in {f.name for f in fields(cls)}:
+                raise ValueError(f"not a filter setting: {setting!r}")
+            if key in _SWITCHES:
+                if value not in ("true", "false"):
+                    raise ValueError(f"{key} takes true or false, not {value!r}")
+                keys[key] = value == "true"
+            else:
+                keys[key] = value
+        return cls(**keys)
+
     @classmethod
     def for_year(cls, year: int, **keys) -> "TradeFilter":
         """Calendar-year filter (1 January to 31 December)."""
@@ -101,11 +122,11 @@ class TradeFilter:
 
     def without(self, *keys: str) -> "TradeFilter":
         """A copy with ``keys`` unset (queries that ignore some keys)."""
-        return replace(self, **{k: (False if k == "exclude_usa" else None) for k in keys})
+        return replace(self, **{k: (False if k in _SWITCHES else None) for k in keys})
 
     def is_set(self, key: str) -> bool:
         value = getattr(self, key)
-        return bool(value) if key == "exclude_usa" else value is not None
+        return value if key in _SWITCHES else value is not None
 
     def set_keys(self) -> list:
         return [f.name for f in fields(self) if self.is_set(f.name)]
@@ -135,6 +156,8 @@ class TradeFilter:
         if self.exclude_usa and "exclude_usa" not in ignore:
             tests.append(F.col("destination").isNotNull())
             tests.append(~F.col("destination").startswith(US_PARTNER_PREFIX))
+        if self.exclude_national and "exclude_national" not in ignore:
+            tests.append(F.col("province") != F.lit(NATIONAL_PROVINCE))
         return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 

@@ -12,8 +12,8 @@ schemas, derives what it needs with Spark, and returns a lazy DataFrame.
   every question, with each question routed to the coarsest stored table
   that answers it exactly.
 
-Dashboard jobs use their default parameters (the empty filter, unless noted);
-the operators they call take any :class:`~mercator.operators.filters.TradeFilter`.
+Dashboard jobs take any :class:`~mercator.operators.filters.TradeFilter` as a
+third argument; without one they answer for all data.
 """
 
 from __future__ import annotations
@@ -206,9 +206,9 @@ def enrich_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.enrich_records(data.fact, s.chapter_names, s.heading_names, s.commodity_names)
 
 
-def filtered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def filtered_fact(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Fact rows passing the dashboard filter (the empty filter keeps all)."""
-    return apply_fact_filter(_data(spark, source_dir).fact, DEFAULT_FILTER)
+    return apply_fact_filter(_data(spark, source_dir).fact, f)
 
 
 def record_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,97 +263,97 @@ def commodity_options(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- overview
 
 
-def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Total value, record count and mean monthly value."""
-    return overview.overview_kpis(_data(spark, source_dir).measures(DEFAULT_FILTER))
+    return overview.overview_kpis(_data(spark, source_dir).measures(f))
 
 
-def monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_series(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Value per month, oldest first."""
-    return overview.monthly_series(_data(spark, source_dir).measures(DEFAULT_FILTER))
+    return overview.monthly_series(_data(spark, source_dir).measures(f))
 
 
-def top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_destinations(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The ten largest partners by value."""
     data = _data(spark, source_dir)
-    return overview.top_destinations(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
+    return overview.top_destinations(data.measures(f), data.sources.partner_overrides)
 
 
-def top_provinces(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_provinces(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Provinces ranked by value."""
-    return overview.top_provinces(_data(spark, source_dir).measures(DEFAULT_FILTER))
+    return overview.top_provinces(_data(spark, source_dir).measures(f))
 
 
-def top_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_chapters(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The twenty largest chapters with short name and category."""
     data = _data(spark, source_dir)
     s = data.sources
-    return overview.top_chapters(data.measures(DEFAULT_FILTER), s.chapter_summaries, s.category_ranges)
+    return overview.top_chapters(data.measures(f), s.chapter_summaries, s.category_ranges)
 
 
-def top_headings(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_headings(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The largest headings of the selected chapter (none without a chapter)."""
     data = _data(spark, source_dir)
-    return overview.top_headings(data.measures(DEFAULT_FILTER, with_heading=True), DEFAULT_FILTER)
+    return overview.top_headings(data.measures(f, with_heading=True), f)
 
 
-def contextual_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def contextual_breakdown(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The total broken down along what the filter leaves open."""
     data = _data(spark, source_dir)
     return overview.contextual_breakdown(
-        data.measures(DEFAULT_FILTER), DEFAULT_FILTER, data.sources.partner_overrides
+        data.measures(f), f, data.sources.partner_overrides
     )
 
 
-def share_of_shown(spark: SparkSession, source_dir: str) -> DataFrame:
+def share_of_shown(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Each listed top chapter's share of the listed chapters."""
-    return overview.share_of_shown(top_chapters(spark, source_dir))
+    return overview.share_of_shown(top_chapters(spark, source_dir, f))
 
 
-def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_hierarchy(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Category -> chapter subtotals over the top chapters."""
-    return hierarchy.category_hierarchy(top_chapters(spark, source_dir))
+    return hierarchy.category_hierarchy(top_chapters(spark, source_dir, f))
 
 
-def heading_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+def heading_hierarchy(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Category -> chapter -> heading subtotals for the selected chapter."""
     data = _data(spark, source_dir)
     return hierarchy.heading_hierarchy(
-        top_headings(spark, source_dir), top_chapters(spark, source_dir), DEFAULT_FILTER, data.sources.category_ranges
+        top_headings(spark, source_dir, f), top_chapters(spark, source_dir, f), f, data.sources.category_ranges
     )
 
 
-def overview_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_bundle(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """KPIs, trend and the four rankings for one filter, as one long table."""
-    return bundles.overview_bundle_table(_data(spark, source_dir), DEFAULT_FILTER)
+    return bundles.overview_bundle_table(_data(spark, source_dir), f)
 
 
 # ---------------------------------------------------------------- concentration
 
 
-def market_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+def market_concentration(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The ten largest partners and their share of all partners' value."""
-    return concentration.market_concentration(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return concentration.market_concentration(_data(spark, source_dir).t1, f)
 
 
-def product_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_concentration(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The ten largest chapters and their share of all chapters' value."""
-    return concentration.product_concentration(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return concentration.product_concentration(_data(spark, source_dir).t1, f)
 
 
-def concentration_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+def concentration_ratios(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Top-1, top-3 and top-5 shares for partners and chapters."""
-    return concentration.concentration_ratios(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return concentration.concentration_ratios(_data(spark, source_dir).t1, f)
 
 
-def concentration_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def concentration_risk(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Risk band of the top-1 share for partners and chapters."""
-    return concentration.concentration_risk(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return concentration.concentration_risk(_data(spark, source_dir).t1, f)
 
 
-def top_five_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_five_mix(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The five largest partners' shares and their shares among the five."""
-    return concentration.top_five_mix(market_concentration(spark, source_dir))
+    return concentration.top_five_mix(market_concentration(spark, source_dir, f))
 
 
 def concentration_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,46 +366,46 @@ def concentration_by_province(spark: SparkSession, source_dir: str) -> DataFrame
     return concentration.concentration_by_province(_data(spark, source_dir).t1)
 
 
-def report_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_table(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Partner concentration as formatted money and share text."""
-    return reports.report_table(market_concentration(spark, source_dir))
+    return reports.report_table(market_concentration(spark, source_dir, f))
 
 
-def scale_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def scale_values(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The partner ranking in one display unit chosen from the grand total."""
     data = _data(spark, source_dir)
-    measures = data.measures(DEFAULT_FILTER)
+    measures = data.measures(f)
     ranking = overview.top_destinations(measures, data.sources.partner_overrides)
     grand_total = overview.overview_kpis(measures).select("total_value").scalar()
     return reports.scale_values(ranking, grand_total).select("destination", "value", "scaled_value", "unit_suffix")
 
 
-def concentration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def concentration_report(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The concentration-risk page (shares, ratios, risk, matrix, pivot, alerts) as one long table."""
-    return bundles.concentration_report_table(_data(spark, source_dir), DEFAULT_FILTER)
+    return bundles.concentration_report_table(_data(spark, source_dir), f)
 
 
 # ---------------------------------------------------------------- dependency
 
 
-def dependency_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def dependency_matrix(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Each partner's share of each province's value."""
-    return dependency.dependency_matrix(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return dependency.dependency_matrix(_data(spark, source_dir).t1, f)
 
 
-def dependency_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+def dependency_pivot(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Province x partner share grid for the ten largest partners (long form)."""
     data = _data(spark, source_dir)
     return dependency.dependency_pivot(
-        dependency.dependency_matrix(data.t1, DEFAULT_FILTER), data.sources.partner_overrides
+        dependency.dependency_matrix(data.t1, f), data.sources.partner_overrides
     )
 
 
-def dependency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def dependency_alerts(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Province-partner pairs where the partner holds at least half of the province's value."""
     data = _data(spark, source_dir)
     return dependency.dependency_alerts(
-        dependency.dependency_matrix(data.t1, DEFAULT_FILTER), data.sources.partner_overrides
+        dependency.dependency_matrix(data.t1, f), data.sources.partner_overrides
     )
 
 
@@ -417,49 +417,49 @@ def dependency_matrix_by_year(spark: SparkSession, source_dir: str) -> DataFrame
 # ---------------------------------------------------------------- province comparison
 
 
-def province_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
+def province_diversity(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Per province: total value and distinct partner and chapter counts."""
-    return comparison.province_diversity(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return comparison.province_diversity(_data(spark, source_dir).t1, f)
 
 
-def province_diversity_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def province_diversity_approx(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Province diversity with approximate distinct counts (HyperLogLog++)."""
-    return comparison.province_diversity_approx(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return comparison.province_diversity_approx(_data(spark, source_dir).t1, f)
 
 
-def leading_partner(spark: SparkSession, source_dir: str) -> DataFrame:
+def leading_partner(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Each province's largest partner."""
-    return comparison.leading_partner(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return comparison.leading_partner(_data(spark, source_dir).t1, f)
 
 
-def leading_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+def leading_chapter(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Each province's largest chapter, labelled code and name."""
-    return comparison.leading_chapter(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return comparison.leading_chapter(_data(spark, source_dir).t1, f)
 
 
-def province_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def province_scorecard(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Province comparison: totals, counts, leading partner and chapter."""
-    return comparison.province_scorecard(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return comparison.province_scorecard(_data(spark, source_dir).t1, f)
 
 
-def trade_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+def trade_flows(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The 200 largest province -> partner -> chapter paths."""
-    return comparison.trade_flows(_data(spark, source_dir).t1, DEFAULT_FILTER)
+    return comparison.trade_flows(_data(spark, source_dir).t1, f)
 
 
 # ---------------------------------------------------------------- multi-period
 
 
-def top_destinations_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_destinations_by_year(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The ten largest partners of every year and flow."""
     data = _data(spark, source_dir)
-    return reports.top_destinations_by_year(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
+    return reports.top_destinations_by_year(data.measures(f), data.sources.partner_overrides)
 
 
-def period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_comparison(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The partner ranking for 2023 and 2024, exports and imports."""
     data = _data(spark, source_dir)
-    return reports.period_comparison(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
+    return reports.period_comparison(data.measures(f), data.sources.partner_overrides)
 
 
 # ---------------------------------------------------------------- streaming
@@ -485,22 +485,22 @@ def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- drill-down and trends
 
 
-def top_headings_by_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_headings_by_chapter(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """The twenty largest headings of every chapter, with their share of the chapter."""
-    return trends.top_headings_by_chapter(_data(spark, source_dir).measures(DEFAULT_FILTER, with_heading=True))
+    return trends.top_headings_by_chapter(_data(spark, source_dir).measures(f, with_heading=True))
 
 
-def heading_tree_by_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+def heading_tree_by_chapter(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Chapter -> heading subtotals of the twenty largest headings, for every chapter."""
     data = _data(spark, source_dir)
-    top = trends.top_headings_by_chapter(data.measures(DEFAULT_FILTER, with_heading=True))
+    top = trends.top_headings_by_chapter(data.measures(f, with_heading=True))
     return trends.heading_tree_by_chapter(top, data.sources.category_ranges)
 
 
-def partner_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def partner_trend(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
     """Monthly value of each of the ten largest partners."""
     data = _data(spark, source_dir)
-    return trends.partner_trend(data.measures(DEFAULT_FILTER), data.sources.partner_overrides)
+    return trends.partner_trend(data.measures(f), data.sources.partner_overrides)
 
 
 def partner_growth(spark: SparkSession, source_dir: str) -> DataFrame:

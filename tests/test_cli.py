@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from mercator.__main__ import main
 from mercator.plans import jobs
 from mercator.session import cluster_conf
@@ -23,6 +26,22 @@ def test_run_writes_the_job_result(spark, small_dir, scratch):
     assert_same_rows(spark.read.parquet(out).collect(), jobs.province_scorecard(spark, small_dir).collect())
 
 
+def test_run_with_a_filter(spark, small_dir, scratch):
+    out = os.path.join(scratch, "cli-headings")
+    chosen = ["--filter", "hs_chapter=87", "--filter", "trade_type=Export", "--filter", "exclude_national=true"]
+    assert main(["run", "--source", small_dir, "--job", "top_headings", "--out", out, *chosen]) == 0
+    rows = jobs.ingest_trade_fact(spark, small_dir).where("hs_chapter = '87' and trade_type = 'Export'")
+    sums = rows.where("province <> 'Canada (Total)'").groupBy("hs_heading").agg(F.sum("value").alias("value")).collect()
+    largest = sorted((r.value for r in sums), key=lambda v: (v is not None, v or 0), reverse=True)[:20]
+    assert largest and [r.value for r in spark.read.parquet(out).orderBy(F.desc("value")).collect()] == largest
+
+
+@pytest.mark.parametrize("wrong", ["chapter=87", "hs_chapter", "exclude_usa=yes"])
+def test_wrong_filters_are_refused(wrong):
+    with pytest.raises(SystemExit):
+        main(["run", "--source", "x", "--job", "top_headings", "--filter", wrong])
+
+
 def test_build_then_refresh(spark, small_dir, scratch):
     root = os.path.join(scratch, "cli-store")
     assert main(["build", "--source", small_dir, "--store", root]) == 0
