@@ -109,9 +109,9 @@ def with_chapter_labels(df: DataFrame, chapter_summaries: DataFrame, category_ra
 
 def split_coded_labels(fact: DataFrame) -> DataFrame:
     """Distinct partner and chapter labels of F split into code and name."""
-    partners = fact.select(F.lit("destination").alias("kind"), F.col("destination").alias("label"))
-    chapters = fact.select(F.lit("chapter").alias("kind"), F.col("chapter").alias("label"))
-    labels = partners.unionByName(chapters).where(F.col("label").isNotNull()).distinct()
+    pairs = fact.select("destination", "chapter").distinct()
+    both = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("label")) for c in ("destination", "chapter")])
+    labels = pairs.select(F.inline(both)).where(F.col("label").isNotNull()).distinct()
     return labels.select(
         "kind",
         "label",

@@ -190,13 +190,13 @@ def label_partners(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Short name of every chapter code."""
     data = _data(spark, source_dir)
-    return labels.label_chapters(data.fact, data.sources.chapter_summaries)
+    return labels.label_chapters(data.t1, data.sources.chapter_summaries)
 
 
 def categorize_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product category and colour of every chapter code."""
     data = _data(spark, source_dir)
-    return labels.categorize_chapters(data.fact, data.sources.category_ranges)
+    return labels.categorize_chapters(data.t1, data.sources.category_ranges)
 
 
 def enrich_records(spark: SparkSession, source_dir: str) -> DataFrame:
