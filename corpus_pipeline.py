@@ -19,8 +19,14 @@ from mercator.plans.workspace import shared_root
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without any letters go."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Set ``lang`` to the predicted language; documents without any letters go.
+
+    If no document has a label to learn from, ``lang`` stays as it is.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letters(F.col("text")))
+    found = language_id.identify(docs, model)
     found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
     return with_outputs(found, {"lang": F.col("lang_pred")}).select(*docs.columns)
 

@@ -105,14 +105,24 @@ class LanguageModel:
         return self._rows[np.fromiter(map(row_of.__getitem__, words), np.int64, len(words))].sum(axis=0)
 
 
+def has_letters(text: Column) -> Column:
+    """True for the texts whose language can be predicted; false for null."""
+
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and _WORDS.search(t)) for t in texts], dtype=bool)
+
+    return text_function(search, "boolean")(text)
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn a model from the rows with a text and a language.
+    """Learn a model from the rows with a text and a language; blank and ``und`` name none.
 
     Reads at most about :data:`MAX_TRAINING_DOCS` rows and keeps at most
     :data:`MAX_ENTRIES` entries per language and length, so the model has a
     fixed size however large the table is.
     """
     rows = labelled.select(column(text_col).alias("text"), column(lang_col).alias("lang")).dropna()
+    rows = rows.where(~F.trim("lang").isin("", UNDETERMINED))
     share = min(1.0, MAX_TRAINING_DOCS / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 

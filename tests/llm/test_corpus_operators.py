@@ -8,6 +8,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercator.llm import components, decontamination, minhash, revisits, simhash, substring_dedup
 
 SCHEMA = "doc_id long, text string, n_hit string, starts string"
@@ -29,6 +30,22 @@ def corpus(seed=3):
     return list(enumerate(texts))
 
 
+def test_documents_without_labels_keep_their_language_and_stay(spark):
+    texts = ["the old house", "12 !?", "", None, "das Haus"]
+    for label in (None, "", "und"):
+        docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.identify_languages(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == [(0, texts[0], label), (4, texts[4], label)]
+
+
+def test_labelled_documents_get_a_language_and_those_without_letters_go(spark):
+    rows = [(1, "the old house the house", "en"), (2, "the house", None), (3, "12", "en"), (4, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {1: "en", 2: "en"}
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     texts = corpus()
     got = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(documents(spark, texts), window=6).collect()}
