@@ -45,7 +45,7 @@ def words_of(text: str | None) -> list[bytes]:
 class BenchmarkSuffixes:
     """Every suffix of every item, cut after ``window`` words, as sortable keys."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
         self.window = window
         self.codes: dict[bytes, int] = {}
         self.ids, self.item, self.start, self.length = [], [], [], []
@@ -62,9 +62,9 @@ class BenchmarkSuffixes:
         self.keys = np.array(keys, ">u4").reshape(len(keys), window)
         self.shortest = min(self.length, default=window)
 
-    def find(self, docs: list[list[bytes]]) -> list[list[tuple[str, int, int, int]]]:
+    def find(self, docs: list[list[bytes]]) -> list[list[tuple[str | None, int, int, int]]]:
         """For each document of one shard its matches: item id, place in the item, place in the document, words."""
-        found: list[list[tuple[str, int, int, int]]] = [[] for _ in docs]
+        found: list[list[tuple[str | None, int, int, int]]] = [[] for _ in docs]
         if not self.length:
             return found
         sizes = np.array([len(d) + self.window for d in docs])  # zeros after each document keep matches inside it
@@ -105,9 +105,10 @@ class BenchmarkSuffixes:
         return found
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, str]]]:
-    """The items that have words, in blocks of bounded size."""
-    items = benchmark.select(column(id_col).cast("string").alias("id"), column(text_col).alias("text")).dropna()
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str | None, str]]]:
+    """The items that have a text, in blocks of bounded size."""
+    items = benchmark.select(column(id_col).cast("string").alias("id"), column(text_col).alias("text"))
+    items = items.dropna(subset=["text"])
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / MAX_BENCHMARK_BYTES))
     for block in range(blocks):
@@ -148,8 +149,9 @@ def find_matches(
     ``matches`` lists the longest verbatim matches: item id (as text), first
     word in the item, first word in the document, and number of words.
     ``n_hit`` counts the document's words inside any match. Null and empty
-    texts have no words; items without an id or text are ignored, repeated
-    items count once. Existing columns of these names are replaced.
+    texts have no words; items without a text are ignored, repeated items count
+    once, and matches of items without an id have a null ``item_id``. Existing
+    columns of these names are replaced.
     """
     spark = docs.sparkSession
     result = with_outputs(docs, {"matches": F.array().cast(MATCHES), "n_words": F.lit(0).cast("long")})
@@ -183,7 +185,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: words, words inside benchmark passages, and the items found."""
+    """Per document: words, words inside benchmark passages, and the items found.
+
+    All items without an id count as one in ``n_items``.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = find_matches(docs, read_table(spark, folder, "benchmark"))
     items = F.array_sort(F.array_distinct(F.col("matches.item_id")))

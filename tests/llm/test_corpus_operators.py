@@ -83,6 +83,15 @@ def test_matches_are_the_longest_and_cover_the_right_words(spark):
     assert decontamination.decontaminate(documents(spark, texts), items.limit(0)).count() == len(texts)
 
 
+def test_benchmark_items_without_an_id_are_searched(spark):
+    items = spark.createDataFrame([(None, "alpha beta gamma"), (None, "delta"), (1, "zeta eta")], "item_id long, text string")
+    docs = documents(spark, [(1, "so alpha beta gamma delta"), (2, "zeta eta delta"), (3, "alpha beta")])
+    rows = {r.doc_id: r for r in decontamination.find_matches(docs, items).collect()}
+    assert {i: r.n_hit for i, r in rows.items()} == {1: 4, 2: 3, 3: 0}
+    assert sorted(map(tuple, rows[1].matches), key=str) == [(None, 0, 1, 3), (None, 0, 4, 1)]
+    assert [r.doc_id for r in decontamination.decontaminate(docs, items).collect()] == [3]
+
+
 def test_a_large_benchmark_is_searched_in_several_passes(spark, monkeypatch):
     items = spark.createDataFrame([(i, f"item number n{i}") for i in range(9)], "item_id long, text string")
     docs = documents(spark, [(1, " ".join(f"item number n{i}" for i in range(9))), (2, "item number")])
