@@ -21,7 +21,7 @@ from mercator.llm.frames import column, read_table, text_function, with_fields
 UNDETERMINED = "und"
 #: Lengths of the character n-grams, longest first.
 GRAM_SIZES = (5, 4, 3, 2, 1)
-#: At most about so many labelled documents are learned from, chosen by a hash of their text.
+#: At most about so many texts of each language are learned from, chosen by their hash.
 MAX_TRAINING_DOCS = 5_000
 #: The most frequent words and n-grams of each length that the model keeps for each language.
 MAX_ENTRIES = 10_000
@@ -114,17 +114,26 @@ def has_letters(text: Column) -> Column:
     return text_function(search, "boolean")(text)
 
 
+def training_texts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(text, lang) to learn from: all distinct texts of a language, or about :data:`MAX_TRAINING_DOCS` if it has more."""
+    rows = labelled.select(column(text_col).alias("text"), column(lang_col).alias("lang")).dropna()
+    rows = rows.where(~F.trim("lang").isin("", UNDETERMINED))
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    large = texts.where(F.col("texts") > MAX_TRAINING_DOCS)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+    share = F.coalesce(MAX_TRAINING_DOCS / F.col("texts"), F.lit(1.0))
+    return rows.join(F.broadcast(large), "lang", "left").where(place < share).select("text", "lang").distinct()
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn a model from the rows with a text and a language; blank and ``und`` name none.
 
-    Reads at most about :data:`MAX_TRAINING_DOCS` rows and keeps at most
-    :data:`MAX_ENTRIES` entries per language and length, so the model has a
-    fixed size however large the table is.
+    Learns from at most about :data:`MAX_TRAINING_DOCS` texts of each language,
+    copies counted once, and keeps at most :data:`MAX_ENTRIES` entries per
+    language and length, so the model has a fixed size however large the table
+    is.
     """
-    rows = labelled.select(column(text_col).alias("text"), column(lang_col).alias("lang")).dropna()
-    rows = rows.where(~F.trim("lang").isin("", UNDETERMINED))
-    share = min(1.0, MAX_TRAINING_DOCS / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = training_texts(labelled, text_col, lang_col)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

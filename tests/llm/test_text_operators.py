@@ -39,6 +39,16 @@ def test_language_without_training_rows_is_undetermined(spark):
     assert language_id.identify(documents(spark, []), model).count() == 0
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_TRAINING_DOCS", 100)
+    rows = [(i, f"{ENGLISH} {i}", "en") for i in range(4_000)] + [(i, GERMAN, "de") for i in range(2_000)]
+    docs = documents(spark, [*rows, (1, "la vieja casa", "es")])
+    learned = {r.lang: r["count"] for r in language_id.training_texts(docs).groupBy("lang").count().collect()}
+    assert 50 < learned.pop("en") < 150
+    assert learned == {"de": 1, "es": 1}
+    assert language_id.train(docs).predict("la vieja casa")[0] == "es"
+
+
 def test_bpe_equals_the_reference_tokenizer_and_decodes_back(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     encoding = tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
