@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 GRAM_SIZES = (5, 4, 3, 2, 1)
 #: At most about so many texts of each language are learned from, chosen by their hash.
 MAX_TRAINING_DOCS = 5_000
-#: The most frequent words and n-grams of each length that the model keeps for each language.
+#: The most frequent words and n-grams of each length that each language adds to the model.
 MAX_ENTRIES = 10_000
 #: Weight of each step from whole words down to shorter n-grams.
 BACKOFF = 0.5
@@ -129,9 +129,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     """Learn a model from the rows with a text and a language; blank and ``und`` name none.
 
     Learns from at most about :data:`MAX_TRAINING_DOCS` texts of each language,
-    copies counted once, and keeps at most :data:`MAX_ENTRIES` entries per
-    language and length, so the model has a fixed size however large the table
-    is.
+    copies counted once. Each language chooses at most :data:`MAX_ENTRIES`
+    entries of each length, so the model has a fixed size however large the
+    table is.
     """
     sample = training_texts(labelled, text_col, lang_col)
 
@@ -155,10 +155,12 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
         sample.mapInPandas(count, "lang string, size int, entry string, n long")
         .groupBy("lang", "size", "entry")
         .agg(F.sum("n").alias("n"))
-        .where("n > 1")
     )
     most_frequent = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "entry")
-    kept = totals.withColumn("place", F.row_number().over(most_frequent)).where(F.col("place") <= MAX_ENTRIES)
+    chosen = (F.col("n") > 1) & (F.row_number().over(most_frequent) <= MAX_ENTRIES)
+    # An entry chosen for one language keeps its counts in all others, so that none of them takes it for unseen.
+    anywhere = F.max("chosen").over(Window.partitionBy("size", "entry"))
+    kept = totals.withColumn("chosen", chosen).withColumn("kept", anywhere).where("kept")
     counts: dict[int, dict[str, dict[str, int]]] = {}
     languages = set()
     for lang, size, entry, n in zip(*kept.select("lang", "size", "entry", "n").toArrow().to_pydict().values()):

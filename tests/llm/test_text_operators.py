@@ -49,6 +49,16 @@ def test_rare_languages_are_learned_and_copies_count_once(spark, monkeypatch):
     assert language_id.train(docs).predict("la vieja casa")[0] == "es"
 
 
+def test_entries_of_one_language_keep_their_counts_in_the_others(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_ENTRIES", 1)
+    rows = [(1, "die " * 3 + "the " * 9, "en"), (2, "die " * 2 + "der", "de"), (3, "der " + "le " * 5, "fr")]
+    model = language_id.train(documents(spark, rows))
+    assert set(model.tables[0]) == {"the", "die", "le"}
+    german, english, french = model.tables[0]["die"]
+    # Counts 2 of 2, 3 of 12 and 0 of 5, each with a half added for each of the three words.
+    assert np.allclose(np.exp([german, english, french]), [2.5 / 3.5, 3.5 / 13.5, 0.5 / 6.5])
+
+
 def test_bpe_equals_the_reference_tokenizer_and_decodes_back(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     encoding = tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
