@@ -7,12 +7,12 @@ trying shorter ones in turn.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ MAX_ENTRIES = 10_000
 #: Weight of each step from whole words down to shorter n-grams.
 BACKOFF = 0.5
 
-_WORDS = re.compile(r"[^\W\d_]+")
+_WORDS = regex.compile(r"\p{L}+")
 
 
 def _words(text: str) -> list[str]:

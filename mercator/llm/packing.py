@@ -106,8 +106,10 @@ def pack(
     has ``ids`` and ``position_ids`` in the same form, with positions starting
     anew in each segment; ``cu_seqlens``, where the segments begin and end,
     beyond which the row is padding; and ``segments``, which document and which
-    piece of it each one is. Null and empty documents take no room. ``row_id``
-    is the partition and the row's number in it.
+    piece of it each one is. Null and empty documents take no room, so a table
+    of only those gives no rows. A repeated id is packed each time it occurs;
+    other columns are ignored. ``row_id`` is the partition and the row's number
+    in it.
     """
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,7 +131,8 @@ def pack(
                     frame = packed()
                     yield frame
                     done, block, size = done + len(frame), [], 0
-        yield packed()
+        if block:
+            yield packed()
 
     small_batches(docs.sparkSession)
     rows = docs.select(column(id_col).cast("long").alias("id"), column(ids_col).alias("ids"))

@@ -124,11 +124,11 @@ class RuleEnsemble:
 
 def fit(x: np.ndarray, y: np.ndarray, seed: int = 7) -> RuleEnsemble:
     """Learn from statistics (columns as in ``NAMES``) and labels 0 or 1."""
-    if not len(y) or y.min() == y.max():  # nothing to tell apart: score the share of good texts, kept off 0 and 1
+    rng = np.random.default_rng(seed)
+    rules = sorted(set().union(*[grow_rules(x, y, rng) for _ in range(TREES)])) if len(y) else []
+    if not rules:  # one class only, or too few texts to tell apart: score the share of good ones, kept off 0 and 1
         share = (y.sum() + 1) / (len(y) + 2)
         return RuleEnsemble(float(np.log(share / (1 - share))))
-    rng = np.random.default_rng(seed)
-    rules = sorted(set().union(*[grow_rules(x, y, rng) for _ in range(TREES)]))
     intercept, weights = lasso_logistic(np.column_stack([holds(r, x) for r in rules]), y)
     return RuleEnsemble(intercept, [(float(w), r) for w, r in zip(weights, rules) if abs(w) > 1e-3])
 
@@ -136,7 +136,9 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int = 7) -> RuleEnsemble:
 def train(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """Learn from the documents that ``labels`` (doc_id, quality) marks 0 or 1.
 
-    At most about :data:`MAX_TRAINING_DOCS` of them are read. Without any, every text scores one half.
+    At most about :data:`MAX_TRAINING_DOCS` of them are read. Without any, every
+    text scores one half; with too few to grow a rule, the share of good ones.
+    A document with both labels is learned from once with each.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     share = min(1.0, MAX_TRAINING_DOCS / max(1, known.count()))

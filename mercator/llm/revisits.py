@@ -50,15 +50,18 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     earlier response has another ETag (or, without one on both sides, another
     Last-Modified), ``unverified`` if no validator is on both sides, and
     ``orphan`` if there is no earlier response. Only ``resolved`` rows take
-    over a body. Captures of the same time are ordered by ``record_id``; null
-    URLs match nothing.
+    over a body. ETags are compared weakly: ``W/"a"`` and ``"a"`` are the same.
+    Captures of the same time are ordered by ``record_id``, and one without a
+    time comes before all others of its page; null URLs match nothing.
     """
     records = captures.select(
         "record_id", "url", "captured_at", "record_type", _lower_names(F.col("headers")).alias("headers"), "body"
     )
     is_response = F.col("record_type") == "response"
     known = F.struct(
-        F.col("record_id").alias("id"), F.col("headers")["etag"].alias("etag"), F.col("headers")["last-modified"].alias("modified")
+        F.col("record_id").alias("id"),
+        F.regexp_replace(F.trim(F.col("headers")["etag"]), "^W/", "").alias("etag"),
+        F.col("headers")["last-modified"].alias("modified"),
     )
     keys = records.select(
         "record_id",
