@@ -39,10 +39,9 @@ def mapped(values: np.ndarray) -> np.ndarray:
 class EliasFano:
     """Ascending numbers, split into low bytes and unary steps of what is above them."""
 
-    def __init__(self, values: np.ndarray, bits: int):
-        """``bits``: all values are below 2 to this power."""
-        n = max(len(values), 1)
-        self.width = max(0, -(-(bits - n.bit_length() - 2) // 8))
+    def __init__(self, values: np.ndarray):
+        bits = int(values[-1]).bit_length() - len(values).bit_length() if len(values) else 0
+        self.width = max(0, -(-(bits - 2) // 8))
         values = np.ascontiguousarray(values, "<u8")
         self.low = values.view(np.uint8).reshape(-1, 8)[:, : self.width].copy()
         high = values >> np.uint64(8 * self.width) if self.width < 8 else np.zeros_like(values)
@@ -119,12 +118,12 @@ class Trie:
     its context.
     """
 
-    def __init__(self, nodes: np.ndarray, values: np.ndarray, bits: int, word_bits: int):
+    def __init__(self, nodes: np.ndarray, values: np.ndarray, word_bits: int):
         """``nodes``: ascending and distinct."""
         self.word_bits = np.uint64(word_bits)
         contexts, starts = np.unique(nodes >> self.word_bits, return_index=True)
-        self.contexts = EliasFano(contexts, bits - word_bits).index()
-        self.pointers = EliasFano(np.append(starts, len(nodes)), max(len(nodes), 1).bit_length()).index()
+        self.contexts = EliasFano(contexts).index()
+        self.pointers = EliasFano(np.append(starts, len(nodes))).index()
         self.words = mapped((nodes & np.uint64((1 << word_bits) - 1)).astype(np.uint32))
         self.values = mapped(values)
 

@@ -26,9 +26,10 @@ from mercator.llm.frames import column, read_table
 PRIOR = {2: 1000, 3: 50}
 #: Least UTF-8 bytes of text in a batch.
 BATCH_BYTES = 8_000_000
-#: Bits of the number that stands for an n-gram: words are told apart exactly, longer n-grams
-#: by a part of their hashes that unequal ones hardly ever share.
-KEY_BITS = {1: 64, 2: 52, 3: 52}
+#: A pair or triple is a number of so many bits more than the size of the corpus has. An unknown one
+#: is then taken for a known one less than once in a million times. Words are told apart by 64 bits.
+EXTRA_BITS = 18
+#: The lowest bits of this number stand for the n-gram's last word.
 WORD_BITS = 20
 #: Counts that a trie can tell apart: up to 16 exactly, then in steps of a twelfth.
 LEVELS = np.concatenate([np.arange(17), 16 * (13 / 12) ** np.arange(1, 240)])
@@ -54,7 +55,7 @@ def _unpack(data: bytes) -> np.ndarray:
 class Batch:
     """The tokens of some texts and their distinct n-grams."""
 
-    def __init__(self, texts: pd.Series):
+    def __init__(self, texts: pd.Series, bits: int):
         split = [(text or "").encode().lower().split() for text in texts]
         self.lengths = np.array([len(words) + 1 for words in split], np.int64)
         self.ends = np.cumsum(self.lengths) - 1
@@ -66,17 +67,17 @@ class Batch:
         # A text begins after the end of another one, and its first word has no triple.
         last = np.roll(word, 1)
         before = np.roll(last, 1) * _MIX + last
-        triple = self._node(before, word)
+        triple = self._node(before, word, bits)
         triple[self.first] = 0
-        self.keys, self.places = zip(*[np.unique(k, return_inverse=True) for k in (word, self._node(last, word), triple)])
+        self.keys, self.places = zip(*[np.unique(k, return_inverse=True) for k in (word, self._node(last, word, bits), triple)])
 
     @staticmethod
-    def _node(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    def _node(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
         """Number of an n-gram: context, then word. Six bits of the word come first and deal a frequent context's words to many shards."""
         mixed = (context * _MIX) ^ (context >> np.uint64(29))
         mixed *= _MIX
-        known = mixed >> np.uint64(38) << np.uint64(20)
-        return word >> np.uint64(58) << np.uint64(46) | known | word & np.uint64((1 << WORD_BITS) - 1)
+        known = mixed >> np.uint64(64 + 6 + WORD_BITS - bits) << np.uint64(WORD_BITS)
+        return word >> np.uint64(58) << np.uint64(bits - 6) | known | word & np.uint64((1 << WORD_BITS) - 1)
 
     def counts(self, learned: np.ndarray) -> list[np.ndarray]:
         """How often the texts to learn from hold each n-gram."""
@@ -89,18 +90,18 @@ def _shard_starts(bits: int, shards: int) -> np.ndarray:
     return np.array([-(-(i << 32) // shards) << (bits - 32) for i in range(shards)], np.uint64)
 
 
-def ask(shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def ask(shards: int, bits: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A batch's n-grams and their counts, for each shard."""
 
     def asked(docs: pd.DataFrame) -> pd.DataFrame:
-        batch = Batch(docs["text"])
+        batch = Batch(docs["text"], bits)
         keys, counts = [[] for _ in range(shards)], [[] for _ in range(shards)]
-        for own, count, bits in zip(batch.keys, batch.counts(docs["learned"].to_numpy(bool)), KEY_BITS.values()):
-            starts = _shard_starts(bits, shards)
+        for own, count, own_bits in zip(batch.keys, batch.counts(docs["learned"].to_numpy(bool)), (64, bits, bits)):
+            starts = _shard_starts(own_bits, shards)
             cuts = [*np.searchsorted(own, starts), len(own)]
             for i, start in enumerate(starts):
                 part = slice(cuts[i], cuts[i + 1])
-                keys[i].append(EliasFano(own[part] - start, bits).to_bytes())
+                keys[i].append(EliasFano(own[part] - start).to_bytes())
                 counts[i].append(_pack(count[part]))
         return pd.DataFrame({"shard": range(shards), "batch": docs["batch"].iloc[0], "keys": keys, "counts": counts})
 
@@ -110,7 +111,7 @@ def ask(shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 def answer(requests: pd.DataFrame) -> pd.DataFrame:
     """Counts of all n-grams that a shard was asked for: exact ones of words, those kept by the trie for longer ones."""
     found = []
-    for n, bits in KEY_BITS.items():
+    for n in (1, 2, 3):
         asked = [EliasFano.from_bytes(keys[n - 1]).values() for keys in requests["keys"]]
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
         counts = np.concatenate([_unpack(counts[n - 1]) for counts in requests["counts"]])
@@ -120,16 +121,16 @@ def answer(requests: pd.DataFrame) -> pd.DataFrame:
         else:
             seen = total > 0
             level = np.searchsorted((LEVELS[1:] + LEVELS[:-1]) / 2, total[seen]).astype(np.uint8)
-            total = Trie(keys[seen], level, bits, WORD_BITS).look_up(keys)
+            total = Trie(keys[seen], level, WORD_BITS).look_up(keys)
         found.append([_pack(part) for part in np.split(total[place], np.cumsum([len(a) for a in asked])[:-1])])
     return pd.DataFrame(
         {"batch": requests["batch"], "shard": requests["shard"], "tokens": tokens, "words": words, "counts": list(zip(*found))}
     )
 
 
-def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+def score(docs: pd.DataFrame, answers: pd.DataFrame, bits: int) -> pd.DataFrame:
     """Log probabilities of a batch's texts."""
-    batch = Batch(docs["text"])
+    batch = Batch(docs["text"], bits)
     answers = answers.sort_values("shard")
     tokens, words = int(answers["tokens"].sum()), int(answers["words"].sum())
     one, two, three = [
@@ -180,9 +181,15 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     parts = int(size / max(BATCH_BYTES, (200 * size) ** 0.5)) + 1
     batch = F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int")
     dealt = rows.withColumn("batch", batch).repartition(parts, "batch")
-    answers = dealt.groupBy("batch").applyInPandas(ask(parts), REQUESTS).groupBy("shard").applyInPandas(answer, ANSWERS)
-    id_type = rows.schema["id"].dataType.simpleString()
-    return dealt.groupBy("batch").cogroup(answers.repartition(parts, "batch").groupBy("batch")).applyInPandas(score, SCORES.format(id_type))
+    bits = min(62, max(40, int(size).bit_length() + EXTRA_BITS))
+    requests = dealt.groupBy("batch").applyInPandas(ask(parts, bits), REQUESTS)
+    answers = requests.repartition(parts, "shard").groupBy("shard").applyInPandas(answer, ANSWERS)
+
+    def scored(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        return score(docs, answers, bits)
+
+    both = dealt.groupBy("batch").cogroup(answers.repartition(parts, "batch").groupBy("batch"))
+    return both.applyInPandas(scored, SCORES.format(rows.schema["id"].dataType.simpleString()))
 
 
 def held_out(doc_id: Column) -> Column:
