@@ -86,7 +86,7 @@ class Forest:
         numbered = rows.join(broadcast_if_small(starts), ["tree", "part"])
         self.stored = [numbered.withColumn("place", F.col("row") + F.col("shift")).drop("row", "part", "shift")]
         highest = starts.agg(F.max("height")).first()[0] or 0
-        while len(self.stored) * STORED_EVERY < highest + STORED_EVERY:
+        while len(self.stored) == 1 or len(self.stored) * STORED_EVERY < highest + STORED_EVERY:
             path = f"{folder}/level-{len(self.stored) * STORED_EVERY}"
             top = F.element_at(F.element_at("levels", -1), 1)
             self._subtrees(len(self.stored) - 1).select("tree", "place", "height", top.alias("digest")).write.parquet(path)

@@ -73,11 +73,15 @@ class Batch:
 
     @staticmethod
     def _node(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
-        """Number of an n-gram: context, then word. Six bits of the word come first and deal a frequent context's words to many shards."""
-        mixed = (context * _MIX) ^ (context >> np.uint64(29))
-        mixed *= _MIX
-        known = mixed >> np.uint64(64 + 6 + WORD_BITS - bits) << np.uint64(WORD_BITS)
-        return word >> np.uint64(58) << np.uint64(bits - 6) | known | word & np.uint64((1 << WORD_BITS) - 1)
+        """Number of an n-gram: its context, then the word as seen from this context.
+
+        Six bits of the word come first and deal a frequent context's words to many shards.
+        """
+        context = (context * _MIX) ^ (context >> np.uint64(29))
+        context *= _MIX
+        word = (word ^ context) * _MIX
+        known = context >> np.uint64(64 + 6 + WORD_BITS - bits) << np.uint64(WORD_BITS)
+        return word >> np.uint64(58) << np.uint64(bits - 6) | known | word >> np.uint64(32) & np.uint64((1 << WORD_BITS) - 1)
 
     def counts(self, learned: np.ndarray) -> list[np.ndarray]:
         """How often the texts to learn from hold each n-gram."""
