@@ -1,9 +1,10 @@
 """SQL stating what several queries return, for checking them (expected results).
 
 The ``.sql`` files in ``mercator/operators/sql`` are written for DuckDB over
-the input tables registered as views under their own names. Three of them
+the input tables registered as views under their own names. Some of them
 define shared views the others read: ``trade_fact`` (the fact),
-``chapter_summary`` (T1) and ``heading_summary`` (T2).
+``chapter_summary`` (T1), ``heading_summary`` (T2), ``clean_fact`` and
+``missing_slices``.
 :func:`standalone` inlines whichever of these a query needs as common table
 expressions, giving one self-contained statement.
 """
@@ -16,7 +17,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
 # Shared views, in dependency order.
-SHARED_VIEWS = ("trade_fact", "chapter_summary", "heading_summary")
+SHARED_VIEWS = ("trade_fact", "chapter_summary", "heading_summary", "clean_fact", "missing_slices")
+
+#: Views whose SQL file has another name.
+VIEW_FILES = {"clean_fact": "clean_trade_fact"}
 
 # Job name -> expected-result SQL file (without ``.sql``) stating its result.
 JOB_SQL = {
@@ -97,6 +101,10 @@ JOB_SQL = {
     "partner_share_trend": "partner_share_trend",
     "product_market_concentration": "product_market_concentration",
     "comparative_advantage": "comparative_advantage",
+    "national_provincial_matches": "national_provincial_matches",
+    "partner_turnover": "partner_turnover",
+    "fetch_plan": "fetch_plan",
+    "payload_drift": "payload_drift",
 }
 
 
@@ -110,7 +118,7 @@ def _needed_views(name: str, body: str) -> list:
     for view in SHARED_VIEWS:
         if view != name and re.search(rf"\b{view}\b", body):
             needed.add(view)
-    if needed & {"chapter_summary", "heading_summary"} or name in ("chapter_summary", "heading_summary"):
+    if needed & {"chapter_summary", "heading_summary", "clean_fact"} or name in ("chapter_summary", "heading_summary"):
         needed.add("trade_fact")
     return [v for v in SHARED_VIEWS if v in needed and v != name]
 
@@ -121,5 +129,5 @@ def standalone(name: str) -> str:
     views = _needed_views(name, body)
     if not views:
         return body
-    ctes = ",\n".join(f"{v} AS (\n{sql(v)}\n)" for v in views)
+    ctes = ",\n".join(f"{v} AS (\n{sql(VIEW_FILES.get(v, v))}\n)" for v in views)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercator.constants import EXPORT_ROOT, IMPORT_ROOT, NATIONAL_PROV_ID
@@ -88,3 +88,17 @@ def slice_coverage(expected: DataFrame, landed_files: DataFrame) -> DataFrame:
         F.count("_done_path").cast("bigint").alias("done_slices"),
         F.count_if(F.col("_done_path").isNull()).cast("bigint").alias("missing_slices"),
     )
+
+
+def fetch_plan(missing: DataFrame) -> DataFrame:
+    """Missing monthly files joined into the fewest unbroken ranges, one request each.
+
+    Within a flow, chapter and province, months of one range are as far from
+    the range's first month as they are places behind it.
+    """
+    number = F.col("year") * 12 + F.col("month")
+    place = F.row_number().over(Window.partitionBy("flow", "hs_chapter", "prov_id").orderBy("year", "month"))
+    day = F.make_date("year", "month", F.lit(1))
+    ranges = missing.withColumn("range", number - place).groupBy("flow", "hs_chapter", "prov_id", "range")
+    plan = ranges.agg(F.min(day).alias("start_date"), F.max(day).alias("end_date"), F.count("*").cast("int").alias("slices"))
+    return plan.drop("range")

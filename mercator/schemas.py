@@ -1,6 +1,7 @@
 """Fixed schemas used at every table boundary; nothing is inferred."""
 
 from pyspark.sql.types import (
+    BinaryType,
     ArrayType,
     DateType,
     DecimalType,
@@ -156,6 +157,24 @@ CLEANING_AUDIT = nullable_struct(
     ("repeats_dropped", LongType()),
 )
 
+PARTNER_SKETCHES = nullable_struct(
+    ("trade_type", StringType()),
+    ("province", StringType()),
+    ("year", IntegerType()),
+    ("partners", BinaryType()),
+)
+
+VALUE_SKETCHES = nullable_struct(
+    ("year", IntegerType()),
+    ("month", DateType()),
+    ("trade_type", StringType()),
+    ("hs_code", StringType()),
+    ("record_count", LongType()),
+    ("min_value", FACT_MONEY),
+    ("max_value", FACT_MONEY),
+    ("spread", BinaryType()),
+)
+
 HS_LOOKUP = nullable_struct(
     ("hs_level", StringType()),
     ("hs_code", StringType()),

@@ -129,7 +129,7 @@ class TradeStore:
             rows = rows.select(*FACT_WITH_LINEAGE.fieldNames())
             rows = rows.sortWithinPartitions("year", *FACT_CLUSTERING)
         else:
-            rows = rows.sortWithinPartitions("year", "trade_type", "hs_chapter")
+            rows = rows.sortWithinPartitions(*[c for c in ("year", "trade_type", "hs_chapter", "hs_code") if c in rows.columns])
         folder = self._new_folder(table)
         rows.write.option("compression", "snappy").partitionBy("year").parquet(folder)
         years, with_null = distinct_years(self.spark.read.schema("year int").parquet(folder))
