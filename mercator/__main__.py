@@ -16,19 +16,21 @@ import inspect
 import sys
 
 from mercator.operators.filters import TradeFilter
-from mercator.plans import build, jobs, refresh
+from mercator.plans import analyses, build, jobs, refresh
 from mercator.session import get_session
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources
 
 
-def _job_names() -> list:
-    return sorted(
-        name
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__
+def _jobs() -> dict:
+    """Jobs by name: the functions that take (spark, source_dir)."""
+    return {
+        name: fn
+        for module in (jobs, analyses)
+        for name, fn in sorted(inspect.getmembers(module, inspect.isfunction))
+        if not name.startswith("_") and fn.__module__ == module.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
-    )
+    }
 
 
 def main(argv=None) -> int:
@@ -40,21 +42,21 @@ def main(argv=None) -> int:
         p.add_argument("--store", required=True, help="shared folder for the fact and summary tables")
     run = sub.add_parser("run")
     run.add_argument("--source", required=True)
-    run.add_argument("--job", required=True, choices=_job_names())
+    run.add_argument("--job", required=True, choices=sorted(_jobs()))
     run.add_argument("--out", help="write the result here as Parquet (default: print up to 50 rows)")
     run.add_argument("--filter", action="append", default=[], metavar="KEY=VALUE", help="keep matching records only; may be repeated")
     sub.add_parser("jobs")
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
-        for name in _job_names():
-            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+        for name, job in sorted(_jobs().items()):
+            doc = (job.__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
 
     options = {}
     if args.command == "run" and args.filter:
-        if "f" not in inspect.signature(getattr(jobs, args.job)).parameters:
+        if "f" not in inspect.signature(_jobs()[args.job]).parameters:
             parser.error(f"{args.job} takes no filter")
         try:
             options["f"] = TradeFilter.from_texts(args.filter)
@@ -67,7 +69,7 @@ def main(argv=None) -> int:
     elif args.command == "refresh":
         refresh.refresh(TradeSources.load(spark, args.source), TradeStore(spark, args.store))
     else:
-        result = getattr(jobs, args.job)(spark, args.source, **options)
+        result = _jobs()[args.job](spark, args.source, **options)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

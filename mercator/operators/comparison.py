@@ -107,25 +107,35 @@ def leading_chapter(t1: DataFrame, f: Optional[TradeFilter] = None) -> DataFrame
 def province_scorecard(t1: DataFrame, f: Optional[TradeFilter] = None) -> DataFrame:
     """Diversity plus leading partner and chapter per province, largest total first.
 
-    The three per-province results have one row per province; they are joined
-    on ``province`` (small, bounded by the number of provinces).
+    The summary is read once, down to one row per province, partner and
+    chapter. The totals of partners and of chapters are windows over those.
     """
-    diversity = province_diversity(t1, f)
-    partner = leading_partner(t1, f).select(
-        F.col("province").alias("_lp_province"),
-        F.col("destination").alias("top_destination"),
-        F.col("destination_name").alias("top_destination_name"),
-    )
-    chapter = leading_chapter(t1, f).select(F.col("province").alias("_lc_province"), "top_chapter")
-    return (
-        diversity.join(partner, F.col("province") == F.col("_lp_province"), "left")
-        .join(chapter, F.col("province") == F.col("_lc_province"), "left")
-        .select(
-            "province", "total_value", "num_countries", "num_chapters",
-            "top_destination", "top_destination_name", "top_chapter",
-        )
-        .orderBy(F.col("total_value").desc_nulls_last(), "province")
+    grain = _province_grain(comparison_rows(t1, f))
+
+    def total(*keys: str):
+        return F.sum("value").over(Window.partitionBy("province", *keys))
+
+    grain = grain.withColumn("of_partner", total("destination", "destination_name"))
+    grain = grain.withColumn("of_chapter", total("hs_chapter", "chapter_name"))
+    partner = F.struct("destination", "destination_name")
+    chapter = F.struct("hs_chapter", "chapter_name")
+    by_chapter = F.when(F.col("hs_chapter").isNotNull(), _ranking_key("hs_chapter", "chapter_name", value_col="of_chapter"))
+    cards = grain.groupBy("province").agg(
+        F.sum("value").cast(RESULT_MONEY).alias("total_value"),
+        F.size(F.collect_set("destination")).cast("bigint").alias("num_countries"),
+        F.size(F.collect_set("hs_chapter")).cast("bigint").alias("num_chapters"),
+        F.min_by(partner, _ranking_key("destination", value_col="of_partner")).alias("partner"),
+        F.min_by(chapter, by_chapter).alias("chapter"),
     )
+    return cards.select(
+        "province",
+        "total_value",
+        "num_countries",
+        "num_chapters",
+        F.col("partner.destination").alias("top_destination"),
+        F.col("partner.destination_name").alias("top_destination_name"),
+        F.concat(F.col("chapter.hs_chapter"), F.lit(" - "), F.col("chapter.chapter_name")).alias("top_chapter"),
+    ).orderBy(F.col("total_value").desc_nulls_last(), "province")
 
 
 FLOW_KEYS = [

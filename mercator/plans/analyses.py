@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercator import schemas as S
 from mercator.operators import advice, breaks, complexity, coverage, drift, matching, sketches, spelling
-from mercator.plans import jobs
+from mercator.plans import jobs, published
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources
 
 
 def _clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.cleaned(spark, source_dir).read("clean_fact", S.FACT)
+    return published.clean_store(spark, source_dir).read("clean_fact", S.FACT)
 
 
 def national_provincial_matches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,10 +30,10 @@ def national_provincial_matches(spark: SparkSession, source_dir: str) -> DataFra
 def partner_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trade partners each province gained and lost per year, from stored partner sketches."""
 
-    def write(store: TradeStore) -> None:
+    def write(store: TradeStore, built: TradeStore) -> None:
         store.write_table("partner_sketches", sketches.partner_sketches(_clean_fact(spark, source_dir)))
 
-    store = jobs.published(spark, source_dir, "partner_turnover", write)
+    store = published.publish(spark, source_dir, "partner_turnover", write)
     return sketches.partner_turnover(store.read("partner_sketches", S.PARTNER_SKETCHES))
 
 
@@ -42,10 +42,10 @@ def value_distribution(
 ) -> DataFrame:
     """Percentiles of record value per flow and commodity over any months, from stored monthly sketches."""
 
-    def write(store: TradeStore) -> None:
+    def write(store: TradeStore, built: TradeStore) -> None:
         store.write_summary("value_sketches", sketches.value_sketches(_clean_fact(spark, source_dir)))
 
-    store = jobs.published(spark, source_dir, "value_distribution", write)
+    store = published.publish(spark, source_dir, "value_distribution", write)
     return sketches.value_distribution(store.read("value_sketches", S.VALUE_SKETCHES), first, last)
 
 

@@ -1,9 +1,8 @@
 """Page-level bundles: the overview page and the concentration-risk page.
 
 Each bundle is available as a dict of DataFrames (for programs) and as one
-long table (for publishing). The concentration page stores one small pre-aggregate
-of the filtered input and derives every section from it; the sections of the
-overview page each aggregate the stored summary.
+long table (for publishing). Each page stores one small pre-aggregate of the
+filtered input and derives every section from it.
 """
 
 from __future__ import annotations
@@ -20,29 +19,37 @@ from mercator.schemas import RESULT_MONEY
 
 # ---------------------------------------------------------------- overview page
 
-_OVERVIEW_GRAIN = ["date", "trade_type", "province", "destination", "hs_chapter", "chapter_name"]
+def _totals(data: routing.TradeData, f: TradeFilter) -> Dict[str, DataFrame]:
+    """Totals by month, partner, province, chapter and heading, from one scan and stored together.
 
-
-def _shared_measures(data: routing.TradeData, f: TradeFilter, with_heading: bool) -> DataFrame:
-    grain = _OVERVIEW_GRAIN + (["hs_heading", "heading_name"] if with_heading else [])
-    return data.measures(f, with_heading).groupBy(*grain).agg(
-        F.sum("value").alias("value"), F.sum("record_count").alias("record_count")
+    They have a row for each value of these columns, however large the data.
+    """
+    with_heading = f.hs_chapter is not None
+    columns = ["date", "destination", "province", "hs_chapter"] + ["hs_heading"] * with_heading
+    names = ["chapter_name"] + ["heading_name"] * with_heading
+    totals = data.measures(f, with_heading).groupingSets([[c] for c in columns], *columns).agg(
+        F.grouping_id().alias("left_out"),
+        *[F.max(c).alias(c) for c in names],
+        F.sum("value").alias("value"),
+        F.sum("record_count").alias("record_count"),
     )
+    totals = workspace.cut_lineage(totals)
+    every = (1 << len(columns)) - 1
+    return {c: totals.where(F.col("left_out") == every - (1 << i)) for i, c in enumerate(reversed(columns))}
 
 
 def overview_bundle(data: routing.TradeData, f: Optional[TradeFilter] = None) -> Dict[str, DataFrame]:
     """KPIs, monthly trend and the four rankings for one filter."""
     f = f or TradeFilter()
-    with_heading = f.hs_chapter is not None
-    measures = _shared_measures(data, f, with_heading)
+    by = _totals(data, f)
     s = data.sources
     return {
-        "kpi": overview.overview_kpis(measures),
-        "time_series": overview.monthly_series(measures),
-        "top_destinations": overview.top_destinations(measures, s.partner_overrides),
-        "top_provinces": overview.top_provinces(measures),
-        "top_hs_codes": overview.top_chapters(measures, s.chapter_summaries, s.category_ranges),
-        "top_hs_headings": overview.top_headings(measures, f),
+        "kpi": overview.overview_kpis(by["date"]),
+        "time_series": overview.monthly_series(by["date"]),
+        "top_destinations": overview.top_destinations(by["destination"], s.partner_overrides),
+        "top_provinces": overview.top_provinces(by["province"]),
+        "top_hs_codes": overview.top_chapters(by["hs_chapter"], s.chapter_summaries, s.category_ranges),
+        "top_hs_headings": overview.top_headings(by.get("hs_heading", by["hs_chapter"]), f),
     }
 
 

@@ -19,7 +19,6 @@ third argument; without one they answer for all data.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ from mercator.operators import (
     trends,
 )
 from mercator.operators.filters import TradeFilter, filtered_fact as apply_fact_filter
-from mercator.plans import bundles, refresh, routing, serving, workspace
+from mercator.plans import bundles, published, refresh, routing, serving, workspace
 from mercator.sources import landings as L
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources, read_in_table_order
@@ -165,8 +164,7 @@ def slice_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected current landings with the reason, as written by the ingest."""
-    sources = TradeSources.load(spark, source_dir)
-    return L.quarantine(L.current_landings(sources.landed_files))
+    return _built(spark, source_dir).quarantine()
 
 
 # ---------------------------------------------------------------- dictionaries and labels
@@ -555,48 +553,23 @@ def concentration_trend_by_province(spark: SparkSession, source_dir: str) -> Dat
 # ---------------------------------------------------------------- publication
 
 
-def published(spark: SparkSession, source_dir: str, job: str, write: Callable[[TradeStore], None]) -> TradeStore:
-    """The tables that ``write`` puts into the job's store, written once for each state of the inputs."""
-    inputs = _built(spark, source_dir).inputs
-    store = _store(spark, source_dir, job)
-    if store.inputs != inputs:
-        write(store)
-        store.commit(inputs)
-    return store
-
-
-def cleaned(spark: SparkSession, source_dir: str) -> TradeStore:
-    """The store of the clean fact, its quarantine and the counts of the cleaning."""
-
-    def write(store: TradeStore) -> None:
-        fact = _data(spark, source_dir).fact
-        repaired = cleaning.repaired(fact)
-        store.write_summary("clean_fact", cleaning.clean_rows(repaired))
-        store.write_table("clean_quarantine", cleaning.set_aside(repaired))
-        clean = store.read("clean_fact", S.FACT)
-        quarantine = spark.read.parquet(store.path("clean_quarantine"))
-        store.write_table("cleaning_audit", cleaning.cleaning_audit(fact, clean, quarantine))
-
-    return published(spark, source_dir, "clean_trade_fact", write)
-
-
 def clean_trade_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with repaired texts and codes, without unusable and repeated rows."""
-    return cleaned(spark, source_dir).read("clean_fact", S.FACT)
+    return published.clean_store(spark, source_dir).read("clean_fact", S.FACT)
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many fact rows the cleaning reads, returns, sets aside and drops as repeats."""
-    return cleaned(spark, source_dir).read("cleaning_audit", S.CLEANING_AUDIT)
+    return published.clean_store(spark, source_dir).read("cleaning_audit", S.CLEANING_AUDIT)
 
 
 def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures for every combination of filters, stored for lookup."""
 
-    def write(store: TradeStore) -> None:
-        store.write_table("dashboard_cube", cube.dashboard_cube(_data(spark, source_dir).t1))
+    def write(store: TradeStore, built: TradeStore) -> None:
+        store.write_table("dashboard_cube", cube.dashboard_cube(built.chapter_summary()))
 
-    return published(spark, source_dir, "dashboard_cube", write).read("dashboard_cube", S.DASHBOARD_CUBE)
+    return published.publish(spark, source_dir, "dashboard_cube", write).read("dashboard_cube", S.DASHBOARD_CUBE)
 
 
 def release_revisions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -91,13 +91,14 @@ def read_landing_tree(
     """(landed_files, trade_lines) read from the JSON files under ``tree_root``."""
     root = tree_root.rstrip("/")
     files = _read_files(spark, [f"{root}/{flow}" for flow in flows])
+    text = F.regexp_replace("value", r"\A[\s\p{Z}\x{FEFF}]+", "")  # white space and byte order marks before the list
     decoded = files.select(
         F.regexp_extract("uri", r"([^/]+/[^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
         F.col("modified").alias("landed_at"),
         F.col("size").alias("byte_size"),
         "value",
         # An object is an error message, not a list of one record.
-        F.when(F.ltrim("value").startswith("["), F.from_json("value", ArrayType(RAW_RECORD))).alias("records"),
+        F.when(text.startswith("["), F.from_json(text, ArrayType(RAW_RECORD))).alias("records"),
     ).withColumn("landing_id", F.xxhash64("file_path", "landed_at"))
     has_records = F.coalesce(F.size("records"), F.lit(0)) > 0
     landed = decoded.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mercator import schemas as S
 from mercator.operators import advice, breaks, matching, sketches, spelling
-from mercator.plans import analyses, jobs
+from mercator.plans import analyses, jobs, published
 from mercator.sources.store import TradeStore
 from tests.test_published import fact_of
 
@@ -193,10 +193,10 @@ def test_advice_saves_most_rows_first(spark, odd_dir):
 
 
 def test_tables_are_published_once_for_each_state_of_the_inputs(spark, odd_dir):
-    first = jobs.cleaned(spark, odd_dir).path("clean_fact")
-    assert jobs.cleaned(spark, odd_dir).path("clean_fact") == first
+    first = published.clean_store(spark, odd_dir).path("clean_fact")
+    assert published.clean_store(spark, odd_dir).path("clean_fact") == first
     written = []
-    store = jobs.published(spark, odd_dir, "test_published", lambda s: written.append(s) or s.write_table("t", spark.range(3)))
-    again = jobs.published(spark, odd_dir, "test_published", written.append)
+    store = published.publish(spark, odd_dir, "test_published", lambda s, _: written.append(s) or s.write_table("t", spark.range(3)))
+    again = published.publish(spark, odd_dir, "test_published", lambda *stores: written.append(stores))
     assert isinstance(again, TradeStore) and len(written) == 1 and again.path("t") == store.path("t")
     assert S.FACT.fieldNames() == jobs.clean_trade_fact(spark, odd_dir).columns

@@ -73,3 +73,13 @@ def test_json_dictionary_later_entry_wins(spark, scratch):
     schema = StructType([StructField(c, StringType(), True) for c in ("id", "en", "fr")])
     rows = {r.id: (r.en, r.fr) for r in load_json_dictionary(spark, path, schema, "id").collect()}
     assert rows == {"KGM": ("Kilogram", "Kilogramme"), "CCI": ("New", "Nouveau")}
+
+
+def test_white_space_before_the_records_loses_none(spark, tmp_path):
+    records = '[{"Date": "2024-01-01", "Value": "5"}]'
+    folder = tmp_path / "raw" / "2024" / "01"
+    folder.mkdir(parents=True)
+    for i, start in enumerate(["", "\n", "\r\n\t ", "﻿", " \n"]):
+        (folder / f"01_{i}.json").write_text(start + records, encoding="utf-8")
+    landed, lines = read_landing_tree(spark, str(tmp_path))
+    assert lines.count() == 5 and landed.where("body IS NOT NULL").count() == 0
