@@ -4,6 +4,7 @@ Run with ``spark-submit`` (or ``python -m mercator`` for a local session)::
 
     python -m mercator build   --source /data/trade --store /shared/trade-store
     python -m mercator refresh --source /data/trade --store /shared/trade-store
+    python -m mercator unused  --store /shared/trade-store    (folders of replaced tables, to be removed)
     python -m mercator run     --source /data/trade --job province_scorecard --out /shared/reports/scorecard
     python -m mercator run     --source /data/trade --job top_headings --filter hs_chapter=87 --filter trade_type=Export
     python -m mercator jobs
@@ -36,9 +37,10 @@ def _jobs() -> dict:
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="mercator", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("build", "refresh"):
+    for name in ("build", "refresh", "unused"):
         p = sub.add_parser(name)
-        p.add_argument("--source", required=True, help="folder with the landed data and dictionaries")
+        if name != "unused":
+            p.add_argument("--source", required=True, help="folder with the landed data and dictionaries")
         p.add_argument("--store", required=True, help="shared folder for the fact and summary tables")
     run = sub.add_parser("run")
     run.add_argument("--source", required=True)
@@ -68,6 +70,8 @@ def main(argv=None) -> int:
         build.build_store(TradeSources.load(spark, args.source), TradeStore(spark, args.store))
     elif args.command == "refresh":
         refresh.refresh(TradeSources.load(spark, args.source), TradeStore(spark, args.store))
+    elif args.command == "unused":
+        print("\n".join(TradeStore(spark, args.store).unused_folders()))
     else:
         result = _jobs()[args.job](spark, args.source, **options)
         if args.out:

@@ -44,17 +44,23 @@ def build_as_of(sources: TradeSources, store: TradeStore, cutoff: dt.datetime) -
     return build.build_store(sources, store, landed_by(sources.landed_files, cutoff))
 
 
-def refresh(sources: TradeSources, store: TradeStore, inputs: str = "") -> List[Optional[int]]:
+def refresh(
+    sources: TradeSources, store: TradeStore, inputs: str = "", changed: Optional[DataFrame] = None
+) -> List[Optional[int]]:
     """Apply every change of the landing log since the last build or refresh; returns the rewritten years.
 
+    ``changed`` (landing_id) names landings that have got further records since;
+    those already applied are taken out and put in again as a whole.
+
     The records are scanned once, for the added landings. The years of removed
     rows come from the store's landing-year index.
     """
     landings = L.current_landings(sources.landed_files)
     accepted = L.accepted_landings(landings)
     applied = store.applied()
-    added = accepted.join(applied, "landing_id", "left_anti")
-    removed = applied.join(accepted.select("landing_id"), "landing_id", "left_anti")
+    whole = applied if changed is None else applied.join(changed, "landing_id", "left_anti")
+    added = accepted.join(whole, "landing_id", "left_anti")
+    removed = applied.join(accepted.join(whole, "landing_id", "left_semi").select("landing_id"), "landing_id", "left_anti")
 
     fresh = ingest.typed_records(sources.trade_lines, added).where(~ingest.is_national_overlap())
     staged = TradeStore(store.spark, f"{store.root}/staged")

@@ -19,7 +19,8 @@ Every write goes to a new folder under ``data/``; nothing is overwritten. The
 store object that wrote a table reads it at once, everyone else after
 :meth:`TradeStore.commit`, which switches all tables together (see
 :mod:`mercator.sources.commits`). A table partitioned by year may consist of
-several folders, each counting for some of the years. Superseded folders stay.
+several folders, each counting for some of the years. Superseded folders stay
+until an operator removes them; :meth:`TradeStore.unused_folders` lists them.
 """
 
 from __future__ import annotations
@@ -97,6 +98,14 @@ class TradeStore:
         commits.commit(self.spark, self.root, self._number + 1, state, uuid.uuid4().hex)
         self._number, self._state = self._number + 1, state
 
+    def unused_folders(self) -> List[str]:
+        """Table folders that no longer count, each with its files; readers of an earlier commit may still use them."""
+        used = {part["folder"].rsplit("/", 2)[1] for parts in self._state.values() if isinstance(parts, list) for part in parts}
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{self.root}/data")
+        folder = F.regexp_extract("path", r"^(.*/data/([^/]+))/", 1)
+        name = F.regexp_extract("path", r"^.*/data/([^/]+)/", 1)
+        return sorted(r[0] for r in files.where(~name.isin(list(used))).select(folder).distinct().collect())
+
     def _new_folder(self, table: str) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}/{table}"
 
@@ -125,6 +134,8 @@ class TradeStore:
         self._add_years(table, rows)
 
     def _add_years(self, table: str, rows: DataFrame) -> None:
+        # Each year goes to as many tasks as its size needs, so it has few files and none is too large.
+        rows = rows.hint("rebalance", F.col("year"))
         if table == "fact":
             rows = rows.select(*FACT_WITH_LINEAGE.fieldNames())
             rows = rows.sortWithinPartitions("year", *FACT_CLUSTERING)
