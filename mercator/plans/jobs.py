@@ -328,26 +328,36 @@ def overview_bundle(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAU
 
 
 # ---------------------------------------------------------------- concentration
+#
+# Shares ignore the filter's heading and commodity unless ``product_detail`` is set.
 
 
-def market_concentration(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
+def market_concentration(
+    spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER, product_detail: bool = False
+) -> DataFrame:
     """The ten largest partners and their share of all partners' value."""
-    return concentration.market_concentration(_data(spark, source_dir).t1, f)
+    return concentration.market_concentration(_data(spark, source_dir).share_rows(f, product_detail), f)
 
 
-def product_concentration(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
+def product_concentration(
+    spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER, product_detail: bool = False
+) -> DataFrame:
     """The ten largest chapters and their share of all chapters' value."""
-    return concentration.product_concentration(_data(spark, source_dir).t1, f)
+    return concentration.product_concentration(_data(spark, source_dir).share_rows(f, product_detail), f)
 
 
-def concentration_ratios(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
+def concentration_ratios(
+    spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER, product_detail: bool = False
+) -> DataFrame:
     """Top-1, top-3 and top-5 shares for partners and chapters."""
-    return concentration.concentration_ratios(_data(spark, source_dir).t1, f)
+    return concentration.concentration_ratios(_data(spark, source_dir).share_rows(f, product_detail), f)
 
 
-def concentration_risk(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:
+def concentration_risk(
+    spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER, product_detail: bool = False
+) -> DataFrame:
     """Risk band of the top-1 share for partners and chapters."""
-    return concentration.concentration_risk(_data(spark, source_dir).t1, f)
+    return concentration.concentration_risk(_data(spark, source_dir).share_rows(f, product_detail), f)
 
 
 def top_five_mix(spark: SparkSession, source_dir: str, f: TradeFilter = DEFAULT_FILTER) -> DataFrame:

@@ -108,6 +108,16 @@ class TradeData:
             return FACT_ROUTE
         return choose_route(f, with_heading)
 
+    def share_rows(self, f: Optional[TradeFilter] = None, product_detail: bool = False) -> DataFrame:
+        """Summary rows that shares are taken of; with ``product_detail`` only those of the filter's heading and commodity."""
+        if not product_detail or not f or not (f.is_set("hs_heading") or f.is_set("hs_commodity")):
+            return self.t1
+        product = TradeFilter(hs_heading=f.hs_heading, hs_commodity=f.hs_commodity)
+        if f.hs_commodity is None:
+            return apply_filter(self.t2, product)
+        s = self.sources
+        return summaries.chapter_summary(apply_filter(self.fact, product), s.chapter_summaries, s.category_ranges)
+
     def measures(self, f: Optional[TradeFilter] = None, with_heading: bool = False) -> DataFrame:
         """Measure rows (fact rows with a chapter code) passing every key of ``f``."""
         route = self.route(f, with_heading)

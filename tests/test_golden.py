@@ -14,6 +14,8 @@ from mercator import schemas as S
 from mercator.operators import comparison, concentration, dependency, overview, summaries
 from mercator.operators.filters import TradeFilter, apply_filter
 from mercator.operators.overview import measures_from_fact
+from mercator.plans.routing import TradeData
+from mercator.sources.tables import TradeSources
 
 USA = "USA - United States of America"
 CHN = "CHN - China"
@@ -179,3 +181,17 @@ def test_dependency_pivot_long_and_wide(spark, t1):
     assert (wide["Ontario"].p1, wide["Ontario"].p2, wide["Ontario"].p3, wide["Ontario"].p4) == (20.0, 10.0, 0.0, 70.0)
     kept = dependency.keep_top_partners(matrix, n=2).collect()
     assert {r.destination for r in kept} == {USA, CHN}
+
+
+def test_shares_within_a_heading_or_commodity_on_request(spark, fact, small_dir):
+    sources = TradeSources.load(spark, small_dir)
+    s1, s2 = sources.chapter_summaries, sources.category_ranges
+    data = TradeData(sources, fact, summaries.chapter_summary(fact, s1, s2), summaries.heading_summary(fact, s1, s2), materialized=True)
+
+    def shares(f, **detail):
+        return {r.destination: r.pct for r in concentration.market_concentration(data.share_rows(f, **detail), f).collect()}
+
+    heading = TradeFilter(trade_type="Export", hs_heading="2709")
+    assert shares(heading) == shares(EXPORTS)
+    assert shares(heading, product_detail=True) == {CHN: 72.73, USA: 27.27}
+    assert shares(TradeFilter(hs_commodity="87089900"), product_detail=True) == {USA: 100.0}
