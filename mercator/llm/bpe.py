@@ -79,6 +79,8 @@ class ByteBpe:
 
     #: Encoded pre-tokens remembered between texts; the memory is emptied when full.
     REMEMBERED = 300_000
+    #: Longer pre-tokens hardly ever return and are not remembered, so that they can't fill the memory.
+    LONGEST_REMEMBERED = 64
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -144,7 +146,9 @@ class _Remembered(dict):
         self.bpe = bpe
 
     def __missing__(self, piece: str) -> bytes:
-        value = self[piece] = np.array(self.bpe.encode_piece(piece.encode()), "<u4").tobytes()
+        value = np.array(self.bpe.encode_piece(piece.encode()), "<u4").tobytes()
+        if len(piece) <= self.bpe.LONGEST_REMEMBERED:
+            self[piece] = value
         return value
 
 

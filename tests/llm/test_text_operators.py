@@ -73,6 +73,13 @@ def test_bpe_equals_the_reference_tokenizer_and_decodes_back(spark):
     assert bpe.encode_documents(documents(spark, [])).count() == 0
 
 
+def test_long_pieces_are_not_remembered():
+    encoder = bpe.ByteBpe({bytes([i]): i for i in range(256)})
+    texts = ["ab" * n for n in (1, 40, 5_000, 50_000)]
+    assert [encoder.encode(t) for t in texts] == [np.frombuffer(t.encode(), np.uint8).astype("<u4").tobytes() for t in texts]
+    assert list(encoder.seen) == ["ab"]
+
+
 def test_minimal_perfect_hash_gives_every_key_its_own_slot():
     keys = [str(i).encode() for i in range(5_000)]
     assert sorted(map(bpe.MinimalPerfectHash(keys), keys)) == list(range(5_000))
