@@ -3,8 +3,8 @@
 The ``.sql`` files in ``mercator/operators/sql`` are written for DuckDB over
 the input tables registered as views under their own names. Some of them
 define shared views the others read: ``trade_fact`` (the fact),
-``chapter_summary`` (T1), ``heading_summary`` (T2), ``clean_fact`` and
-``missing_slices``.
+``chapter_summary`` (T1), ``heading_summary`` (T2), ``clean_fact``,
+``missing_slices`` and ``landing_rows`` (what each landing gives the fact).
 :func:`standalone` inlines whichever of these a query needs as common table
 expressions, giving one self-contained statement.
 """
@@ -17,7 +17,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
 # Shared views, in dependency order.
-SHARED_VIEWS = ("trade_fact", "chapter_summary", "heading_summary", "clean_fact", "missing_slices")
+SHARED_VIEWS = ("trade_fact", "chapter_summary", "heading_summary", "clean_fact", "missing_slices", "landing_rows")
 
 #: Views whose SQL file has another name.
 VIEW_FILES = {"clean_fact": "clean_trade_fact"}
@@ -105,6 +105,10 @@ JOB_SQL = {
     "partner_turnover": "partner_turnover",
     "fetch_plan": "fetch_plan",
     "payload_drift": "payload_drift",
+    "stream_dependency_alerts": "dependency_onsets",
+    "growth_drivers": "growth_drivers",
+    "release_nowcast": "release_nowcast",
+    "replacement_changes": "replacement_changes",
 }
 
 

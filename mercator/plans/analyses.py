@@ -12,7 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mercator import schemas as S
-from mercator.operators import advice, breaks, complexity, coverage, drift, matching, sketches, spelling
+from mercator.operators import (
+    advice,
+    breaks,
+    complexity,
+    coverage,
+    drift,
+    drivers,
+    matching,
+    revisions,
+    sketches,
+    spelling,
+)
 from mercator.plans import jobs, published
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources
@@ -78,3 +89,20 @@ def payload_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 def summary_advice(spark: SparkSession, source_dir: str) -> DataFrame:
     """The summary tables that save most reading within a size limit."""
     return advice.summary_advice(jobs.ingest_trade_fact(spark, source_dir))
+
+
+def growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each partner's yearly change in trade by prices, quantities, new and ended products."""
+    return drivers.growth_drivers(_clean_fact(spark, source_dir))
+
+
+def release_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each trade month's total should come to once its late files have landed."""
+    sources = TradeSources.load(spark, source_dir)
+    return revisions.release_nowcast(sources.landed_files, sources.trade_lines)
+
+
+def replacement_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records that each replacement of a monthly file added or removed."""
+    sources = TradeSources.load(spark, source_dir)
+    return revisions.replacement_changes(sources.landed_files, sources.trade_lines)

@@ -48,6 +48,7 @@ from mercator.plans import bundles, published, refresh, routing, serving, worksp
 from mercator.sources import landings as L
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources, read_in_table_order
+from mercator.streaming.alerts import DependencyAlertSink
 from mercator.streaming.landings import LandingStreamSink, start_landing_stream
 
 # Filter used by the dashboard jobs when none is given: everything.
@@ -474,11 +475,13 @@ def period_comparison(spark: SparkSession, source_dir: str, f: TradeFilter = DEF
 # ---------------------------------------------------------------- streaming
 
 
-def _run_landing_stream(spark: SparkSession, source_dir: str, job: str) -> LandingStreamSink:
+def _run_landing_stream(
+    spark: SparkSession, source_dir: str, job: str, sink_type: type[LandingStreamSink] = LandingStreamSink
+) -> LandingStreamSink:
     root = workspace.job_root(spark, source_dir, job)
-    query = start_landing_stream(spark, source_dir, f"{root}/sink", f"{root}/checkpoint", available_now=True)
+    query = start_landing_stream(spark, source_dir, f"{root}/sink", f"{root}/checkpoint", sink_type=sink_type)
     query.awaitTermination()
-    return LandingStreamSink(f"{root}/sink")
+    return sink_type(f"{root}/sink")
 
 
 def stream_ingest_landings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -491,6 +494,11 @@ def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run_landing_stream(spark, source_dir, "stream_monthly_totals").published_totals(spark)
 
 
+def stream_dependency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream landings and alert once when a partner first takes half of a province's trade."""
+    return _run_landing_stream(spark, source_dir, "stream_dependency_alerts", DependencyAlertSink).alerts(spark)
+
+
 # ---------------------------------------------------------------- drill-down and trends
 
 

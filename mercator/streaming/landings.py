@@ -337,10 +337,11 @@ def start_landing_stream(
     checkpoint_location: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    sink_type: type[LandingStreamSink] = LandingStreamSink,
 ) -> StreamingQuery:
     """Start the streaming ingest of ``source_dir``'s landing log and records."""
     stream = landing_stream(spark, stream_path(source_dir, "landed_files"), stream_path(source_dir, "trade_lines"))
-    sink = LandingStreamSink(sink_root)
+    sink = sink_type(sink_root)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
