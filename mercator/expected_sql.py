@@ -109,6 +109,8 @@ JOB_SQL = {
     "growth_drivers": "growth_drivers",
     "release_nowcast": "release_nowcast",
     "replacement_changes": "replacement_changes",
+    "trade_forecast": "trade_forecast",
+    "repair_quarantine": "repair_quarantine",
 }
 
 

@@ -15,16 +15,18 @@ from mercator import schemas as S
 from mercator.operators import (
     advice,
     breaks,
+    cleaning,
     complexity,
     coverage,
     drift,
     drivers,
+    forecast,
     matching,
     revisions,
     sketches,
     spelling,
 )
-from mercator.plans import jobs, published
+from mercator.plans import jobs, published, serving
 from mercator.sources.store import TradeStore
 from mercator.sources.tables import TradeSources
 
@@ -106,3 +108,15 @@ def replacement_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that each replacement of a monthly file added or removed."""
     sources = TradeSources.load(spark, source_dir)
     return revisions.replacement_changes(sources.landed_files, sources.trade_lines)
+
+
+def trade_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each partner's monthly trade for the next year, with a test on the last known year."""
+    return forecast.trade_forecast(_clean_fact(spark, source_dir))
+
+
+def repair_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records set aside by the cleaning whose date, value or code can be told from elsewhere."""
+    sources = TradeSources.load(spark, source_dir)
+    fact = serving.store_for(spark, source_dir).fact(with_lineage=True)
+    return cleaning.repair_quarantine(fact, sources.landed_files, sources.trade_lines, sources.commodity_names)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercator import schemas as S
-from mercator.operators import advice, breaks, matching, sketches, spelling
+from mercator.operators import advice, breaks, forecast, matching, sketches, spelling
 from mercator.plans import analyses, jobs, published
 from mercator.sources.store import TradeStore
 from tests.test_published import fact_of
@@ -200,3 +200,33 @@ def test_tables_are_published_once_for_each_state_of_the_inputs(spark, odd_dir):
     again = published.publish(spark, odd_dir, "test_published", lambda *stores: written.append(stores))
     assert isinstance(again, TradeStore) and len(written) == 1 and again.path("t") == store.path("t")
     assert S.FACT.fieldNames() == jobs.clean_trade_fact(spark, odd_dir).columns
+
+
+def test_forecasts_ignore_the_tested_year_and_beat_repeating_the_last(spark, odd_dir):
+    clean = jobs.clean_trade_fact(spark, odd_dir)
+    rows = forecast.trade_forecast(clean).where("kind = 'test'").collect()
+    assert len(rows) > 100
+    months = {}
+    for r in clean.where("destination is not null").select("trade_type", "destination", "year", "month", "value").collect():
+        own = months.setdefault((r.trade_type, r.destination), {})
+        own[r.year * 12 + r.month] = own.get(r.year * 12 + r.month, 0) + r.value
+    last = {flow: max(m for (f, _), own in months.items() if f == flow for m in own) for flow, _ in months}
+    error = naive = 0
+    for r in rows:
+        known = {m: v for m, v in months[r.trade_type, r.destination].items() if m <= last[r.trade_type] - 12}
+        repeated = known.get(r.date.year * 12 + r.date.month - 12, known[max(known)])
+        error += abs(float(r.actual) - r.forecast)
+        naive += abs(float(r.actual - repeated))
+    assert error <= naive
+
+    changed = F.when(F.months_between(F.lit(max(r.date for r in rows)), F.trunc("date", "month")) < 12, F.lit(7)).otherwise(F.col("value"))
+    again = forecast.trade_forecast(clean.withColumn("value", changed.cast("decimal(20,2)"))).where("kind = 'test'").collect()
+    assert {r[1:4] + (r.forecast,) for r in again} == {r[1:4] + (r.forecast,) for r in rows}
+
+
+def test_set_aside_records_are_repaired_from_path_number_and_names(spark, odd_dir):
+    """Every kind of repair occurs, and no repaired record lacks anything."""
+    rows = analyses.repair_quarantine(spark, odd_dir).collect()
+    assert {part for r in rows for part in r.repairs.split(",")} == {"date", "value", "hs_code"}
+    assert all(r.date and r.value is not None and len(r.hs_code) == 8 for r in rows)
+    assert len({(r.landing_id, r.line_no) for r in rows}) == len(rows)
