@@ -43,3 +43,18 @@ def test_fact_records_are_written_where_they_are_read(spark, tmp_path):
     assert store.fact().exceptAll(fact.select(*S.FACT_COLUMNS)).count() == 0 and store.fact().count() == 12
     files = store.fact().select("year", F.input_file_name()).distinct().groupBy("year").count().collect()
     assert sorted(map(tuple, files)) == [(2023, 3), (2024, 3)]
+
+
+def test_repeats_are_found_after_moving_records_once(spark):
+    repaired = cleaning.repaired(sales(spark))
+    clean = cleaning.clean_rows(repaired, tasks=3)
+    assert clean.count() == 6 and clean.exceptAll(cleaning.clean_rows(repaired)).count() == 0
+    found = steps(clean)
+    assert found.count("Exchange") == 1 and found.index("Exchange") > max(i for i, s in enumerate(found) if s == "HashAggregate")
+
+
+def test_years_are_cleaned_in_groups_of_limited_size():
+    assert published.year_groups({2024: 5, None: 1, 2023: 3, 2025: 20, 2026: 2}, most=9) == [
+        ([None, 2023, 2024], 9), ([2025], 20), ([2026], 2),
+    ]
+    assert published.year_groups({}) == []
