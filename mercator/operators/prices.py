@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercator.plans.workspace import cut_lineage
 from mercator.schemas import FACT_COLUMNS, RESULT_MONEY
+from mercator.sources.sizing import broadcast_if_small
 
 # Text that stands for "no unit of measure".
 NO_UNIT = "N/A"
@@ -68,26 +70,24 @@ def chapter_price_index(fact: DataFrame) -> DataFrame:
 def median_prices(prices: DataFrame, keys: list) -> DataFrame:
     """Exact median of ``unit_value`` for every group of ``keys`` (none of them null).
 
-    Equal prices are counted first, then the classes of similar prices. Only
-    the class that holds the middle is sorted, so a commodity with a third of
-    all records is spread over many tasks.
+    Classes of similar prices are counted first. Only prices of the class that
+    holds the middle are then counted one by one and sorted, so few prices are
+    moved, and a commodity with a third of all records is spread over many tasks.
     """
-    counted = prices.groupBy(*keys, "unit_value").agg(F.count(F.lit(1)).alias("n"))
-    counted = counted.withColumn("class", F.floor(F.log("unit_value") * F.lit(CLASSES_PER_E_FOLD)))
-    classes = counted.groupBy(*keys, "class").agg(F.sum("n").alias("_size"))
+    prices = prices.withColumn("class", F.floor(F.log("unit_value") * F.lit(CLASSES_PER_E_FOLD)))
+    classes = prices.groupBy(*keys, "class").agg(F.count(F.lit(1)).alias("_size"))
     by_class = Window.partitionBy(*keys).orderBy("class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = classes.withColumns(
         {"_upto": F.sum("_size").over(by_class), "_total": F.sum("_size").over(Window.partitionBy(*keys))}
     )
     # First and second middle position; they are the same for an odd number of records.
     placed = placed.withColumns({"_first": F.expr("(_total + 1) div 2"), "_second": F.expr("_total div 2 + 1")})
-    middle = placed.where("_upto >= _first and _upto - _size < _second")
+    middle = broadcast_if_small(cut_lineage(placed.where("_upto >= _first and _upto - _size < _second")))
+    counted = prices.join(middle, [*keys, "class"]).groupBy(*middle.columns, "unit_value").agg(F.count(F.lit(1)).alias("n"))
     by_price = Window.partitionBy(*keys, "class").orderBy("unit_value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = counted.join(middle, [*keys, "class"]).withColumn(
-        "_place", F.col("_upto") - F.col("_size") + F.sum("n").over(by_price)
-    )
+    ranked = counted.withColumn("_place", F.col("_upto") - F.col("_size") + F.sum("n").over(by_price))
     first = F.min(F.when(F.col("_place") >= F.col("_first"), F.col("unit_value")))
     second = F.min(F.when(F.col("_place") >= F.col("_second"), F.col("unit_value")))
     return ranked.groupBy(*keys).agg(((first + second) / 2).alias("median_unit_value"))
@@ -97,10 +97,11 @@ def unit_value_outliers(fact: DataFrame, factor: float = OUTLIER_FACTOR) -> Data
     """Records priced over ``factor`` times above or below the median of their flow, commodity and unit.
 
     All fact columns stay as they are; repeated records are listed as often as they occur.
+    The medians, one for each commodity and unit, go to the records, which stay where they are.
     """
     keys = ["trade_type", "hs_code", "uom"]
     prices = priced_records(fact).withColumn("unit_value", F.col("value").cast("double") / F.col("quantity"))
-    medians = median_prices(prices.select(*keys, "unit_value"), keys)
+    medians = broadcast_if_small(cut_lineage(median_prices(prices.select(*keys, "unit_value"), keys)))
     ratio = F.col("unit_value") / F.col("median_unit_value")
     compared = prices.join(medians, keys).withColumn("ratio", ratio)
     return compared.where((F.col("ratio") > factor) | (F.col("ratio") < 1 / factor)).select(

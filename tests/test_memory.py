@@ -58,3 +58,8 @@ def test_years_are_cleaned_in_groups_of_limited_size():
         ([None, 2023, 2024], 9), ([2025], 20), ([2026], 2),
     ]
     assert published.year_groups({}) == []
+
+
+def test_records_stay_in_place_when_compared_with_the_median(spark):
+    found = steps(prices.unit_value_outliers(sales(spark)))
+    assert "BroadcastHashJoin" in found and "Exchange" not in found
