@@ -28,6 +28,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 def partner_sketches(fact: DataFrame) -> DataFrame:
     """(trade_type, province, year, partners): a sketch of each province's partners in each year."""
     rows = provincial_rows(fact).where(F.col("province").isNotNull() & F.col("destination").isNotNull())
+    # Sketches are built from few rows then, since a task sorts its rows if it has over a hundred of them to fill.
+    rows = rows.select("trade_type", "province", "year", "destination").distinct()
     sketch = F.theta_sketch_agg("destination", PARTNER_SKETCH_SIZE).alias("partners")
     return rows.groupBy("trade_type", "province", "year").agg(sketch)
 

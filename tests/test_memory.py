@@ -63,3 +63,8 @@ def test_years_are_cleaned_in_groups_of_limited_size():
 def test_records_stay_in_place_when_compared_with_the_median(spark):
     found = steps(prices.unit_value_outliers(sales(spark)))
     assert "BroadcastHashJoin" in found and "Exchange" not in found
+
+
+def test_records_are_summed_up_without_sorting_them(spark):
+    for summary in (sketches.partner_sketches(sales(spark)),):
+        assert [s for s in steps(summary) if s.endswith("Aggregate")][-1] == "HashAggregate"
