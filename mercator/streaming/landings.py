@@ -47,6 +47,7 @@ from mercator.operators import ingest
 from mercator.schemas import FACT_COLUMNS, LINEAGE_COLUMNS, RESULT_MONEY
 from mercator.sources import commits
 from mercator.sources import landings as L
+from mercator.sources.partitions import open_side_by_side
 from mercator.sources.sizing import broadcast_if_small
 from mercator.sources.tables import table_path
 
@@ -158,12 +159,13 @@ class LandingStreamSink:
     # ------------------------------------------------------------ micro-batch
 
     def _write(self, df: DataFrame, table: str, partitions) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(self.path(table))
-        )
+        with open_side_by_side(df.sparkSession):
+            (
+                df.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partitions)
+                .parquet(self.path(table))
+            )
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         """Process one micro-batch.

@@ -68,3 +68,13 @@ def test_records_stay_in_place_when_compared_with_the_median(spark):
 def test_records_are_summed_up_without_sorting_them(spark):
     for summary in (drivers.growth_drivers(sales(spark)), sketches.partner_sketches(sales(spark))):
         assert [s for s in steps(summary) if s.endswith("Aggregate")][-1] == "HashAggregate"
+
+
+def test_streamed_records_are_written_without_sorting_them(spark, tmp_path, monkeypatch):
+    before, write, seen = spark.conf.get(OPEN_FILES_CONF), DataFrameWriter.parquet, []
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda *args: (seen.append(int(spark.conf.get(OPEN_FILES_CONF))), write(*args))
+    )
+    LandingStreamSink(str(tmp_path))._write(sales(spark), "records", ["year"])
+    assert seen[0] > 1 and spark.conf.get(OPEN_FILES_CONF) == before
+    assert spark.read.parquet(f"{tmp_path}/records").count() == 12
