@@ -6,6 +6,7 @@ import contextlib
 import datetime as dt
 import io
 from decimal import Decimal
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -78,3 +79,18 @@ def test_streamed_records_are_written_without_sorting_them(spark, tmp_path, monk
     LandingStreamSink(str(tmp_path))._write(sales(spark), "records", ["year"])
     assert seen[0] > 1 and spark.conf.get(OPEN_FILES_CONF) == before
     assert spark.read.parquet(f"{tmp_path}/records").count() == 12
+
+
+def test_records_alike_travel_together_when_repeats_are_found(spark):
+    clean = cleaning.clean_rows(cleaning.repaired(sales(spark, 200)), tasks=5)
+    groups = clean.withColumn("task", F.spark_partition_id()).groupBy(*cleaning.ALIKE).agg(F.count_distinct("task"), F.count("*"))
+    assert [tuple(row)[-2:] for row in groups.collect()] == [(1, 50), (1, 50)]
+
+
+def test_a_large_year_is_cleaned_by_a_limited_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(published, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(published, "MOST_TASKS", 3)
+    years = spark.createDataFrame([(1, 2023, 6), (1, 2024, 6)], "landing_id long, year int, rows long")
+    built = SimpleNamespace(landing_years=lambda: years, fact=lambda: sales(spark))
+    (clean,) = published._clean_parts(built)
+    assert clean.rdd.getNumPartitions() == 3 and clean.count() == 6
