@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mercator import schemas as S
 from mercator.operators import cleaning, drivers, prices, sketches
 from mercator.plans import published
-from mercator.sources.partitions import OPEN_FILES_CONF
+from mercator.sources.partitions import OPEN_FILES_CONF, PIECE_CONF
 from mercator.sources.store import FACT_WITH_LINEAGE, TradeStore
 from mercator.streaming.landings import LandingStreamSink
 from tests.test_published import fact_of
@@ -94,3 +94,12 @@ def test_a_large_year_is_cleaned_by_a_limited_number_of_tasks(spark, monkeypatch
     built = SimpleNamespace(landing_years=lambda: years, fact=lambda: sales(spark))
     (clean,) = published._clean_parts(built)
     assert clean.rdd.getNumPartitions() == 3 and clean.count() == 6
+
+
+def test_value_sketches_are_summed_up_from_small_pieces(spark, tmp_path, monkeypatch):
+    before, write, seen = spark.conf.get(PIECE_CONF), DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: (seen.append(spark.conf.get(PIECE_CONF)), write(*args)))
+    store = TradeStore(spark, str(tmp_path))
+    store.write_summary("value_sketches", sketches.value_sketches(sales(spark)))
+    assert seen == ["16m"] and spark.conf.get(PIECE_CONF) == before
+    assert [r["record_count"] for r in store.read("value_sketches", S.VALUE_SKETCHES).collect()] == [6, 6]
