@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mercator import schemas as S
 from mercator.operators import cleaning, drivers, prices, sketches
 from mercator.plans import published
+from mercator.sources import partitions
 from mercator.sources.partitions import OPEN_FILES_CONF, PIECE_CONF
 from mercator.sources.store import FACT_WITH_LINEAGE, TradeStore
 from mercator.streaming.landings import LandingStreamSink
@@ -103,3 +104,14 @@ def test_value_sketches_are_summed_up_from_small_pieces(spark, tmp_path, monkeyp
     store.write_summary("value_sketches", sketches.value_sketches(sales(spark)))
     assert seen == ["16m"] and spark.conf.get(PIECE_CONF) == before
     assert [r["record_count"] for r in store.read("value_sketches", S.VALUE_SKETCHES).collect()] == [6, 6]
+
+
+def test_summaries_of_a_large_fact_are_built_by_many_tasks(spark, tmp_path, monkeypatch):
+    """Each task then holds the groups of few records."""
+    write, tasks = DataFrameWriter.parquet, []
+    monkeypatch.setattr(partitions, "PIECE", "1k")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: (tasks.append(scan.rdd.getNumPartitions()), write(*args)))
+    sales(spark, 4000).repartition(1).write.format("parquet").save(f"{tmp_path}/fact")
+    scan = spark.read.schema(S.FACT).load(f"{tmp_path}/fact")
+    TradeStore(spark, f"{tmp_path}/store").write_summary("totals", scan.groupBy("year").count())
+    assert tasks[0] > 4
