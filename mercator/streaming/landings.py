@@ -195,12 +195,13 @@ class LandingStreamSink:
             F.col("record_trade_type").alias("trade_type"),
         )
         # A record whose landing row has not been read yet waits for the batch that brings it.
+        # The landings go to the records, which would otherwise be moved and sorted as soon as there are many landings.
         seen = self.landings(spark)
-        unknown = record_rows.join(seen.select("landing_id"), "landing_id", "left_anti")
+        unknown = record_rows.join(broadcast_if_small(seen.select("landing_id")), "landing_id", "left_anti")
         self._write(unknown.withColumn("epoch", epoch), "waiting", ["epoch"])
         waiting = self._read(spark, "waiting", WAITING_STATE).where(F.col("epoch") < epoch).drop("epoch")
         arrived = seen.where(F.col("epoch") == epoch).select("landing_id")
-        record_rows = record_rows.unionByName(waiting.join(arrived, "landing_id", "left_semi"))
+        record_rows = record_rows.unionByName(waiting.join(broadcast_if_small(arrived), "landing_id", "left_semi"))
         # Landings seen so far, narrowed to those these records belong to, so
         # the join side stays batch-sized.
         batch_ids = record_rows.select(F.col("landing_id").alias("_batch_id")).distinct()

@@ -115,3 +115,23 @@ def test_summaries_of_a_large_fact_are_built_by_many_tasks(spark, tmp_path, monk
     scan = spark.read.schema(S.FACT).load(f"{tmp_path}/fact")
     TradeStore(spark, f"{tmp_path}/store").write_summary("totals", scan.groupBy("year").count())
     assert tasks[0] > 4
+
+
+def test_streamed_records_stay_in_place_however_many_landings_there_are(spark, tmp_path, monkeypatch):
+    """Without a size limit for landings that Spark itself would send to the records."""
+    monkeypatch.setattr(LandingStreamSink, "publish_totals", lambda *args: None)
+    found, write = {}, LandingStreamSink._write
+    monkeypatch.setattr(LandingStreamSink, "_write", lambda self, df, table, by: (found.update({table: steps(df)}), write(self, df, table, by)))
+    landings = spark.createDataFrame([(1, "raw/2023/01/01_10.json", dt.datetime(2023, 2, 1), 9, None)], S.LANDED_FILES)
+    lines = spark.createDataFrame([(n, 0, *[None] * (len(S.TRADE_LINES) - 2)) for n in (1, 2)], S.TRADE_LINES)
+    records = lines.withColumnRenamed("trade_type", "record_trade_type").withColumn("kind", F.lit("record"))
+    batch = landings.withColumn("kind", F.lit("landing")).unionByName(records, allowMissingColumns=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sink = LandingStreamSink(str(tmp_path))
+        sink(batch, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in found["waiting"] and "SortMergeJoin" not in found["waiting"]
+    assert sink.current_fact(spark).count() == 1
